@@ -117,7 +117,7 @@ def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
         start = F.struct(F.lit(0).alias("k"), F.lit(math.exp(-lam)).alias("p"),
                          F.lit(math.exp(-lam)).alias("cdf"))
 
-        def step(acc, i, u=u):
+        def step(acc, i):
             nxt = acc["p"] * F.lit(lam) / i.cast("double")
             return F.when(acc["cdf"] < u,
                           F.struct(i.alias("k"), nxt.alias("p"),

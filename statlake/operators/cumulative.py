@@ -59,3 +59,30 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
         *df.columns,
         *[(F.sum(c).over(within) + F.col(f"__off_{c}")).alias(f"{prefix}{c}")
           for c in sum_cols])
+
+
+def global_rank(df: DataFrame, order_col: str, descending: bool = True,
+                tie_cols: list[str] | None = None, rank_col: str = "rank",
+                num_buckets: int | None = None) -> DataFrame:
+    """Dense 1-based position of every row in ``order_col`` order, ties
+    broken by ``tie_cols`` ascending, without a single-partition window.
+
+    Rows are bucketed by approximate quantiles of ``order_col``; equal values
+    share a bucket, so a bucket-local ``row_number`` plus the sizes of the
+    buckets ahead gives the global position.
+    """
+    spark = df.sparkSession
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie_cols = tie_cols or []
+    bucketed = value_buckets(df, order_col, n)
+    sizes = bucketed.groupBy(_B).agg(F.count("*").alias("__size"))
+    bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
+    ahead = sizes.select(_B, F.coalesce(
+        F.sum("__size").over(Window.orderBy(bucket_order)
+                             .rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__ahead"))
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    within = Window.partitionBy(_B).orderBy(order, *[F.col(c).asc() for c in tie_cols])
+    return (bucketed.join(F.broadcast(ahead), on=_B)
+            .withColumn(rank_col, (F.row_number().over(within) + F.col("__ahead")).cast("long"))
+            .drop(_B, "__ahead"))
