@@ -100,12 +100,10 @@ def chi2_sf_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
-
 @F.pandas_udf(T.DoubleType())
 def standard_normal_cdf(z: pd.Series) -> pd.Series:
     """Phi(z) to full double precision, 0.5 * erfc(-z / sqrt(2))."""
     arr = z.to_numpy(dtype="float64", na_value=np.nan)
-    out = 0.5 * _erfc(-arr / math.sqrt(2.0)).astype("float64")
+    erfc = np.frompyfunc(math.erfc, 1, 1)
+    out = 0.5 * erfc(-arr / math.sqrt(2.0)).astype("float64")
     return pd.Series(out, dtype="float64")
