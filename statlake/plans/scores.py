@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.functions import random as rnd
 from statlake.operators import evaluation as ev
 from statlake.sources import read_table
 
@@ -197,3 +198,10 @@ SELECT v.model_name, v.month, scored, labelled,
        CASE WHEN np > 0 THEN wins / np END AS auc, accuracy
 FROM v LEFT JOIN pairs USING (model_name, month)
 """
+
+
+def lognormal_series(spark: SparkSession, data_dir: str, mu: float = 0.0,
+                     sigma: float = 1.0, seed: int = 47) -> DataFrame:
+    """Seeded log-normal draw per score row."""
+    df = _scores(spark, data_dir).select("score_id")
+    return df.select("score_id", rnd.lognormal(seed, ["score_id"], mu, sigma).alias("value"))
