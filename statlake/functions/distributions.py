@@ -8,12 +8,18 @@ Arrow batch.  They are plain numeric code over scalars or pandas Series.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Arrow UDFs below ship to Python workers by value, so executors need
+# only PySpark, NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _gamma_series(a: float, x: float) -> float:
     """Regularised lower incomplete gamma P(a, x) by its power series."""
@@ -107,3 +113,10 @@ def standard_normal_cdf(z: pd.Series) -> pd.Series:
     erfc = np.frompyfunc(math.erfc, 1, 1)
     out = 0.5 * erfc(-arr / math.sqrt(2.0)).astype("float64")
     return pd.Series(out, dtype="float64")
+
+
+@F.pandas_udf(T.DoubleType())
+def kolmogorov_sf_udf(x: pd.Series) -> pd.Series:
+    """Vectorised asymptotic Kolmogorov tail."""
+    return pd.Series([kolmogorov_sf(None if pd.isna(v) else float(v)) for v in x],
+                     dtype="float64")

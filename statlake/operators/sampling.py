@@ -103,7 +103,7 @@ def stratified_exact(df: DataFrame, strata_col: str, fraction: float, seed: int,
     edge = marked.where(F.col("__b") == F.col("__cut.__b"))
     rank = F.row_number().over(Window.partitionBy(strata_col, "__b").orderBy("__u", id_col))
     edge = edge.withColumn("__r", rank).where(F.col("__r") <= F.col("__cut.__need")).drop("__r")
-    return below.unionByName(edge).drop("__u", "__n", "__k", "__nb", "__b", "__cut")
+    return below.unionByName(edge).select(*df.columns)
 
 
 def expected_zero_share(fraction: float) -> float:

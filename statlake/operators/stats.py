@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlake.functions.distributions import (chi2_sf_udf, kolmogorov_sf,
+from statlake.functions.distributions import (chi2_sf_udf, kolmogorov_sf_udf,
                                               standard_normal_cdf)
 from statlake.functions.text import nan_to_null, present
 from statlake.operators.cumulative import running_totals
@@ -205,13 +205,6 @@ def chisq_independence(df: DataFrame, a: str, b: str,
               .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
 
-@F.pandas_udf(T.DoubleType())
-def kolmogorov_sf_udf(x):
-    import pandas as pd
-    return pd.Series([kolmogorov_sf(None if pd.isna(v) else float(v)) for v in x],
-                     dtype="float64")
-
-
 def ks_statistic(values: DataFrame, value_col: str, cdf: Column) -> DataFrame:
     """One-sample Kolmogorov-Smirnov test of ``value_col`` against a CDF
     given as a column expression of ``value_col``.
@@ -224,7 +217,7 @@ def ks_statistic(values: DataFrame, value_col: str, cdf: Column) -> DataFrame:
     cum = running_totals(counts, [], value_col, ["__c"])
     n = values.count()
     gaps = cum.select(
-        F.lit(n).alias("n"), F.greatest(cdf - (F.col("cum___c") - F.col("__c")) / F.col("n"),
+        F.lit(n).cast("long").alias("n"), F.greatest(cdf - (F.col("cum___c") - F.col("__c")) / F.col("n"),
                         F.col("cum___c") / F.col("n") - cdf).alias("gap"))
     return gaps.agg(F.first("n").alias("n"), F.max("gap").alias("statistic")) \
                .withColumn("p_value", kolmogorov_sf_udf(F.sqrt("n") * F.col("statistic")))

@@ -8,6 +8,7 @@ setting; callers that run without a cluster (tests, a laptop) may set it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,14 +47,21 @@ def build_session(app_name: str = "statlake", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: jobs that must survive executor loss
-    never fall back to a machine-local folder.
+    On a cluster an unset folder is an error: jobs that must survive
+    executor loss never fall back to a machine-local folder.  A ``local``
+    master is a single machine, so there a private temporary folder is
+    created and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jsc_dir = sc._jsc.sc().getCheckpointDir()
         if jsc_dir.isDefined():
             root = jsc_dir.get()
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="statlake-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "

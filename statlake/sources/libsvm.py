@@ -9,6 +9,9 @@ become 0-based.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from statlake.functions.text import strip_ws
 
 INF = float("inf")
 
+# The vector-building UDF ships to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _finite(c):
     return c.isNotNull() & (F.abs(c) < F.lit(INF))

@@ -156,3 +156,39 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
         "day", F.col("deals").cast("long").alias("deals"),
         F.when(F.col("priced") > 0, F.col("commission")).cast("long").alias("commission"),
         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
+
+
+# ------------------------------------------------------------- SQL twins
+# The maintained tables after the whole feed is processed, restated in SQL.
+
+DEAL_STREAM_INGEST_SQL = """
+SELECT deal_id, account, year, commission, sales_reps, booked_at, loaded_at
+FROM commission_deals
+QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY loaded_at DESC) = 1
+"""
+
+DEAL_STREAM_REP_YEAR_TOTALS_SQL = """
+WITH latest AS (
+  SELECT * FROM commission_deals
+  QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY loaded_at DESC) = 1),
+kept AS (SELECT deal_id, year, commission / len(sales_reps) AS share, sales_reps FROM latest
+         WHERE commission IS NOT NULL AND year IS NOT NULL AND len(sales_reps) > 0),
+shares AS (SELECT deal_id, year, share,
+                  lower(regexp_replace(unnest(sales_reps), '^\\s+|\\s+$', '', 'g')) AS sales_rep
+           FROM kept)
+SELECT sales_rep, year, sum(share) AS total_share, count(DISTINCT deal_id)::BIGINT AS deals
+FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
+GROUP BY sales_rep, year
+"""
+
+DEAL_DAILY_COMMISSION_STREAM_SQL = """
+WITH f AS (SELECT *, loaded_at > booked_at + INTERVAL 7 DAY AS late FROM commission_deals),
+o AS (SELECT * FROM f WHERE NOT late
+      QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY loaded_at DESC) = 1),
+d AS (SELECT booked_at::DATE AS day, count(*)::BIGINT AS deals,
+             sum(commission)::BIGINT AS commission FROM o GROUP BY 1),
+l AS (SELECT booked_at::DATE AS day, count(*)::BIGINT AS late_rows
+      FROM (SELECT DISTINCT deal_id, loaded_at, booked_at FROM f WHERE late) GROUP BY 1)
+SELECT d.day, deals, commission, coalesce(late_rows, 0)::BIGINT AS late_rows
+FROM d LEFT JOIN l USING (day)
+"""
