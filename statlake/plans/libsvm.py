@@ -20,19 +20,23 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statlake.functions.distributions import chi2_sf_udf
+from statlake.session import new_work_dir
 from statlake.operators import evaluation as ev
 from statlake.operators import models as mo
 from statlake.operators import sampling as sa
 from statlake.sources import read_table, write_table
-from statlake.sources.libsvm import exploded_entries, parse_libsvm_lines, with_vector
+from statlake.sources.libsvm import (exploded_entries, parse_libsvm_lines, read_vectors,
+                                     write_vectors)
 
 NUM_FEATURES = 400
 MAX_CATEGORIES = 4
 SPLIT_SEED = 1803
 MODEL_SEED = 1807
 KEYS = ["file_name", "line_no"]
+KEY_SCHEMA = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 
 
 def _parsed(spark: SparkSession, data_dir: str):
@@ -127,9 +131,17 @@ def libsvm_chisq_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows with ``VectorUDT`` features, written once under the
+    checkpoint root and read back, so training passes never re-parse."""
+    path = os.path.join(new_work_dir(spark, "libsvm-rows"), "rows")
+    write_vectors(libsvm_ingest(spark, data_dir), path, KEYS)
+    return read_vectors(spark, path, KEY_SCHEMA)
+
+
 def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rows with low-cardinality positions re-encoded as categories."""
-    rows = with_vector(libsvm_ingest(spark, data_dir))
+    rows = training_rows(spark, data_dir)
     model = VectorIndexer(inputCol="features", outputCol="indexed",
                           maxCategories=MAX_CATEGORIES).fit(rows)
     return model.transform(rows).select(
@@ -139,7 +151,7 @@ def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 def _split(spark, data_dir):
-    rows = with_vector(libsvm_ingest(spark, data_dir))
+    rows = training_rows(spark, data_dir)
     lab = sa.split_labels(rows, {"train": 0.7, "test": 0.3}, SPLIT_SEED, KEYS)
     return (rows, lab.where(F.col("split") == "train").drop("split"),
             lab.where(F.col("split") == "test").drop("split"))

@@ -2,32 +2,44 @@
 
 Lines arrive as rows of a table (file name, line number, raw line).  The
 parse is a projection of string and higher-order array functions, so it
-runs vectorised on the executors; only building the ``VectorUDT`` for the
-learners needs Python, done in Arrow batches.  File indexes are 1-based and
+runs on the executors inside generated code.  File indexes are 1-based and
 become 0-based.
+
+Learners need ``VectorUDT`` features.  The valid rows are written once as
+Parquet with the vector's storage layout (a struct of type, size, indices
+and values) and read back with a ``VectorUDT`` schema: no Python runs per
+row, and the written table cuts the lineage, so every training pass reads
+the parsed rows instead of re-parsing text.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statlake.functions.text import strip_ws
 
 INF = float("inf")
 
-# The vector-building UDF ships to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _finite(c):
     return c.isNotNull() & (F.abs(c) < F.lit(INF))
 
 
+def _stage(df: DataFrame, keep: list[str], **cols) -> DataFrame:
+    """Evaluate ``cols`` once per row and expose them as plain columns.
+
+    Catalyst inlines projected expressions into later filters and lambdas,
+    so an array built with ``transform`` and then read inside ``exists``
+    would be rebuilt for every element.  Emitting the values through a
+    generator (``inline`` of a one-element array) makes them real columns
+    that later expressions reference instead of recomputing.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(k) for k, c in cols.items()]))))
+
+
 def parse_libsvm_lines(lines: DataFrame, num_features: int,
                        file_col: str = "file_name", line_no_col: str = "line_no",
                        line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -38,20 +50,21 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
     zeros kept.  Blank lines and ``#`` comments are skipped silently;
     malformed lines go to the quarantine with a reason.
     """
-    text = strip_ws(F.col(line_col))
-    tokens = F.split(text, r"\s+")
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label = tokens.getItem(0).try_cast("double")
-    idx_tok = F.transform(pairs, lambda p: F.substring_index(p, ":", 1))
-    val_tok = F.transform(pairs, lambda p: F.regexp_extract(p, r"^[^:]*:(.*)$", 1))
-    idx = F.transform(idx_tok, lambda t: F.when(t.rlike(r"^[0-9]{1,9}$"), t.cast("int")))
-    vals = F.transform(val_tok, lambda t: F.when(t != "", t.try_cast("double")))
-    staged = lines.select(F.col(file_col).alias("file_name"),
-                          F.col(line_no_col).alias("line_no"),
-                          F.col(line_col).alias("line"), text.alias("__text"),
-                          label.alias("label"), pairs.alias("__pairs"),
-                          idx.alias("__idx"), vals.alias("__vals"))
-    kept = staged.where((F.col("__text") != "") & ~F.startswith(F.col("__text"), F.lit("#")))
+    base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
+                        F.col(line_col).alias("line"))
+    keys = ["file_name", "line_no", "line"]
+    text = _stage(base, keys, __text=strip_ws(F.col("line")))
+    text = text.where((F.col("__text") != "") & ~F.startswith(F.col("__text"), F.lit("#")))
+    tokens = _stage(text, keys, __tokens=F.split(F.col("__text"), r"\s+"))
+    pairs = F.slice("__tokens", 2, F.greatest(F.size("__tokens") - 1, F.lit(0)))
+    split = _stage(tokens, keys, label=F.col("__tokens").getItem(0).try_cast("double"),
+                   __pairs=pairs)
+    idx = F.transform("__pairs", lambda p: F.when(
+        F.substring_index(p, ":", 1).rlike(r"^[0-9]{1,9}$"),
+        F.substring_index(p, ":", 1).cast("int")))
+    vals = F.transform("__pairs", lambda p: F.regexp_extract(p, r"^[^:]*:(.+)$", 1)
+                       .try_cast("double"))
+    parsed = _stage(split, [*keys, "label", "__pairs"], __idx=idx, __vals=vals)
     n = F.size("__idx")
     descending = F.when(n > 1, F.exists(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
                                         lambda i: F.element_at("__idx", i)
@@ -64,7 +77,7 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
               .when(F.exists("__vals", lambda v: ~_finite(v)),
                     F.lit("value is not a finite number"))
               .when(descending, F.lit("indices are not strictly ascending")))
-    checked = kept.withColumn("reason", reason)
+    checked = _stage(parsed, [*keys, "label", "__idx", "__vals"], reason=reason)
     rows = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "label", F.lit(num_features).alias("feature_size"),
         F.transform("__idx", lambda i: i - 1).alias("feature_indices"),
@@ -74,15 +87,30 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
     return rows, quarantine
 
 
-@F.udf(VectorUDT(), useArrow=True)
-def to_sparse_vector(size, indices, values):
-    """Sparse ML vector from a size and parallel 0-based index/value arrays."""
-    return SparseVector(int(size), list(indices), list(values))
+SPARSE = 0  # storage tag of a sparse vector in VectorUDT's struct layout
+
+
+def vector_struct(size_col: str = "feature_size", indices_col: str = "feature_indices",
+                  values_col: str = "feature_values"):
+    """A sparse vector in ``VectorUDT`` storage layout, built from columns."""
+    return F.struct(F.lit(SPARSE).cast("tinyint").alias("type"),
+                    F.col(size_col).alias("size"), F.col(indices_col).alias("indices"),
+                    F.col(values_col).alias("values"))
+
+
+def write_vectors(rows: DataFrame, path: str, key_cols: list[str]) -> str:
+    """Write parsed rows as (keys..., label, features) with features in
+    vector storage layout."""
+    rows.select(*key_cols, "label", vector_struct().alias("features")) \
+        .write.mode("overwrite").parquet(path)
+    return path
 
 
-def with_vector(rows: DataFrame, out_col: str = "features") -> DataFrame:
-    return rows.withColumn(out_col, to_sparse_vector("feature_size", "feature_indices",
-                                                     "feature_values"))
+def read_vectors(spark: SparkSession, path: str, key_schema: list[T.StructField]) -> DataFrame:
+    """Read a table written by ``write_vectors`` with ``VectorUDT`` features."""
+    schema = T.StructType([*key_schema, T.StructField("label", T.DoubleType()),
+                           T.StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def exploded_entries(rows: DataFrame) -> DataFrame:
