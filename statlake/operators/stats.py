@@ -205,7 +205,8 @@ def chisq_independence(df: DataFrame, a: str, b: str,
               .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
 
-def ks_statistic(values: DataFrame, value_col: str, cdf: Column) -> DataFrame:
+def ks_statistic(values: DataFrame, value_col: str, cdf: Column,
+                 n: int | None = None) -> DataFrame:
     """One-sample Kolmogorov-Smirnov test of ``value_col`` against a CDF
     given as a column expression of ``value_col``.
 
@@ -215,7 +216,7 @@ def ks_statistic(values: DataFrame, value_col: str, cdf: Column) -> DataFrame:
     """
     counts = values.groupBy(F.col(value_col)).agg(F.count("*").alias("__c"))
     cum = running_totals(counts, [], value_col, ["__c"])
-    n = values.count()
+    n = values.count() if n is None else n
     gaps = cum.select(
         F.lit(n).cast("long").alias("n"), F.greatest(cdf - (F.col("cum___c") - F.col("__c")) / F.col("n"),
                         F.col("cum___c") / F.col("n") - cdf).alias("gap"))
@@ -227,17 +228,18 @@ def ks_normal(df: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the normal with the sample's own mean and
     sample standard deviation."""
     vals = df.where(present(col)).select(F.col(col).cast("double").alias("x"))
-    st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s")).first()
+    st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"),
+                  F.count("*").alias("n")).first()
     cdf = standard_normal_cdf((F.col("x") - F.lit(st["m"])) / F.lit(st["s"]))
-    return ks_statistic(vals, "x", cdf).select("n", "statistic", "p_value")
+    return ks_statistic(vals, "x", cdf, st["n"]).select("n", "statistic", "p_value")
 
 
 def ks_exponential(values: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the exponential with the sample mean."""
     vals = values.where(present(col)).select(F.col(col).cast("double").alias("x"))
-    mu = vals.agg(F.avg("x")).first()[0]
+    mu, n = vals.agg(F.avg("x"), F.count("*")).first()
     cdf = F.when(F.col("x") >= 0, 1 - F.exp(-F.col("x") / F.lit(mu))).otherwise(0.0)
-    return ks_statistic(vals, "x", cdf).select(
+    return ks_statistic(vals, "x", cdf, n).select(
         "n", F.lit(mu).alias("mean"), "statistic", "p_value")
 
 

@@ -92,34 +92,50 @@ def _day_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
                                    F.sum("priced").alias("priced"))
 
 
-def apply_batch(root: str, late_days: int = LATE_DAYS):
-    """The ``foreachBatch`` function that folds one micro-batch into ``root``."""
+ALL_OUTPUTS = ("deals", "rep_year", "daily")
+
+
+def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS):
+    """The ``foreachBatch`` function that folds one micro-batch into ``root``.
+
+    ``outputs`` picks the maintained tables: ``deals`` (latest versions),
+    ``rep_year`` (share deltas, needs the versions) and ``daily`` (on-time
+    versions, day deltas and late rows).
+    """
+    outputs = set(outputs)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*FEED_COLUMNS).persist()
-        winners, replaced = _advance(spark, root, "versions", rows, batch_id)
-        state.write_batch(winners, root, "versions", batch_id)
-        state.write_batch(_rep_deltas(winners, replaced), root, "rep_deltas", batch_id)
-        late = rows.where(is_late(late_days))
-        state.write_batch(late, root, "late", batch_id)
-        on_win, on_rep = _advance(spark, root, "ontime", rows.where(~is_late(late_days)),
-                                  batch_id)
-        state.write_batch(on_win, root, "ontime", batch_id)
-        state.write_batch(_day_deltas(on_win, on_rep), root, "day_deltas", batch_id)
+        if outputs & {"deals", "rep_year"}:
+            winners, replaced = _advance(spark, root, "versions", rows, batch_id)
+            winners = winners.persist()
+            state.write_batch(winners, root, "versions", batch_id)
+            if "rep_year" in outputs:
+                state.write_batch(_rep_deltas(winners, replaced), root, "rep_deltas", batch_id)
+            winners.unpersist()
+        if "daily" in outputs:
+            state.write_batch(rows.where(is_late(late_days)), root, "late", batch_id)
+            on_win, on_rep = _advance(spark, root, "ontime",
+                                      rows.where(~is_late(late_days)), batch_id)
+            on_win = on_win.persist()
+            state.write_batch(on_win, root, "ontime", batch_id)
+            state.write_batch(_day_deltas(on_win, on_rep), root, "day_deltas", batch_id)
+            on_win.unpersist()
         rows.unpersist()
     return apply
 
 
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True,
-          file_glob: str = "*.parquet",
-          late_days: int = LATE_DAYS):
+          file_glob: str = "*.parquet", late_days: int = LATE_DAYS,
+          outputs=ALL_OUTPUTS):
     """Start the feed stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days)) \
+    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days, outputs)) \
                    .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")

@@ -18,28 +18,28 @@ from statlake.sources import read_table
 from statlake.streaming import community_files, deals
 
 
-def _run_deals(spark: SparkSession, data_dir: str) -> str:
+def _run_deals(spark: SparkSession, data_dir: str, outputs) -> str:
     work = new_work_dir(spark, "deal-stream")
     root = os.path.join(work, "state")
     query = deals.start(spark, data_dir, root, os.path.join(work, "checkpoint"),
-                        file_glob="commission_deals.parquet")
+                        file_glob="commission_deals.parquet", outputs=outputs)
     query.awaitTermination()
     return root
 
 
 def deal_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest loaded version of every deal, maintained from the feed stream."""
-    return deals.deals_table(spark, _run_deals(spark, data_dir))
+    return deals.deals_table(spark, _run_deals(spark, data_dir, ["deals"]))
 
 
 def deal_stream_rep_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission share per rep and year, corrections retracted, from the stream."""
-    return deals.rep_year_totals(spark, _run_deals(spark, data_dir))
+    return deals.rep_year_totals(spark, _run_deals(spark, data_dir, ["rep_year"]))
 
 
 def deal_daily_commission_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily on-time deals and commission, with late rows set aside."""
-    return deals.daily_totals(spark, _run_deals(spark, data_dir))
+    return deals.daily_totals(spark, _run_deals(spark, data_dir, ["daily"]))
 
 
 def community_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
