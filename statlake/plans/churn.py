@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
+                                       LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import (OneHotEncoder, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
@@ -351,6 +352,27 @@ def churn_tree_report(spark: SparkSession, data_dir: str) -> dict:
                      tree=model.stages[-1].toDebugString)
 
 
+def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact held-out AUC of four learners on one seeded split of labelled
+    complete customers: L2 logistic regression, a depth-5 tree, a 20-tree
+    forest and ten boosting rounds, all on sessions, revenue and recency."""
+    rows = fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features")
+    train, test = _split(rows)
+    learners = {
+        "logistic": LogisticRegression(maxIter=10, regParam=0.01),
+        "tree": DecisionTreeClassifier(maxDepth=5, maxBins=32, seed=SPLIT_SEED),
+        "forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=SPLIT_SEED),
+        "boosted": GBTClassifier(maxIter=10, stepSize=0.1, maxDepth=5, seed=SPLIT_SEED),
+    }
+    scored = None
+    for name, learner in learners.items():
+        model = learner.setLabelCol("label").setFeaturesCol("features").fit(train)
+        part = model.transform(test).select(F.lit(name).alias("model_name"), "label",
+                                            mo.positive_probability().alias("score"))
+        scored = part if scored is None else scored.unionByName(part)
+    return ev.area_under_roc(scored, ["model_name"], "label", "score")
+
+
 def churn_staged_fit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit index, one-hot, assemble, scale and logistic stages as one
     pipeline, read fitted stages back by position and score every labelled

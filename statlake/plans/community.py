@@ -297,6 +297,12 @@ def parse_community_csv(spark: SparkSession, data_dir: str):
     return parse_with_headers(lines, COMMUNITY_SCHEMA)
 
 
+def community_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV records that failed validation, with file, line and reason."""
+    _, quarantine = parse_community_csv(spark, data_dir)
+    return quarantine
+
+
 def community_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities after upserting every valid delivered record by id."""
     records, _ = parse_community_csv(spark, data_dir)

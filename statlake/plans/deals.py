@@ -101,6 +101,12 @@ def rep_year_totals(deals: DataFrame) -> DataFrame:
         F.sum("share").alias("total_share"), F.count_distinct("deal_id").alias("deals"))
 
 
+def deal_rep_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the rep-by-year pivot over current deals: total share and
+    number of contributing deals per (rep, year)."""
+    return rep_year_totals(latest_deals(spark, data_dir))
+
+
 def top_accounts_by_commission(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k accounts (trimmed, lower-cased) with the highest total current
     commission; a top-k, planned as ``TakeOrderedAndProject``."""
@@ -192,7 +198,7 @@ FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
 GROUP BY sales_rep
 """
 
-REP_YEAR_TOTALS_SQL = _SHARES + """
+DEAL_REP_YEAR_TOTALS_SQL = _SHARES + """
 SELECT sales_rep, year, sum(share) AS total_share, count(DISTINCT deal_id)::BIGINT AS deals
 FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
 GROUP BY sales_rep, year

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statlake.functions.columns import stage
+
 # One field followed by its comma: a quoted field (doubled quotes inside)
 # or a run of characters that are neither comma nor quote.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^,"]*+),'
@@ -47,35 +49,39 @@ def parse_with_headers(lines: DataFrame, schema: T.StructType,
     number, reason and the raw line.  Empty and ``?`` fields are null;
     text columns keep their value verbatim.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
-    fields, well_formed = split_fields(text)
-    parsed = lines.select(F.col(file_col).alias("file_name"),
-                          F.col(line_no_col).alias("line_no"),
-                          F.col(line_col).alias("line"), text.alias("__text"),
-                          fields.alias("__fields"), well_formed.alias("__ok"))
+    base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
+                        F.col(line_col).alias("line"))
+    keys = ["file_name", "line_no", "line"]
+    text = stage(base, keys, __text=F.regexp_replace(F.col("line"), "\r$", ""))
+    fields, well_formed = split_fields(F.col("__text"))
+    parsed = stage(text, [*keys, "__text"], __fields=fields, __ok=well_formed)
     headers = parsed.where(F.col("line_no") == 1).select(
         "file_name", F.transform("__fields", lambda h: F.lower(F.trim(h))).alias("__header"))
     body = parsed.where(F.col("line_no") > 1).join(headers, on="file_name", how="left")
 
-    values = {}
+    # Raw text of every schema column, looked up by header name, in one array.
+    names = F.array(*[F.lit(f.name) for f in schema.fields])
+    raw = F.transform(names, lambda name: _null_marker(F.when(
+        F.array_position("__header", name) > 0,
+        F.try_element_at(F.col("__fields"), F.array_position("__header", name).cast("int")))))
+    shape = (F.when(F.trim(F.col("__text")) == "", F.lit("blank line"))
+             .when(F.col("__header").isNull(), F.lit("file has no header"))
+             .when(~F.col("__ok"), F.lit("malformed quoting"))
+             .when(F.size("__fields") != F.size("__header"), F.lit("wrong field count")))
+    raw_rows = stage(body, keys, __shape=shape, __raw=raw)
+
+    typed = {}
     bad_type = F.lit(False)
-    for field in schema.fields:
-        pos = F.array_position(F.col("__header"), field.name)
-        raw = _null_marker(F.when(pos > 0, F.element_at(F.col("__fields"), pos.cast("int"))))
-        if isinstance(field.dataType, T.StringType):
-            value = raw
-        else:
-            value = F.trim(raw).try_cast(field.dataType)
-            bad_type = bad_type | (raw.isNotNull() & value.isNull())
-        values[field.name] = value
-
-    reason = (F.when(F.trim(F.col("__text")) == "", F.lit("blank line"))
-              .when(F.col("__header").isNull(), F.lit("file has no header"))
-              .when(~F.col("__ok"), F.lit("malformed quoting"))
-              .when(F.size("__fields") != F.size("__header"), F.lit("wrong field count"))
-              .when(bad_type, F.lit("value does not parse as its column type")))
-    checked = body.select("file_name", "line_no", "line", "__fields", "__header",
-                          reason.alias("reason"), *[v.alias(k) for k, v in values.items()])
+    for i, field in enumerate(schema.fields):
+        value = F.col("__raw").getItem(i)
+        if not isinstance(field.dataType, T.StringType):
+            cast = F.trim(value).try_cast(field.dataType)
+            bad_type = bad_type | (value.isNotNull() & cast.isNull())
+            value = cast
+        typed[field.name] = value
+    reason = F.coalesce(F.col("__shape"), F.when(
+        bad_type, F.lit("value does not parse as its column type")))
+    checked = stage(raw_rows, keys, reason=reason, **typed)
     records = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *[F.col(f.name).cast(f.dataType) for f in schema.fields])
     quarantine = checked.where(F.col("reason").isNotNull()).select(

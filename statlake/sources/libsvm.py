@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statlake.functions.columns import stage
 from statlake.functions.text import strip_ws
 
 INF = float("inf")
@@ -28,18 +29,6 @@ def _finite(c):
     return c.isNotNull() & (F.abs(c) < F.lit(INF))
 
 
-def _stage(df: DataFrame, keep: list[str], **cols) -> DataFrame:
-    """Evaluate ``cols`` once per row and expose them as plain columns.
-
-    Catalyst inlines projected expressions into later filters and lambdas,
-    so an array built with ``transform`` and then read inside ``exists``
-    would be rebuilt for every element.  Emitting the values through a
-    generator (``inline`` of a one-element array) makes them real columns
-    that later expressions reference instead of recomputing.
-    """
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(k) for k, c in cols.items()]))))
-
-
 def parse_libsvm_lines(lines: DataFrame, num_features: int,
                        file_col: str = "file_name", line_no_col: str = "line_no",
                        line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -53,18 +42,18 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
     base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
                         F.col(line_col).alias("line"))
     keys = ["file_name", "line_no", "line"]
-    text = _stage(base, keys, __text=strip_ws(F.col("line")))
+    text = stage(base, keys, __text=strip_ws(F.col("line")))
     text = text.where((F.col("__text") != "") & ~F.startswith(F.col("__text"), F.lit("#")))
-    tokens = _stage(text, keys, __tokens=F.split(F.col("__text"), r"\s+"))
+    tokens = stage(text, keys, __tokens=F.split(F.col("__text"), r"\s+"))
     pairs = F.slice("__tokens", 2, F.greatest(F.size("__tokens") - 1, F.lit(0)))
-    split = _stage(tokens, keys, label=F.col("__tokens").getItem(0).try_cast("double"),
+    split = stage(tokens, keys, label=F.col("__tokens").getItem(0).try_cast("double"),
                    __pairs=pairs)
     idx = F.transform("__pairs", lambda p: F.when(
         F.substring_index(p, ":", 1).rlike(r"^[0-9]{1,9}$"),
         F.substring_index(p, ":", 1).cast("int")))
     vals = F.transform("__pairs", lambda p: F.regexp_extract(p, r"^[^:]*:(.+)$", 1)
                        .try_cast("double"))
-    parsed = _stage(split, [*keys, "label", "__pairs"], __idx=idx, __vals=vals)
+    parsed = stage(split, [*keys, "label", "__pairs"], __idx=idx, __vals=vals)
     n = F.size("__idx")
     descending = F.when(n > 1, F.exists(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
                                         lambda i: F.element_at("__idx", i)
@@ -77,7 +66,7 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
               .when(F.exists("__vals", lambda v: ~_finite(v)),
                     F.lit("value is not a finite number"))
               .when(descending, F.lit("indices are not strictly ascending")))
-    checked = _stage(parsed, [*keys, "label", "__idx", "__vals"], reason=reason)
+    checked = stage(parsed, [*keys, "label", "__idx", "__vals"], reason=reason)
     rows = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "label", F.lit(num_features).alias("feature_size"),
         F.transform("__idx", lambda i: i - 1).alias("feature_indices"),

@@ -174,6 +174,13 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
 
 
+def write_snapshot(spark: SparkSession, root: str, out_path: str) -> str:
+    """Write the maintained deals table as one Parquet table (for readers
+    that should not fold the version log themselves)."""
+    deals_table(spark, root).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
 # ------------------------------------------------------------- SQL twins
 # The maintained tables after the whole feed is processed, restated in SQL.
 

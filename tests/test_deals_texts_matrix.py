@@ -32,8 +32,8 @@ def test_jobs_match_sql(spark, sf001, odd_dir, job, sql, keys):
 
 
 def test_rep_year_totals_long_form(spark, sf001):
-    got = d.rep_year_totals(d.latest_deals(spark, sf001))
-    assert assert_same(got, sf001, d.REP_YEAR_TOTALS_SQL, ["sales_rep", "year"]) > 0
+    got = d.deal_rep_year_totals(spark, sf001)
+    assert assert_same(got, sf001, d.DEAL_REP_YEAR_TOTALS_SQL, ["sales_rep", "year"]) > 0
 
 
 def _java_split_tokens(s):
