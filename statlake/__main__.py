@@ -14,7 +14,7 @@ import inspect
 import os
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from statlake.plans import churn, community, deals, libsvm, matrix, scores, texts
 from statlake.session import build_session
@@ -52,10 +52,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not (args.data_dir and args.out_dir):
         parser.error("give a listed job, a data folder and an output folder")
+    running = SparkSession.getActiveSession()
     spark = build_session(f"statlake-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.data_dir)
-    result.write.mode("overwrite").parquet(os.path.join(args.out_dir, args.job))
-    spark.stop()
+    result.write.parquet(os.path.join(args.out_dir, args.job))
+    if running is None:
+        spark.stop()
     return 0
 
 

@@ -415,7 +415,7 @@ FROM cells GROUP BY feature
 # ------------------------------------------------------------ persisted runs
 
 def _write_text(spark: SparkSession, text: str, path: str) -> None:
-    spark.createDataFrame([(text,)], "model string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "model string").coalesce(1).write.text(path)
 
 
 def libsvm_classifier_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -425,7 +425,7 @@ def libsvm_classifier_job(spark: SparkSession, data_dir: str, out_dir: str,
     learner = {"tree": _tree, "forest": _forest, "gbt": _gbt}[kind]()
     model, _, test = _fit_classifier(spark, data_dir, learner)
     base = os.path.join(out_dir, f"libsvm_{kind}_classifier")
-    model.write().overwrite().save(os.path.join(base, "pipeline"))
+    model.write().save(os.path.join(base, "pipeline"))
     _write_text(spark, model.stages[2].toDebugString, os.path.join(base, "model_text"))
     return {"pipeline": os.path.join(base, "pipeline"),
             "predictions": write_table(_classified(model, test),
@@ -438,7 +438,7 @@ def libsvm_regressor_job(spark: SparkSession, data_dir: str, out_dir: str,
     text and the held-out predictions."""
     model, _, test = _fit_regressor(spark, data_dir, _REGRESSORS[kind]())
     base = os.path.join(out_dir, f"libsvm_{kind}_regressor")
-    model.write().overwrite().save(os.path.join(base, "pipeline"))
+    model.write().save(os.path.join(base, "pipeline"))
     _write_text(spark, model.stages[-1].toDebugString, os.path.join(base, "model_text"))
     pred = model.transform(test).select("file_name", "line_no", "label", "prediction")
     return {"pipeline": os.path.join(base, "pipeline"),

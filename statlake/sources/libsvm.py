@@ -91,7 +91,7 @@ def write_vectors(rows: DataFrame, path: str, key_cols: list[str]) -> str:
     """Write parsed rows as (keys..., label, features) with features in
     vector storage layout."""
     rows.select(*key_cols, "label", vector_struct().alias("features")) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return path
 
 

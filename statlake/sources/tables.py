@@ -22,11 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
+                mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet and return the path.
 
     Writing a table is also how long jobs cut lineage: later steps read the
-    written files instead of recomputing the plan.
+    written files instead of recomputing the plan.  By default an existing
+    path is an error, so a job never replaces data it did not write.
     """
     writer = df.write.mode(mode)
     if partition_by:

@@ -177,7 +177,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, root: str, out_path: str) -> str:
     """Write the maintained deals table as one Parquet table (for readers
     that should not fold the version log themselves)."""
-    deals_table(spark, root).write.mode("overwrite").parquet(out_path)
+    deals_table(spark, root).write.parquet(out_path)
     return out_path
 
 

@@ -15,8 +15,14 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write one batch's rows for ``name``; a replay overwrites them."""
-    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+    """Write one batch's rows for ``name`` unless that batch is already
+    committed (its folder holds ``_SUCCESS``), so a replayed batch leaves
+    applied output alone.  Only a folder left unfinished by a failed attempt
+    of this same batch is replaced."""
+    path = batch_path(root, name, batch_id)
+    if _exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        return
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_log(spark: SparkSession, root: str, name: str, schema: T.StructType,
