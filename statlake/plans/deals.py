@@ -26,22 +26,29 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commission_deals")
 
 
-def latest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per deal_id: the version with the latest loaded_at."""
-    return rel.latest_version(_feed(spark, data_dir).select(*FEED_COLUMNS), "deal_id",
-                              "loaded_at")
+def latest_deals(spark: SparkSession, data_dir: str,
+                 columns: list[str] | None = None) -> DataFrame:
+    """One row per deal_id: the version with the latest loaded_at.
+
+    ``columns`` limits the carried columns (deal_id and loaded_at are always
+    kept), so the scan reads only what the caller needs: versions of a deal
+    with equal loaded_at are identical, so any subset picks the same row.
+    """
+    wanted = FEED_COLUMNS if columns is None else \
+        [c for c in FEED_COLUMNS if c in set(columns) | {"deal_id", "loaded_at"}]
+    return rel.latest_version(_feed(spark, data_dir).select(*wanted), "deal_id", "loaded_at")
 
 
 def deal_commission_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and population variance of current deal commissions."""
-    return st.moments(latest_deals(spark, data_dir), "commission")
+    return st.moments(latest_deals(spark, data_dir, ["commission"]), "commission")
 
 
 def deal_frequent_accounts(spark: SparkSession, data_dir: str,
                            support: float = 0.05) -> DataFrame:
     """Accounts (exactly as stored, null included) holding more than
     ``support`` of all current deals, with their exact counts."""
-    deals = latest_deals(spark, data_dir)
+    deals = latest_deals(spark, data_dir, ["account"])
     counts = deals.groupBy("account").agg(F.count("*").alias("deals"))
     total = deals.count()
     return counts.where(F.col("deals") > F.lit(support * total)).select(
@@ -58,7 +65,7 @@ def deal_frequent_accounts_approx(spark: SparkSession, data_dir: str,
 
 def deal_rep_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reps listed on each current deal and the equal share of its commission."""
-    deals = latest_deals(spark, data_dir)
+    deals = latest_deals(spark, data_dir, ["commission", "sales_reps"])
     reps = F.when(F.col("sales_reps").isNotNull(), F.size("sales_reps")).cast("int")
     return deals.select("deal_id", reps.alias("reps"),
                         F.try_divide(F.col("commission").cast("double"), reps).alias("share"))
@@ -83,7 +90,7 @@ def rep_shares(deals: DataFrame) -> DataFrame:
 def commission_rep_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's summed commission share per booking year, one column per
     year (``y`` + year), ordered by rep."""
-    deals = latest_deals(spark, data_dir)
+    deals = latest_deals(spark, data_dir, ["year", "commission", "sales_reps"])
     shares = rep_shares(deals)
     years = sorted(r[0] for r in deals.where(
         F.col("commission").isNotNull() & F.col("year").isNotNull()
@@ -104,13 +111,13 @@ def rep_year_totals(deals: DataFrame) -> DataFrame:
 def deal_rep_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the rep-by-year pivot over current deals: total share and
     number of contributing deals per (rep, year)."""
-    return rep_year_totals(latest_deals(spark, data_dir))
+    return rep_year_totals(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]))
 
 
 def top_accounts_by_commission(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k accounts (trimmed, lower-cased) with the highest total current
     commission; a top-k, planned as ``TakeOrderedAndProject``."""
-    deals = latest_deals(spark, data_dir).where(
+    deals = latest_deals(spark, data_dir, ["account", "commission"]).where(
         F.col("account").isNotNull() & F.col("commission").isNotNull())
     totals = deals.groupBy(normalize_name("account").alias("account")).agg(
         F.sum("commission").cast("long").alias("total"), F.count("*").alias("deals"))
