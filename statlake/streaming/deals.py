@@ -13,9 +13,10 @@ maintains four batch-addressed outputs under a state folder:
                    on-time versions, again with retraction;
 * ``late``      -- rows loaded more than ``late_days`` after booking.
 
-Each batch looks up the previous version only for the deals it touches
-(a semi-join against earlier batches), so its cost follows the batch, not
-the table.
+Each batch looks up the previous version only for the deals it touches: a
+semi-join of the batch's deal ids against the version log of earlier
+batches, which reads only the log's deal_id and loaded_at columns before
+the join and the full rows of the touched deals after it.
 """
 
 from __future__ import annotations
