@@ -14,9 +14,10 @@ maintains four batch-addressed outputs under a state folder:
 * ``late``      -- rows loaded more than ``late_days`` after booking.
 
 Each batch looks up the previous version only for the deals it touches: a
-semi-join of the batch's deal ids against the version log of earlier
-batches, which reads only the log's deal_id and loaded_at columns before
-the join and the full rows of the touched deals after it.
+semi-join of the batch's deal ids against the versions written before it.
+Every ``compact_every`` batches the versions are folded into a snapshot
+(latest row per deal), so that lookup reads one compacted table plus the
+few batches since, not the whole history.
 """
 
 from __future__ import annotations
@@ -59,8 +60,8 @@ def _advance(spark: SparkSession, root: str, log: str, batch_rows: DataFrame,
     their deal, and those previous versions."""
     newest = rel.latest_version(batch_rows.select(*FEED_COLUMNS), "deal_id", "loaded_at")
     touched = newest.select("deal_id")
-    earlier = state.read_log(spark, root, log, FEED_SCHEMA, before_batch=batch_id) \
-                   .drop(state.BATCH_COL).join(touched, on="deal_id", how="left_semi")
+    earlier = state.read_current(spark, root, log, FEED_SCHEMA, before_batch=batch_id) \
+                   .join(touched, on="deal_id", how="left_semi")
     previous = rel.latest_version(earlier, "deal_id", "loaded_at")
     prev = previous.select("deal_id", F.col("loaded_at").alias("__prev_loaded"))
     winners = newest.join(prev, on="deal_id", how="left").where(
@@ -94,9 +95,15 @@ def _day_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
 
 
 ALL_OUTPUTS = ("deals", "rep_year", "daily")
+COMPACT_EVERY = 50
 
 
-def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS):
+def _latest(df: DataFrame) -> DataFrame:
+    return rel.latest_version(df, "deal_id", "loaded_at")
+
+
+def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS,
+                compact_every: int = COMPACT_EVERY):
     """The ``foreachBatch`` function that folds one micro-batch into ``root``.
 
     ``outputs`` picks the maintained tables: ``deals`` (latest versions),
@@ -112,6 +119,8 @@ def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS):
             winners, replaced = _advance(spark, root, "versions", rows, batch_id)
             winners = winners.persist()
             state.write_batch(winners, root, "versions", batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                state.compact(spark, root, "versions", FEED_SCHEMA, batch_id, _latest)
             if "rep_year" in outputs:
                 state.write_batch(_rep_deltas(winners, replaced), root, "rep_deltas", batch_id)
             winners.unpersist()
@@ -121,6 +130,8 @@ def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS):
                                       rows.where(~is_late(late_days)), batch_id)
             on_win = on_win.persist()
             state.write_batch(on_win, root, "ontime", batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                state.compact(spark, root, "ontime", FEED_SCHEMA, batch_id, _latest)
             state.write_batch(_day_deltas(on_win, on_rep), root, "day_deltas", batch_id)
             on_win.unpersist()
         rows.unpersist()
@@ -130,13 +141,13 @@ def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS):
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True,
           file_glob: str = "*.parquet", late_days: int = LATE_DAYS,
-          outputs=ALL_OUTPUTS):
+          outputs=ALL_OUTPUTS, compact_every: int = COMPACT_EVERY):
     """Start the feed stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days, outputs)) \
+    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days, outputs, compact_every)) \
                    .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
@@ -145,8 +156,7 @@ def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
 
 def deals_table(spark: SparkSession, root: str) -> DataFrame:
     """The maintained deals table: latest applied version per deal."""
-    log = state.read_log(spark, root, "versions", FEED_SCHEMA).drop(state.BATCH_COL)
-    return rel.latest_version(log, "deal_id", "loaded_at")
+    return _latest(state.read_current(spark, root, "versions", FEED_SCHEMA))
 
 
 def rep_year_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _write_files(spark, folder, files):
 
 def _run(spark, src, root, ckpt):
     q = deals.start(spark, src, root, ckpt, max_files_per_trigger=1,
-                    file_glob="*.parquet")
+                    file_glob="*.parquet", compact_every=2)
     q.awaitTermination()
 
 
@@ -64,6 +64,7 @@ def test_deal_stream_survives_restart(spark, scratch_dir):
     batch = spark.createDataFrame(FEED_FILES[2], FEED_SCHEMA)
     deals.apply_batch(root)(batch, 2)
 
+    assert os.path.exists(os.path.join(root, "versions_snapshot", "batch_id=1", "_SUCCESS"))
     everything = spark.createDataFrame([r for rows in FEED_FILES for r in rows], FEED_SCHEMA)
     want = rel.latest_version(everything, "deal_id", "loaded_at")
     got = deals.deals_table(spark, root)
