@@ -1,5 +1,6 @@
 """Small hand-checked cases: the worked examples of the operations, plus
-empty, single-row, all-null and constant inputs."""
+empty, single-row, all-null and constant inputs.  Every row here is made
+up for the tests (customers, sales reps, nationalities included)."""
 
 import math
 
