@@ -154,3 +154,24 @@ def test_auc_ties_and_single_class(spark):
     got = {r.g: r.auc for r in ev.area_under_roc(df, ["g"], "label", "score").collect()}
     assert math.isclose(got["m"], (1 + 1 + 1 + 0.5) / 4)
     assert got["z"] is None
+
+
+def test_seeded_draws_ignore_partitioning(spark):
+    from statlake.functions import random as rnd
+    from statlake.operators import sampling as sa
+    base = spark.range(5000).withColumnRenamed("id", "key")
+    one = base.coalesce(1)
+    many = base.repartition(13)
+    for df_a, df_b in ((one, many),):
+        a = sa.split_labels(df_a, {"train": 0.7, "test": 0.3}, 5, ["key"]).toPandas()
+        b = sa.split_labels(df_b, {"train": 0.7, "test": 0.3}, 5, ["key"]).toPandas()
+        assert a.sort_values("key").reset_index(drop=True).equals(
+            b.sort_values("key").reset_index(drop=True))
+        ka = sorted(r.key for r in sa.with_replacement(df_a, 1.0, 9, ["key"]).collect())
+        kb = sorted(r.key for r in sa.with_replacement(df_b, 1.0, 9, ["key"]).collect())
+        assert ka == kb
+        ga = df_a.select("key", rnd.gamma(3, ["key"], 2.5).alias("g")).orderBy("key").toPandas()
+        gb = df_b.select("key", rnd.gamma(3, ["key"], 2.5).alias("g")).orderBy("key").toPandas()
+        assert ga.equals(gb)
+        # Non-integer shape uses the rejection method: check its mean too.
+        assert abs(ga.g.mean() - 2.5) < 5 * math.sqrt(2.5 / len(ga))
