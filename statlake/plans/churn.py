@@ -547,3 +547,48 @@ SELECT 3 * (count(*) - 1) AS expected_sum FROM churn_customers
 WHERE sessions IS NOT NULL AND revenue IS NOT NULL AND recency IS NOT NULL
   AND revenue::VARCHAR NOT IN ('nan', '-nan')
 """
+
+# Squared Mahalanobis distance with the 3 x 3 correlation matrix inverted by
+# cofactors: z' R^-1 z with R = [[1, p, q], [p, 1, r], [q, r, 1]].
+CHURN_OUTLIER_REMOVAL_SQL = """
+WITH c AS (SELECT customer_id, sessions::DOUBLE AS x, revenue AS y, recency::DOUBLE AS w
+           FROM churn_customers
+           WHERE sessions IS NOT NULL AND revenue IS NOT NULL AND recency IS NOT NULL
+             AND revenue::VARCHAR NOT IN ('nan', '-nan')),
+s AS (SELECT avg(x) AS mx, stddev_samp(x) AS sx, avg(y) AS my, stddev_samp(y) AS sy,
+             avg(w) AS mw, stddev_samp(w) AS sw, corr(x, y) AS p, corr(x, w) AS q,
+             corr(y, w) AS r FROM c),
+k AS (SELECT *, 1 + 2 * p * q * r - p * p - q * q - r * r AS det FROM s),
+z AS (SELECT customer_id, x, y, w, (x - mx) / sx AS a, (y - my) / sy AS b, (w - mw) / sw AS d,
+             (1 - r * r) / det AS i11, (1 - q * q) / det AS i22, (1 - p * p) / det AS i33,
+             (q * r - p) / det AS i12, (p * r - q) / det AS i13, (p * q - r) / det AS i23
+      FROM c, k),
+m AS (SELECT customer_id, x, y, w,
+             i11 * a * a + i22 * b * b + i33 * d * d
+             + 2 * (i12 * a * b + i13 * a * d + i23 * b * d) AS score FROM z)
+SELECT customer_id, x AS sessions, y AS revenue, w AS recency, score AS mahalanobis_sq
+FROM m
+QUALIFY row_number() OVER (ORDER BY score DESC, customer_id) > 2
+"""
+
+CHURN_FEATURE_STAGES_SQL = f"""
+WITH u AS (SELECT customer_id, {_NAT} AS nat, sessions::DOUBLE AS s, revenue AS r,
+                  recency::DOUBLE AS y
+           FROM churn_customers
+           WHERE nationality IS NOT NULL AND sessions IS NOT NULL AND recency IS NOT NULL
+             AND revenue IS NOT NULL AND revenue::VARCHAR NOT IN ('nan', '-nan')),
+k AS (SELECT nat, row_number() OVER (ORDER BY count(*) DESC, nat) - 1 AS idx
+      FROM u GROUP BY nat),
+n AS (SELECT count(*) AS k FROM k),
+v AS (SELECT customer_id, idx,
+             list_concat(list_transform(range(n.k - 1),
+                                        lambda i: CASE WHEN i = idx THEN 1.0 ELSE 0.0 END),
+                         [s, r, y]) AS raw
+      FROM u JOIN k USING (nat), n),
+e AS (SELECT customer_id, idx, unnest(raw) AS value, generate_subscripts(raw, 1) AS pos FROM v),
+sd AS (SELECT pos, stddev_samp(value) AS sd FROM e GROUP BY pos)
+SELECT customer_id, idx::DOUBLE AS nationality_index,
+       list(CASE WHEN sd > 0 THEN value / sd ELSE 0.0 END ORDER BY pos) AS features
+FROM e JOIN sd USING (pos)
+GROUP BY customer_id, idx
+"""

@@ -416,3 +416,37 @@ FROM u a JOIN u b USING (community_id)
 JOIN f fa ON fa.feature = a.feature JOIN f fb ON fb.feature = b.feature
 GROUP BY ALL
 """
+
+_SCALE_ROWS = """
+WITH r AS (SELECT community_id, household_size AS a, pct_less_9th_grade AS b, pct_wage AS c
+           FROM communities
+           WHERE household_size IS NOT NULL AND pct_less_9th_grade IS NOT NULL
+             AND pct_wage IS NOT NULL)
+"""
+
+COMMUNITY_STANDARD_SCALE_SQL = _SCALE_ROWS + """,
+s AS (SELECT stddev_samp(a) AS sa, stddev_samp(b) AS sb, stddev_samp(c) AS sc FROM r)
+SELECT community_id,
+       [CASE WHEN sa > 0 THEN a / sa ELSE 0.0 END, CASE WHEN sb > 0 THEN b / sb ELSE 0.0 END,
+        CASE WHEN sc > 0 THEN c / sc ELSE 0.0 END] AS scaled
+FROM r, s
+"""
+
+COMMUNITY_MINMAX_SCALE_SQL = _SCALE_ROWS + """,
+m AS (SELECT min(a) AS la, max(a) AS ha, min(b) AS lb, max(b) AS hb, min(c) AS lc, max(c) AS hc
+      FROM r)
+SELECT community_id,
+       [CASE WHEN ha > la THEN -1 + 2 * (a - la) / (ha - la) ELSE 0.0 END,
+        CASE WHEN hb > lb THEN -1 + 2 * (b - lb) / (hb - lb) ELSE 0.0 END,
+        CASE WHEN hc > lc THEN -1 + 2 * (c - lc) / (hc - lc) ELSE 0.0 END] AS scaled
+FROM r, m
+"""
+
+COMMUNITY_NORMALIZE_ROWS_SQL = _SCALE_ROWS + """
+SELECT community_id,
+       CASE WHEN abs(a) + abs(b) + abs(c) > 0
+            THEN [a / (abs(a) + abs(b) + abs(c)), b / (abs(a) + abs(b) + abs(c)),
+                  c / (abs(a) + abs(b) + abs(c))]
+            ELSE [a, b, c] END AS normalized
+FROM r
+"""

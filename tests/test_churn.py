@@ -17,6 +17,8 @@ CASES = [
     (c.churn_nan_replace, c.CHURN_NAN_REPLACE_SQL, ["customer_id"]),
     (c.churn_drop_duplicate_profiles, c.CHURN_DROP_DUPLICATE_PROFILES_SQL, ["customer_id"]),
     (c.churn_feature_slice, c.CHURN_FEATURE_SLICE_SQL, ["customer_id"]),
+    (c.churn_outlier_removal, c.CHURN_OUTLIER_REMOVAL_SQL, ["customer_id"]),
+    (c.churn_feature_stages, c.CHURN_FEATURE_STAGES_SQL, ["customer_id"]),
     (c.nationality_string_index, c.NATIONALITY_STRING_INDEX_SQL, ["customer_id"]),
     (c.nationality_index_roundtrip, c.NATIONALITY_INDEX_ROUNDTRIP_SQL, ["customer_id"]),
     (c.nationality_one_hot, c.NATIONALITY_ONE_HOT_SQL, ["customer_id"]),

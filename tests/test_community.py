@@ -23,6 +23,9 @@ CASES = [
     (m.community_formula_features, m.COMMUNITY_FORMULA_FEATURES_SQL, ["community_id"]),
     (m.community_kernel_density, m.COMMUNITY_KERNEL_DENSITY_SQL, ["point"]),
     (m.community_corr_matrix, m.COMMUNITY_CORR_MATRIX_SQL, ["i", "j"]),
+    (m.community_standard_scale, m.COMMUNITY_STANDARD_SCALE_SQL, ["community_id"]),
+    (m.community_minmax_scale, m.COMMUNITY_MINMAX_SCALE_SQL, ["community_id"]),
+    (m.community_normalize_rows, m.COMMUNITY_NORMALIZE_ROWS_SQL, ["community_id"]),
 ]
 
 
