@@ -443,3 +443,25 @@ def libsvm_regressor_job(spark: SparkSession, data_dir: str, out_dir: str,
     pred = model.transform(test).select("file_name", "line_no", "label", "prediction")
     return {"pipeline": os.path.join(base, "pipeline"),
             "predictions": write_table(pred, os.path.join(base, "predictions"))}
+
+LIBSVM_VECTOR_INDEX_SQL = _VALID_LINES + """,
+n AS (SELECT count(*) AS n FROM v),
+e AS (SELECT file_name, line_no, unnest(idx) - 1 AS f, unnest(val) AS value FROM v),
+pos AS (SELECT unnest(range(400))::INT AS f),
+stored AS (SELECT f, count(*) AS c FROM e GROUP BY f),
+dv AS (SELECT DISTINCT f, value FROM e
+       UNION SELECT pos.f, 0.0 FROM pos LEFT JOIN stored USING (f), n
+             WHERE coalesce(stored.c, 0) < n.n),
+cat AS (SELECT f FROM dv GROUP BY f HAVING count(*) <= 4),
+code AS (SELECT f, value,
+                (row_number() OVER (PARTITION BY f ORDER BY value <> 0, value) - 1)::DOUBLE AS c
+         FROM dv WHERE f IN (SELECT f FROM cat)),
+grid AS (SELECT v.file_name, v.line_no, pos.f FROM v, pos),
+cell AS (SELECT g.file_name, g.line_no, g.f, coalesce(e.value, 0.0) AS value
+         FROM grid g LEFT JOIN e ON e.file_name = g.file_name AND e.line_no = g.line_no
+                                AND e.f = g.f)
+SELECT cell.file_name, cell.line_no,
+       list(coalesce(code.c, cell.value) ORDER BY cell.f) AS indexed_features
+FROM cell LEFT JOIN code ON code.f = cell.f AND code.value = cell.value
+GROUP BY cell.file_name, cell.line_no
+"""

@@ -12,7 +12,8 @@ from tests.parity import assert_same, duck
 @pytest.mark.parametrize("job,sql,keys", [
     (lb.libsvm_ingest, lb.LIBSVM_INGEST_SQL, ["file_name", "line_no"]),
     (lb.libsvm_column_stats, lb.LIBSVM_COLUMN_STATS_SQL, ["feature"]),
-], ids=["ingest", "column_stats"])
+    (lb.libsvm_vector_index, lb.LIBSVM_VECTOR_INDEX_SQL, ["file_name", "line_no"]),
+], ids=["ingest", "column_stats", "vector_index"])
 def test_libsvm_match_sql(spark, sf001, odd_dir, job, sql, keys):
     for data_dir in (sf001, odd_dir):
         assert assert_same(job(spark, data_dir), data_dir, sql, keys) > 0
