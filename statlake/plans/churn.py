@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import (OneHotEncoder, StandardScaler, StringIndexer,
@@ -30,6 +30,7 @@ from statlake.operators import outliers as ol
 from statlake.operators import relational as rel
 from statlake.operators import sampling as sa
 from statlake.operators import stats as st
+from statlake.session import new_work_dir
 from statlake.sources import read_table, write_table
 
 FIGURES = ["sessions", "revenue", "recency"]
@@ -373,23 +374,49 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.area_under_roc(scored, ["model_name"], "label", "score")
 
 
-def churn_staged_fit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit index, one-hot, assemble, scale and logistic stages as one
-    pipeline, read fitted stages back by position and score every labelled
-    customer: the output carries the nationality label recovered from the
-    fitted indexer (stage 0) and the model's probability of churn."""
-    df = _nationality(_customers(spark, data_dir)).where(
-        F.col("churn").isNotNull() & F.col("nationality").isNotNull())
-    rows = _complete(df).select(
-        "customer_id", "nationality", F.col("churn").cast("double").alias("label"),
-        *[F.col(c).cast("double").alias(c) for c in FIGURES])
-    model = Pipeline(stages=[
+def _staged_pipeline() -> Pipeline:
+    return Pipeline(stages=[
         StringIndexer(inputCol="nationality", outputCol="nat_idx"),
         OneHotEncoder(inputCols=["nat_idx"], outputCols=["nat_vec"]),
         VectorAssembler(inputCols=["nat_vec", *FIGURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.01),
-    ]).fit(rows)
+    ])
+
+
+def _staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _nationality(_customers(spark, data_dir)).where(
+        F.col("churn").isNotNull() & F.col("nationality").isNotNull())
+    return _complete(df).select(
+        "customer_id", "nationality", F.col("churn").cast("double").alias("label"),
+        *[F.col(c).cast("double").alias(c) for c in FIGURES])
+
+
+def churn_pipeline_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the staged churn pipeline, save it under the checkpoint root, load
+    it back and score every labelled customer with both: the reloaded model
+    must give the same probabilities."""
+    rows = _staged_rows(spark, data_dir)
+    model = _staged_pipeline().fit(rows)
+    path = os.path.join(new_work_dir(spark, "churn-pipeline"), "model")
+    model.write().save(path)
+    reloaded = PipelineModel.load(path)
+    fitted = model.transform(rows).select("customer_id", mo.positive_probability().alias("p1"))
+    again = reloaded.transform(rows).select("customer_id",
+                                            mo.positive_probability().alias("p2"))
+    both = fitted.join(again, on="customer_id")
+    return both.select("customer_id", F.col("p1").alias("probability"),
+                       F.col("p2").alias("reloaded_probability"),
+                       (F.abs(F.col("p1") - F.col("p2")) <= 1e-12).alias("same"))
+
+
+def churn_staged_fit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit index, one-hot, assemble, scale and logistic stages as one
+    pipeline, read fitted stages back by position and score every labelled
+    customer: the output carries the nationality label recovered from the
+    fitted indexer (stage 0) and the model's probability of churn."""
+    rows = _staged_rows(spark, data_dir)
+    model = _staged_pipeline().fit(rows)
     indexer, lr = model.stages[0], model.stages[-1]
     labels = list(indexer.labels)
     mo.report("churn_staged_fit_inspection", labels=labels,

@@ -114,6 +114,16 @@ def deal_rep_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_year_totals(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]))
 
 
+def deal_rep_year_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed summary of the equal rep shares of current deals per booking
+    year: count, mean, sample standard deviation, minimum and maximum."""
+    shares = rep_shares(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]))
+    return shares.groupBy("year").agg(
+        F.count("share").alias("count"), F.avg("share").alias("mean"),
+        F.stddev_samp("share").alias("stddev"), F.min("share").alias("min"),
+        F.max("share").alias("max"))
+
+
 def top_accounts_by_commission(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k accounts (trimmed, lower-cased) with the highest total current
     commission; a top-k, planned as ``TakeOrderedAndProject``."""
@@ -211,6 +221,13 @@ FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
 GROUP BY sales_rep, year
 """
 
+DEAL_REP_YEAR_DESCRIBE_SQL = _SHARES + """
+SELECT year, count(share)::BIGINT AS count, avg(share) AS mean, stddev_samp(share) AS stddev,
+       min(share) AS min, max(share) AS max
+FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
+GROUP BY year
+"""
+
 TOP_ACCOUNTS_BY_COMMISSION_SQL = _LATEST + """,
 t AS (SELECT lower(regexp_replace(account, '^\\s+|\\s+$', '', 'g')) AS account,
              sum(commission)::BIGINT AS total, count(*)::BIGINT AS deals

@@ -105,3 +105,8 @@ def test_models(spark, sf001):
     over = c.churn_logistic_param_override(spark, sf001).toPandas()
     assert len(over) == 8
     assert len(c.churn_staged_fit_inspection(spark, sf001).limit(5).collect()) == 5
+
+
+def test_pipeline_roundtrip(spark, sf001):
+    out = c.churn_pipeline_roundtrip(spark, sf001).toPandas()
+    assert len(out) > 0 and out.same.all()

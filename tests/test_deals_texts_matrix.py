@@ -17,6 +17,7 @@ CASES = [
     (d.deal_rep_counts, d.DEAL_REP_COUNTS_SQL, ["deal_id"]),
     (d.commission_rep_year_pivot, d.COMMISSION_REP_YEAR_PIVOT_SQL, ["sales_rep"]),
     (d.top_accounts_by_commission, d.TOP_ACCOUNTS_BY_COMMISSION_SQL, ["rank"]),
+    (d.deal_rep_year_describe, d.DEAL_REP_YEAR_DESCRIBE_SQL, ["year"]),
     (d.deal_load_lag_ks_exponential, d.DEAL_LOAD_LAG_KS_EXPONENTIAL_SQL, None),
     (tx.sentence_dedup, tx.SENTENCE_DEDUP_SQL, ["sentence_id"]),
     (tx.sentence_regex_tokenize, tx.SENTENCE_REGEX_TOKENIZE_SQL, ["sentence_id"]),
