@@ -13,10 +13,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Defaults for large inputs: adaptive execution re-plans joins from measured
+# sizes, coalesces small shuffle partitions towards the advisory size and
+# splits skewed ones; scans cut files into 256 MB splits.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -30,7 +35,10 @@ def build_session(app_name: str = "statlake", master: str | None = None,
 
     On a cluster leave ``master`` unset so the launcher decides; pass
     ``shuffle_partitions`` sized so one shuffle partition stays around
-    100-200 MB at the target data volume.
+    100-200 MB at the target data volume (for example 20000 for tens of
+    terabytes of shuffled data); adaptive execution coalesces the partitions
+    of smaller stages.  Running totals and ranks cut their value axis into
+    as many buckets as there are shuffle partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
