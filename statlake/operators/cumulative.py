@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statlake.session import checkpoint_root
+
 _B = "__bucket"
 
 
@@ -30,6 +32,15 @@ def value_buckets(df: DataFrame, col: str, num_buckets: int,
                       handleInvalid="keep").transform(df)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy, so the quantile pass and the main pass read it instead of both
+    recomputing the aggregation behind it (and a lost executor costs a
+    re-read, not a recomputation)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
                    sum_cols: list[str], descending: bool = False,
                    num_buckets: int | None = None, prefix: str = "cum_") -> DataFrame:
@@ -37,8 +48,10 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     come at or before this row in ``order_col`` order.
 
     ``df`` should hold one row per (group, order value) -- aggregate first --
-    so ties are already combined.
+    so ties are already combined.  It is materialised once, since both the
+    bucket bounds and the totals read it.
     """
+    df = materialize(df)
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = value_buckets(df, order_col, n)
@@ -71,6 +84,7 @@ def global_rank(df: DataFrame, order_col: str, descending: bool = True,
     share a bucket, so a bucket-local ``row_number`` plus the sizes of the
     buckets ahead gives the global position.
     """
+    df = materialize(df)
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie_cols = tie_cols or []
