@@ -21,7 +21,8 @@ from statlake.operators import outliers as ol
 from statlake.operators import stats as st
 from statlake.operators.cumulative import global_rank
 from statlake.sources import read_table, write_table
-from statlake.sources.delimited import parse_with_headers, upsert_latest
+from statlake.sources.delimited import (infer_column_types, parse_with_headers,
+                                       upsert_latest)
 
 NUMERIC = ["population", "household_size", "pct_less_9th_grade", "pct_wage",
            "pct_unemployed", "median_income", "pct_poverty", "pct_urban",
@@ -297,6 +298,13 @@ def parse_community_csv(spark: SparkSession, data_dir: str):
     return parse_with_headers(lines, COMMUNITY_SCHEMA)
 
 
+def community_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type of every column of the delivered CSV files, inferred from all
+    their values (whole numbers, numbers or text), with present and missing
+    counts."""
+    return infer_column_types(read_table(spark, data_dir, "community_csv"))
+
+
 def community_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV records that failed validation, with file, line and reason."""
     _, quarantine = parse_community_csv(spark, data_dir)

@@ -104,3 +104,41 @@ def upsert_latest(base: DataFrame, records: DataFrame, key: str) -> DataFrame:
     merged = both.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("__rank")).alias("__row"))
     return merged.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
+def infer_column_types(lines: DataFrame, file_col: str = "file_name",
+                       line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
+    """Infer a type for every header-named column from all delivered values.
+
+    One aggregation over (column, value) pairs of well-formed records:
+    a column is ``bigint`` when every present value parses as a whole
+    number, else ``double`` when every present value parses as a number,
+    else ``string``.  Empty and ``?`` fields count as missing.  Returns one
+    row per column name: column_name, inferred_type, present, missing.
+    """
+    base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
+                        F.col(line_col).alias("line"))
+    text = stage(base, ["file_name", "line_no"],
+                 __text=F.regexp_replace(F.col("line"), "\r$", ""))
+    fields, well_formed = split_fields(F.col("__text"))
+    parsed = stage(text, ["file_name", "line_no", "__text"], __fields=fields, __ok=well_formed)
+    headers = parsed.where(F.col("line_no") == 1).select(
+        "file_name", F.transform("__fields", lambda h: F.lower(F.trim(h))).alias("__header"))
+    body = parsed.where((F.col("line_no") > 1) & F.col("__ok")
+                        & (F.trim(F.col("__text")) != "")).join(headers, on="file_name")
+    pairs = body.where(F.size("__fields") == F.size("__header")).select(
+        F.inline(F.arrays_zip(F.col("__header").alias("column_name"),
+                              F.col("__fields").alias("raw"))))
+    value = _null_marker(F.col("raw"))
+    present = value.isNotNull()
+    stats = pairs.groupBy("column_name").agg(
+        F.count(F.when(present, 1)).alias("present"),
+        F.count(F.when(~present, 1)).alias("missing"),
+        F.count(F.when(present & F.trim(value).try_cast("bigint").isNull(), 1)).alias("not_int"),
+        F.count(F.when(present & F.trim(value).try_cast("double").isNull(), 1))
+        .alias("not_num"))
+    kind = F.when(F.col("present") == 0, F.lit("string")) \
+            .when(F.col("not_int") == 0, F.lit("bigint")) \
+            .when(F.col("not_num") == 0, F.lit("double")).otherwise(F.lit("string"))
+    return stats.select("column_name", kind.alias("inferred_type"),
+                        F.col("present").cast("long"), F.col("missing").cast("long"))
