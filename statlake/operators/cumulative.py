@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statlake.session import checkpoint_root
+from statlake.session import materialize
 
 _B = "__bucket"
 
@@ -32,15 +32,6 @@ def value_buckets(df: DataFrame, col: str, num_buckets: int,
                       handleInvalid="keep").transform(df)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written
-    copy, so the quantile pass and the main pass read it instead of both
-    recomputing the aggregation behind it (and a lost executor costs a
-    re-read, not a recomputation)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
                    sum_cols: list[str], descending: bool = False,
                    num_buckets: int | None = None, prefix: str = "cum_") -> DataFrame:

@@ -19,6 +19,7 @@ from statlake.functions.distributions import (chi2_sf_udf, kolmogorov_sf_udf,
                                               standard_normal_cdf)
 from statlake.functions.text import nan_to_null, present
 from statlake.operators.cumulative import running_totals
+from statlake.session import materialize
 
 
 def _num(c: str) -> Column:
@@ -227,7 +228,7 @@ def ks_statistic(values: DataFrame, value_col: str, cdf: Column,
 def ks_normal(df: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the normal with the sample's own mean and
     sample standard deviation."""
-    vals = df.where(present(col)).select(F.col(col).cast("double").alias("x"))
+    vals = materialize(df.where(present(col)).select(F.col(col).cast("double").alias("x")))
     st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"),
                   F.count("*").alias("n")).first()
     cdf = standard_normal_cdf((F.col("x") - F.lit(st["m"])) / F.lit(st["s"]))
@@ -236,7 +237,7 @@ def ks_normal(df: DataFrame, col: str) -> DataFrame:
 
 def ks_exponential(values: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the exponential with the sample mean."""
-    vals = values.where(present(col)).select(F.col(col).cast("double").alias("x"))
+    vals = materialize(values.where(present(col)).select(F.col(col).cast("double").alias("x")))
     mu, n = vals.agg(F.avg("x"), F.count("*")).first()
     cdf = F.when(F.col("x") >= 0, 1 - F.exp(-F.col("x") / F.lit(mu))).otherwise(0.0)
     return ks_statistic(vals, "x", cdf, n).select(

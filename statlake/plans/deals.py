@@ -15,6 +15,7 @@ from statlake.functions.text import normalize_name, strip_ws
 from statlake.operators import relational as rel
 from statlake.operators import sampling as sa
 from statlake.operators import stats as st
+from statlake.session import materialize
 from statlake.sources import read_table
 
 FEED_COLUMNS = ["deal_id", "account", "year", "commission", "sales_reps", "booked_at",
@@ -48,9 +49,9 @@ def deal_frequent_accounts(spark: SparkSession, data_dir: str,
                            support: float = 0.05) -> DataFrame:
     """Accounts (exactly as stored, null included) holding more than
     ``support`` of all current deals, with their exact counts."""
-    deals = latest_deals(spark, data_dir, ["account"])
-    counts = deals.groupBy("account").agg(F.count("*").alias("deals"))
-    total = deals.count()
+    counts = materialize(latest_deals(spark, data_dir, ["account"])
+                         .groupBy("account").agg(F.count("*").alias("deals")))
+    total = counts.agg(F.sum("deals")).first()[0] or 0
     return counts.where(F.col("deals") > F.lit(support * total)).select(
         "account", "deals", (F.col("deals") / F.lit(float(total))).alias("share"))
 
@@ -89,8 +90,9 @@ def rep_shares(deals: DataFrame) -> DataFrame:
 
 def commission_rep_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's summed commission share per booking year, one column per
-    year (``y`` + year), ordered by rep."""
-    deals = latest_deals(spark, data_dir, ["year", "commission", "sales_reps"])
+    year (``y`` + year), ordered by rep.  The current deals feed both the
+    year discovery and the pivot, so they are materialised once."""
+    deals = materialize(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]))
     shares = rep_shares(deals)
     years = sorted(r[0] for r in deals.where(
         F.col("commission").isNotNull() & F.col("year").isNotNull()

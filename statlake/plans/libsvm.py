@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.distributions import chi2_sf_udf
-from statlake.session import new_work_dir
+from statlake.session import materialize, new_work_dir
 from statlake.operators import evaluation as ev
 from statlake.operators import models as mo
 from statlake.operators import sampling as sa
@@ -71,7 +71,7 @@ def _positions(spark: SparkSession) -> DataFrame:
 def libsvm_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position: count, min, max, mean, sample variance, non-zeros, L1
     and L2 norms, absent positions counting as 0."""
-    rows = libsvm_ingest(spark, data_dir)
+    rows = materialize(libsvm_ingest(spark, data_dir))
     n = rows.count()
     ent = exploded_entries(rows)
     per = ent.groupBy("feature").agg(
@@ -101,9 +101,10 @@ def libsvm_chisq_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cell counts come from the explicit non-zero entries; the zero cell of a
     (position, label) is that label's row count minus its non-zero entries,
-    so absent positions are never materialised.
+    so absent positions are never materialised.  The parsed rows are
+    written once, since the label counts and the cell counts both read them.
     """
-    rows = libsvm_ingest(spark, data_dir)
+    rows = materialize(libsvm_ingest(spark, data_dir))
     per_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n = float(sum(per_label.values()))
     num_labels = len(per_label)

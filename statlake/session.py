@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults for large inputs: adaptive execution re-plans joins from measured
 # sizes, coalesces small shuffle partitions towards the advisory size and
@@ -81,3 +81,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark).rstrip("/"),
                         f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy.
+
+    Used where a costly intermediate (a shuffle aggregation, a text parse)
+    feeds more than one pass: every pass reads the written copy instead of
+    recomputing it, and a lost executor costs a re-read, not a
+    recomputation of the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
