@@ -39,11 +39,11 @@ def regex_tokenize(df: DataFrame, col: str, out_col: str = "tokens",
     """Lower-case and split at runs of ``pattern``, dropping empty tokens
     (``ml.feature.RegexTokenizer`` with ``minTokenLength=1``); null stays
     null."""
-    tok = RegexTokenizer(inputCol=col, outputCol=out_col, pattern=pattern,
+    tok = RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=pattern,
                          gaps=True, toLowercase=True, minTokenLength=1)
-    present = df.where(F.col(col).isNotNull())
-    absent = df.where(F.col(col).isNull()).withColumn(out_col, F.lit(None).cast("array<string>"))
-    return tok.transform(present).unionByName(absent)
+    filled = df.withColumn("__text", F.coalesce(F.col(col), F.lit("")))
+    return tok.transform(filled).withColumn(
+        out_col, F.when(F.col(col).isNotNull(), F.col("__tokens"))).drop("__text", "__tokens")
 
 
 def assemble(df: DataFrame, cols: list[str], out_col: str = "features",

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,29 +109,34 @@ def spearman_pair(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """All ordered pairs (i, j) of ``cols`` with their Pearson correlation,
-    from one aggregation over the rows where every column is present."""
+    """All ordered pairs (i, j) of ``cols`` with their Pearson correlation
+    over the rows where every column is present.
+
+    ``ml.stat.Correlation`` accumulates the covariance in one distributed
+    pass and returns the d x d matrix, which becomes one row per ordered
+    pair, null where a column is constant (Spark reports NaN there).
+    """
     complete = df.where(F.expr(" AND ".join(
         f"({c} IS NOT NULL AND NOT isnan({c}))" for c in cols)))
+    vectors = VectorAssembler(inputCols=cols, outputCol="__v", handleInvalid="keep") \
+        .transform(complete.select(*[F.col(c).cast("double") for c in cols]))
     d = len(cols)
-    aggs = []
-    for i in range(d):
-        for j in range(i, d):
-            xi, xj = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-            aggs.append(_pearson(xi, xj).alias(f"c_{i}_{j}"))
-    wide = complete.agg(*aggs)
-    cells = []
+    if vectors.limit(2).count() < 2:
+        m = np.full((d, d), np.nan)
+    else:
+        m = Correlation.corr(vectors, "__v", "pearson").head()[0].toArray()
+    constant = [d > 1 and all(np.isnan(m[i, j]) for j in range(d) if j != i) for i in range(d)]
+    rows = []
     for i in range(d):
         for j in range(d):
-            a, b = min(i, j), max(i, j)
-            value = F.col(f"c_{a}_{b}")
+            v = m[i, j]
             if i == j:
-                value = F.when(value.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                                  F.lit(cols[i]).alias("feature_i"),
-                                  F.lit(cols[j]).alias("feature_j"),
-                                  value.cast("double").alias("value")))
-    return wide.select(F.inline(F.array(*cells)))
+                v = None if constant[i] or np.isnan(v) else 1.0
+            else:
+                v = None if np.isnan(v) else float(v)
+            rows.append((i, j, cols[i], cols[j], v))
+    return df.sparkSession.createDataFrame(
+        rows, "i int, j int, feature_i string, feature_j string, value double")
 
 
 def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.ml.feature import RFormula
+from pyspark.ml.feature import PCA, RFormula
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,21 +101,22 @@ def community_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_pca(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k principal components of the twelve numeric columns.
 
-    The sample covariance matrix is one distributed aggregation; its
-    eigen-decomposition is 12 x 12 on the driver.  Each component's largest
-    entry (lowest position on ties) is made positive.
+    ``ml.feature.PCA`` accumulates the covariance of the complete rows in
+    one distributed pass (a Gramian tree-aggregate) and decomposes the
+    12 x 12 matrix on the driver.  Each component's largest entry (lowest
+    position on ties) is made positive.
     """
-    cov = st.covariance_matrix(_communities(spark, data_dir), NUMERIC)
-    values, vectors = np.linalg.eigh(cov)
-    order = np.argsort(-values, kind="stable")[:k]
-    rows = []
-    for comp, idx in enumerate(order, start=1):
-        v = vectors[:, idx]
+    rows = ol.complete_rows(_communities(spark, data_dir), NUMERIC)
+    vectors = fe.assemble(rows.select(*NUMERIC), NUMERIC, "features", handle_invalid="keep")
+    loadings = PCA(k=k, inputCol="features", outputCol="pcs").fit(vectors).pc.toArray()
+    out = []
+    for comp in range(loadings.shape[1]):
+        v = loadings[:, comp]
         lead = int(np.argmax(np.abs(v) - 1e-12 * np.arange(len(v))))
         if v[lead] < 0:
             v = -v
-        rows += [(NUMERIC[i], comp, float(v[i])) for i in range(len(NUMERIC))]
-    return spark.createDataFrame(rows, "feature string, component int, loading double")
+        out += [(NUMERIC[i], comp + 1, float(v[i])) for i in range(len(NUMERIC))]
+    return spark.createDataFrame(out, "feature string, component int, loading double")
 
 
 def community_ks_normal(spark: SparkSession, data_dir: str) -> DataFrame:
