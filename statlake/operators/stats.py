@@ -15,7 +15,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statlake.functions.distributions import (chi2_sf_udf, kolmogorov_sf_udf,
                                               standard_normal_cdf)

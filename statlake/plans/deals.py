@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statlake.functions.text import normalize_name, strip_ws
+from statlake.functions.text import normalize_name
 from statlake.operators import relational as rel
 from statlake.operators import sampling as sa
 from statlake.operators import stats as st

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from statlake.plans import libsvm as lb
 from statlake.sources.libsvm import parse_libsvm_lines

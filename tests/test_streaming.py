@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from statlake.operators import relational as rel
 from statlake.plans import deals as dl
 from statlake.streaming import community_files, deals
