@@ -4,7 +4,9 @@ import os
 from statlake.operators import relational as rel
 from statlake.plans import deals as dl
 from statlake.streaming import community_files, deals
-from statlake.streaming.deals import FEED_SCHEMA
+from statlake.sources import read_table
+from statlake.streaming.deals import DEAL_DAILY_COMMISSION_STREAM_SQL, FEED_SCHEMA
+from tests.parity import assert_same
 
 
 def _ts(day, hour=0):
@@ -112,3 +114,21 @@ def test_community_stream_out_of_order(spark, scratch_dir):
               community_files.merged_communities(spark, base, root).collect()}
     assert merged[1].community_name == "Newer" and merged[2].community_name == "Fresh"
     assert community_files.quarantine(spark, root).count() == 1
+
+
+def test_feed_stream_in_many_batches_matches_batch_jobs(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "feed")
+    read_table(spark, sf0001, "commission_deals").repartition(5).write.parquet(src)
+    root, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    q = deals.start(spark, src, root, ckpt, max_files_per_trigger=1, compact_every=2)
+    q.awaitTermination()
+    want = dl.latest_deals(spark, sf0001)
+    got = deals.deals_table(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    totals = {(r.sales_rep, r.year): (round(r.total_share, 6), r.deals)
+              for r in deals.rep_year_totals(spark, root).collect()}
+    expect = {(r.sales_rep, r.year): (round(r.total_share, 6), r.deals)
+              for r in dl.deal_rep_year_totals(spark, sf0001).collect()}
+    assert totals == expect
+    assert assert_same(deals.daily_totals(spark, root), sf0001,
+                       DEAL_DAILY_COMMISSION_STREAM_SQL, ["day"]) > 0
