@@ -60,13 +60,17 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
-def tree_node_rows(model, decode=None) -> list[tuple]:
+def tree_node_rows(model, decode=None, category_maps: dict | None = None) -> list[tuple]:
     """Walk a fitted tree (at most 2^(depth+1) - 1 nodes) in pre-order.
 
     ``decode`` maps a raw prediction (an index for classifiers) to the
-    reported label.
+    reported label.  ``category_maps`` (a ``VectorIndexerModel``'s
+    ``categoryMaps``: feature -> {value: category index}) turns the category
+    indexes of a categorical split back into the feature's own values.
     """
     decode = decode or (lambda v: float(v))
+    back = {f: {int(i): float(v) for v, i in m.items()}
+            for f, m in (category_maps or {}).items()}
     rows: list[tuple] = []
     stack = [(model._call_java("rootNode"), None, 0)]
     while stack:
@@ -82,7 +86,9 @@ def tree_node_rows(model, decode=None) -> list[tuple]:
         if split.getClass().getSimpleName() == "ContinuousSplit":
             threshold, cats = float(split.threshold()), None
         else:
-            threshold, cats = None, sorted(float(c) for c in split.leftCategories())
+            names = back.get(feature, {})
+            threshold = None
+            cats = sorted(names.get(int(c), float(c)) for c in split.leftCategories())
         rows.append((node_id, parent, depth, False, feature, threshold, cats, pred,
                      float(node.gain())))
         stack.append((node.rightChild(), node_id, depth + 1))

@@ -228,10 +228,12 @@ def classifier_report(spark: SparkSession, data_dir: str, kind: str = "tree") ->
 
 
 def libsvm_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned classification tree as one row per node (pre-order ids)."""
+    """The learned classification tree as one row per node (pre-order ids);
+    categorical splits list the feature values sent left."""
     model, _, _ = _fit_classifier(spark, data_dir, _tree())
     labels = list(model.stages[0].labels)
-    rows = mo.tree_node_rows(model.stages[2], decode=lambda v: float(labels[int(v)]))
+    rows = mo.tree_node_rows(model.stages[2], decode=lambda v: float(labels[int(v)]),
+                             category_maps=model.stages[1].categoryMaps)
     return spark.createDataFrame(rows, mo.NODE_SCHEMA)
 
 

@@ -63,6 +63,12 @@ def test_tree_nodes_and_importances(spark, sf001):
     assert all(kids.get(i, 0) == 2 for i in internal.node_id)
     assert all(kids.get(i, 0) == 0 for i in nodes[nodes.is_leaf].node_id)
     assert set(nodes.prediction) <= {0.0, 1.0}
+    rows = lb.libsvm_ingest(spark, sf001).toPandas()
+    for node in nodes[nodes.left_categories.notna()].itertuples():
+        seen = {0.0}
+        for idx, val in zip(rows.feature_indices, rows.feature_values):
+            seen.update(v for i, v in zip(idx, val) if i == node.feature)
+        assert set(node.left_categories) <= seen
     imp = lb.libsvm_forest_importances(spark, sf001).toPandas()
     assert len(imp) == 400 and (imp.importance >= 0).all()
     assert math.isclose(imp.importance.sum(), 1.0, rel_tol=1e-9) or imp.importance.sum() == 0
