@@ -110,3 +110,12 @@ def test_models(spark, sf001):
 def test_pipeline_roundtrip(spark, sf001):
     out = c.churn_pipeline_roundtrip(spark, sf001).toPandas()
     assert len(out) > 0 and out.same.all()
+
+
+def test_param_override_leaves_estimator_unchanged(spark, sf0001):
+    first = c.churn_logistic_param_override(spark, sf0001).toPandas()
+    again = c.churn_logistic_param_override(spark, sf0001).toPandas()
+    base1 = first[first.fit == "base"].sort_values("term").weight.to_numpy()
+    base2 = again[again.fit == "base"].sort_values("term").weight.to_numpy()
+    assert np.allclose(base1, base2, rtol=1e-12)
+    assert set(first.term) == {"intercept", "sessions", "revenue", "recency"}
