@@ -95,14 +95,31 @@ def gamma(seed: int, keys, shape: float, scale: float = 1.0,
 MT_TRIES = 32
 
 
-def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
-    """Poisson count (as double) with the given mean, by the inverse CDF.
+def _poisson_cdf(lam: float, limit: int) -> list[float]:
+    """CDF values P(X <= k), k = 0..limit, by the recurrence p_k = p_(k-1) lam / k."""
+    p = cdf = math.exp(-lam)
+    out = [cdf]
+    for i in range(1, limit + 1):
+        p = p * lam / i
+        cdf = cdf + p
+        out.append(cdf)
+    return out
+
+
+CASE_LIMIT = 30.0
+
 
-    The CDF is accumulated with a higher-order ``aggregate`` over
-    ``0..K``, where K lies far enough in the tail that the uniform (which
-    never exceeds 1 - 2**-54) always stops before it.  Means above 400
-    are split into equal parts whose counts are added, since a sum of
-    independent Poisson counts is Poisson with the summed mean.
+def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
+    """Poisson count (as double) with the given mean, by the inverse CDF:
+    the smallest k with P(X <= k) >= u.
+
+    The CDF runs to a K far enough in the tail that the uniform (which
+    never exceeds 1 - 2**-54) always stops before it.  For means up to 30
+    the CDF values are literals in a ``CASE`` chain, which whole-stage code
+    generation compiles; larger means accumulate the CDF with a
+    higher-order ``aggregate``.  Means above 400 are split into equal parts
+    whose counts are added, since a sum of independent Poisson counts is
+    Poisson with the summed mean.
     """
     if mean < 0:
         raise ValueError("mean must be non-negative")
@@ -114,15 +131,22 @@ def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
     total = None
     for p in range(parts):
         u = uniform(seed, keys, stream * 1000 + p)
-        start = F.struct(F.lit(0).alias("k"), F.lit(math.exp(-lam)).alias("p"),
-                         F.lit(math.exp(-lam)).alias("cdf"))
-
-        def step(acc, i):
-            nxt = acc["p"] * F.lit(lam) / i.cast("double")
-            return F.when(acc["cdf"] < u,
-                          F.struct(i.alias("k"), nxt.alias("p"),
-                                   (acc["cdf"] + nxt).alias("cdf"))).otherwise(acc)
-
-        k = F.aggregate(F.sequence(F.lit(1), F.lit(limit)), start, step)["k"]
+        if lam <= CASE_LIMIT:
+            k = None
+            for i, c in enumerate(_poisson_cdf(lam, limit)):
+                cond = u <= F.lit(c)
+                k = F.when(cond, F.lit(i)) if k is None else k.when(cond, F.lit(i))
+            k = k.otherwise(F.lit(limit))
+        else:
+            start = F.struct(F.lit(0).alias("k"), F.lit(math.exp(-lam)).alias("p"),
+                             F.lit(math.exp(-lam)).alias("cdf"))
+
+            def step(acc, i):
+                nxt = acc["p"] * F.lit(lam) / i.cast("double")
+                return F.when(acc["cdf"] < u,
+                              F.struct(i.alias("k"), nxt.alias("p"),
+                                       (acc["cdf"] + nxt).alias("cdf"))).otherwise(acc)
+
+            k = F.aggregate(F.sequence(F.lit(1), F.lit(limit)), start, step)["k"]
         total = k if total is None else total + k
     return total.cast("double")

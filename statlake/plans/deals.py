@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statlake.functions import random as rnd
 from statlake.functions.text import normalize_name
 from statlake.operators import relational as rel
 from statlake.operators import sampling as sa
@@ -152,6 +153,37 @@ def deal_bootstrap_sample(spark: SparkSession, data_dir: str, fraction: float =
     return sa.with_replacement(latest_deals(spark, data_dir), fraction, seed, ["deal_id"])
 
 
+def deal_commission_bootstrap(spark: SparkSession, data_dir: str, replicates: int = 200,
+                              seed: int = 53, level: float = 0.95) -> DataFrame:
+    """Bootstrap standard error and percentile interval of the mean
+    commission of current deals.
+
+    Replicate b weights every deal with a seeded Poisson(1) count keyed by
+    (deal, b), which is resampling with replacement without materialising
+    the copies; replicate -1 has weight 1 and gives the plain estimate.
+    Each task reduces its rows to one partial sum per replicate before the
+    shuffle, so the exchange carries replicates x tasks rows.
+    """
+    deals = latest_deals(spark, data_dir, ["commission"]).where(F.col("commission").isNotNull())
+    expanded = deals.select("deal_id", F.col("commission").cast("double").alias("x"),
+                            F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1)))
+                            .alias("replicate"))
+    weight = F.when(F.col("replicate") < 0, F.lit(1.0)).otherwise(
+        rnd.poisson(seed, ["deal_id", "replicate"], 1.0))
+    per = expanded.select("replicate", "x", weight.alias("w")).groupBy("replicate").agg(
+        F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
+    per = per.select("replicate", "sw", F.try_divide("sx", "sw").alias("m"))
+    tail = (1.0 - level) / 2.0
+    boot = F.when(F.col("replicate") >= 0, F.col("m"))
+    return per.agg(
+        F.max(F.when(F.col("replicate") < 0, F.col("sw"))).cast("long").alias("n"),
+        F.max(F.when(F.col("replicate") < 0, F.col("m"))).alias("mean"),
+        F.stddev_samp(boot).alias("std_error"),
+        F.percentile(boot, F.lit(tail)).alias("ci_low"),
+        F.percentile(boot, F.lit(1.0 - tail)).alias("ci_high"),
+        F.count(boot).cast("int").alias("replicates"))
+
+
 def deal_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 41) -> DataFrame:
     """Current deals sampled with a fraction per booking year."""
     return sa.stratified(latest_deals(spark, data_dir), "year", YEAR_FRACTIONS, seed,

@@ -113,3 +113,13 @@ def test_series(spark, sf001):
     logs = np.log(ln.value.to_numpy())
     assert abs(logs.mean()) < 5 / math.sqrt(len(logs))
     assert abs(logs.std(ddof=1) - 1) < 5 / math.sqrt(2 * len(logs))
+
+
+def test_bootstrap_interval(spark, sf001):
+    got = d.deal_commission_bootstrap(spark, sf001).first()
+    plain = d.latest_deals(spark, sf001, ["commission"]).agg(
+        F.avg("commission").alias("m"), F.stddev_samp("commission").alias("s"),
+        F.count("commission").alias("n")).first()
+    assert got.n == plain.n and math.isclose(got.mean, plain.m, rel_tol=1e-12)
+    assert got.replicates == 200 and got.ci_low < got.mean < got.ci_high
+    assert abs(got.std_error - plain.s / math.sqrt(plain.n)) < 0.25 * plain.s / math.sqrt(plain.n)
