@@ -71,3 +71,9 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
                            T.StructField("reason", T.StringType()),
                            T.StructField("line", T.StringType())])
     return state.read_log(spark, root, "quarantine", schema)
+
+
+def write_merged(spark: SparkSession, base: DataFrame, root: str, out_path: str) -> str:
+    """Write the merged communities table as one Parquet table."""
+    merged_communities(spark, base, root).write.parquet(out_path)
+    return out_path

@@ -114,6 +114,8 @@ def test_community_stream_out_of_order(spark, scratch_dir):
               community_files.merged_communities(spark, base, root).collect()}
     assert merged[1].community_name == "Newer" and merged[2].community_name == "Fresh"
     assert community_files.quarantine(spark, root).count() == 1
+    out = community_files.write_merged(spark, base, root, os.path.join(scratch_dir, "merged"))
+    assert spark.read.parquet(out).count() == 2
 
 
 def test_feed_stream_in_many_batches_matches_batch_jobs(spark, sf0001, scratch_dir):
