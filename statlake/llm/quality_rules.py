@@ -97,23 +97,20 @@ def base_figures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, *, text_col: str = "text",
+def bucket_weights(docs: DataFrame, trusted: Column, *, text_col: str = "text",
                    buckets: int = BUCKETS, smoothing: float = 4.0) -> Column:
     """An array constant that holds the log-ratio of every bucket, to four decimals.
 
-    Counts cover all rows of ``docs`` (raw) and of ``trusted``; ``smoothing``
-    is added to every bucket of both.  With an empty trusted table all
+    Counts cover all rows of ``docs`` (raw) and those where ``trusted`` holds;
+    ``smoothing`` is added to every bucket of both.  With no trusted row all
     weights are 0, so the scores decide nothing.
     """
-    def counts(table: DataFrame, name: str) -> DataFrame:
-        exploded = table.select(F.explode(ngram_buckets(words_of(F.col(text_col)), buckets)).alias("bucket"))
-        return exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
-
-    both = (counts(docs, "raw").unionByName(counts(trusted, "good"), allowMissingColumns=True)
-            .unionByName(docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")),
-                         allowMissingColumns=True)
-            .groupBy("bucket").agg(F.coalesce(F.sum("raw"), F.lit(0)).alias("raw"),
-                                   F.coalesce(F.sum("good"), F.lit(0)).alias("good")))
+    counted = docs.select(F.coalesce(trusted, F.lit(False)).alias("good"),
+                          F.explode(ngram_buckets(words_of(F.col(text_col)), buckets)).alias("bucket"))
+    none = docs.sparkSession.range(buckets).select(
+        F.col("id").cast("int").alias("bucket"), F.lit(0).cast("long").alias("raw"), F.lit(0).cast("long").alias("good"))
+    both = (counted.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count_if("good").alias("good"))
+            .unionByName(none).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
     gathered = both.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("all"),
                         F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"))
     # Raw counts shrink to the trusted part's size, so that both carry the same smoothing and
@@ -149,15 +146,18 @@ def judge(docs: DataFrame, weights: Column, *, text_col: str = "text", buckets:
     return docs.withColumn("quality", let(let(words_of(F.col(text_col)), figures), verdict))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good and not toxic."""
-    good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select("doc_id").distinct()
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+def judge_documents(docs: DataFrame, labels: DataFrame, *, max_trusted: int = 50_000) -> DataFrame:
+    """``judge`` with weights counted from ``docs``.
 
-
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``judge`` with weights counted from ``docs`` and its trusted part."""
-    return judge(docs, bucket_weights(docs, trusted_documents(docs, labels)))
+    Trusted are documents labelled as good and not toxic; beyond
+    ``max_trusted`` of them a choice by a hash of the id.  The raw counts cover
+    every document.
+    """
+    good = (labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
+            .select(F.col("doc_id").alias("_good")).distinct().orderBy(F.xxhash64("_good"), "_good").limit(max_trusted))
+    # at most max_trusted ids are sent to the executors
+    marked = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
+    return judge(docs, bucket_weights(marked, F.col("_good").isNotNull()))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
