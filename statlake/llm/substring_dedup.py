@@ -116,10 +116,15 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys[on_cover], first[on_cover]
 
 
-def _member(keys: np.ndarray, owners: np.ndarray, pairs: tuple) -> np.ndarray:
-    """Whether each (key, owner) is among ``pairs``."""
-    salted = lambda k, o: k ^ mix(o.astype(np.uint64) + np.uint64(1))
-    return np.isin(salted(keys, owners), salted(*pairs))
+def _joint(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One value for each (key, owner)."""
+    return keys ^ mix(owners.astype(np.uint64) + np.uint64(1))
+
+
+def _member(keys: np.ndarray, owners: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether each (key, owner) is among ``pairs``, which are sorted joint values."""
+    wanted = _joint(keys, owners)
+    return pairs[np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)] == wanted
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -133,10 +138,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     text has no words.  Other columns are ignored.
 
     ``buckets`` sets how finely texts and hashes are divided; one bucket must
-    fit into a task's memory (default: four per shuffle partition).
+    fit into a task's memory (default: one per shuffle partition).
     """
     spark = docs.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +160,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             yield from _send(*map(np.concatenate, zip(*held)), False, buckets)
 
     def extend(table: pa.Table, shared: pa.Table) -> pa.Table:
-        pairs, found = _unpack(shared), [_NONE]
-        if len(pairs[0]):
+        pairs, found = np.sort(_joint(*_unpack(shared))), [_NONE]
+        if len(pairs):
             for _, _, words, ids, known in _columns(table):
                 keys, first = _anchors(words)
                 row = words.row[first]
@@ -170,11 +175,11 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return pa.Table.from_batches(list(_send(*map(np.concatenate, zip(*found)), True, buckets)))
 
     def remove(table: pa.Table, repeated: pa.Table) -> pa.Table:
-        pairs, out = _unpack(repeated), []
+        pairs, out = np.sort(_joint(*_unpack(repeated))), []
         raw = table.column(1).to_pylist()
         for base, count, words, ids, known in _columns(table):
             gone = np.zeros(len(words.row) + 1, np.int64)
-            if len(pairs[0]):
+            if len(pairs):
                 keys, first = words.windows(WINDOW)
                 row = words.row[first]
                 hit = first[known[row] & _member(keys, ids[row], pairs)]
