@@ -6,7 +6,8 @@ among the first few of both (prefix filter), have similar sizes (length
 filter), and enough words left behind the shared one (positional filter).
 A 64-bit parity sketch, which never differs in more bits than the sets
 differ in words, sorts out most other pairs.  Only lines that pass travel
-with their words, and the similarity of those is computed exactly.
+with their words (as 32-bit hashes), and the similarity of those is computed
+in full.
 
 Short lines hold few rare words, so up to ``SHORT`` words two shared words
 are asked for; that is as exact and keeps groups small.  Equal lines are
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +41,10 @@ _PACKED = "bucket int, kind int, data binary, words binary"
 COPY, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
     COPY: np.dtype([("key", "<u8"), ("doc", "<i8"), ("line", "<i4")]),
-    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("n", "<i4"), ("at", "<i4")]),
-    MARK: np.dtype([("key", "<u8"), ("doc", "<i8")]),
+    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("sig", "<u4"), ("doc", "<i8"), ("n", "<i4"), ("at", "<i4")]),
+    MARK: np.dtype([("key", "<u8"), ("doc", "<i8"), ("room", "<u8")]),
     GONE: np.dtype([("doc", "<i8"), ("line", "<i4"), ("by_doc", "<i8"), ("by_line", "<i4")]),
-    LINE: np.dtype([("key", "<u8"), ("sig", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
+    LINE: np.dtype([("room", "<u8"), ("sig", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
 }
 
 
@@ -132,6 +134,11 @@ def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(np.concatenate([held.get(p, empty) for p in range(parts)]))
 
 
+def _squeeze(records: np.ndarray) -> bytes:
+    """Records byte plane by byte plane, compressed: the many zero bytes cost nothing."""
+    return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
+
+
 def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | None = None) -> pa.RecordBatch:
     """Records as one row per bucket; ``words`` belong to the records in turn, ``n`` to each."""
     order = np.argsort(place, kind="stable")
@@ -145,13 +152,15 @@ def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | No
     own = [words[lengths[a]:lengths[b]].tobytes() if words is not None else None for a, b in zip(cuts, ends)]
     return pa.RecordBatch.from_arrays(
         [pa.array(place[cuts].astype(np.int32)), pa.array(np.full(len(cuts), kind, np.int32)),
-         pa.array([data[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()), pa.array(own, pa.binary())],
+         pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(own, pa.binary())],
         ["bucket", "kind", "data", "words"])
 
 
 def _unpack(table: pa.Table, kind: int) -> np.ndarray:
     rows = zip(table["kind"].to_pylist(), table["data"].to_pylist())
-    return np.frombuffer(b"".join(d for k, d in rows if k == kind), _KINDS[kind])
+    width = _KINDS[kind].itemsize
+    held = [np.frombuffer(zstandard.decompress(d), np.uint8).reshape(width, -1).T for k, d in rows if k == kind]
+    return np.concatenate([np.empty((0, width), np.uint8), *held]).view(_KINDS[kind]).ravel()
 
 
 def _copies(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,48 +182,72 @@ def _may_match(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
-    """The entries with a possible partner, as marks for their documents."""
-    entries = entries[np.argsort(entries["key"], kind="stable")]
+    """Marks for all entries with a possible partner, with the rooms to meet it in.
+
+    A room is named after the first entry that its members may match, so lines
+    that meet over several keys are sent to one room, not to one per key.
+    Pairs that no such room brings together meet in the room of their key.
+    """
+    same = ("key", "sketch", "sig", "n")  # equal sets: their earliest line stands for all
+    entries = entries[np.lexsort([entries[c] for c in ("doc", *reversed(same))])]
+    entries = entries[_first_of(*(entries[c] for c in same))] if len(entries) else entries
+    entries = entries[np.lexsort((entries["sketch"], entries["doc"], entries["key"]))]
     first = np.flatnonzero(_first_of(entries["key"])) if len(entries) else np.empty(0, np.int64)
     size = np.diff(np.append(first, len(entries)))
-    marked = np.repeat(size >= LARGE_GROUP, size)
-    rest = np.flatnonzero(np.repeat((size > 1) & (size < LARGE_GROUP), size))
-    small = entries[rest]
+    large = entries[np.repeat(size >= LARGE_GROUP, size)]
+    small = entries[np.repeat((size > 1) & (size < LARGE_GROUP), size)]
+    pairs = [np.empty((0, 2), np.int64)]
     for shift in range(1, LARGE_GROUP):
         a = np.flatnonzero(small["key"][shift:] == small["key"][:-shift])
         if not len(a):
             break
         a = a[_may_match(small[a], small[a + shift], threshold)]
-        marked[rest[a]] = marked[rest[a + shift]] = True
-    return np.unique(_record(MARK, key=entries["key"][marked], doc=entries["doc"][marked]))
+        pairs.append(np.stack([a, a + shift], 1))
+    a, b = np.concatenate(pairs).T
+    lead = np.arange(len(small))
+    np.minimum.at(lead, b, a)
+    apart = (lead[b] != a) & (lead[a] != lead[b])
+    follows = np.flatnonzero(lead != np.arange(len(small)))
+    member, host = np.concatenate([follows, lead[follows]]), small[np.tile(lead[follows], 2)]
+    room = mix(host["sketch"] ^ mix(host["doc"].astype(np.uint64) + host["n"].astype(np.uint64)))
+    others = np.concatenate([large, small[np.unique(np.concatenate([a[apart], b[apart]]))]])
+    return np.unique(np.concatenate([
+        _record(MARK, key=small["key"][member], doc=small["doc"][member], room=room),
+        _record(MARK, key=others["key"], doc=others["doc"], room=mix(others["key"]))]))
 
 
 def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarray:
-    """Lines that are similar enough to an earlier line with the same key."""
+    """Lines that are similar enough to an earlier line in the same room."""
     starts = np.cumsum(lines["n"].astype(np.int64)) - lines["n"]
-    order = np.lexsort((lines["line"], lines["doc"], lines["sig"], lines["key"]))
-    order = order[_first_of(lines["key"][order], lines["sig"][order])] if len(order) else order
-    order = order[np.lexsort((lines["line"][order], lines["doc"][order], lines["key"][order]))]
+    order = np.lexsort((lines["line"], lines["doc"], lines["sig"], lines["room"]))
+    order = order[_first_of(lines["room"][order], lines["sig"][order])] if len(order) else order
+    order = order[np.lexsort((lines["line"][order], lines["doc"][order], lines["room"][order]))]
     lines, starts = lines[order], starts[order]
     source = np.full(len(lines), -1)
-    later = np.arange(len(lines))
-    for shift in range(1, len(lines)):
-        later = later[(later >= shift) & (source[later] < 0)]
-        later = later[lines["key"][later] == lines["key"][later - shift]]
-        if not len(later):
-            break
-        x, y = lines[later - shift], lines[later]
+    fresh = np.flatnonzero(_first_of(lines["room"])) if len(lines) else np.empty(0, np.int64)
+    leader = np.repeat(fresh, np.diff(np.append(fresh, len(lines))))
+
+    def compare(later: np.ndarray, earlier: np.ndarray) -> None:
+        x, y = lines[earlier], lines[later]
         total = x["n"].astype(np.int64) + y["n"]
         least = np.ceil(threshold / (1 + threshold) * total - 1e-9)
         near = np.flatnonzero(np.bitwise_count(x["sketch"] ^ y["sketch"]) <= total - 2 * least)
         for some in np.array_split(near, len(near) // 4096 + 1):
-            both = np.concatenate([later[some] - shift, later[some]])
-            held = words[_spans(starts[both], lines["n"][both].astype(np.int64))]
-            pair = np.repeat(np.tile(np.arange(len(some)), 2), lines["n"][both])
-            by = np.lexsort((held, pair))
-            common = np.bincount(pair[by][~_first_of(pair[by], held[by])] if len(by) else [], minlength=len(some))
-            match = later[some[common >= least[some]]]
-            source[match] = match - shift
+            both = np.concatenate([earlier[some], later[some]])
+            held = words[_spans(starts[both], lines["n"][both].astype(np.int64))].astype(np.uint64)
+            pair = np.repeat(np.tile(np.arange(len(some), dtype=np.uint64), 2), lines["n"][both])
+            held = np.sort(pair << np.uint64(32) | held)
+            twice = held[1:][held[1:] == held[:-1]] >> np.uint64(32)
+            match = some[np.bincount(twice.astype(np.int64), minlength=len(some)) >= least[some]]
+            source[later[match]] = earlier[match]
+
+    later = np.flatnonzero(leader != np.arange(len(lines)))
+    compare(later, leader[later])  # most lines are close to the one their room is named after
+    for shift in range(1, len(lines)):
+        later = later[(source[later] < 0) & (later - shift > leader[later])]
+        if not len(later):
+            break
+        compare(later, later - shift)
     gone = np.flatnonzero(source >= 0)
     by = lines[source[gone]]
     return _record(GONE, doc=lines["doc"][gone], line=lines["line"][gone], by_doc=by["doc"], by_line=by["line"])
@@ -231,10 +264,10 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     taken as one document.  ``threshold`` must be over 0.5.
 
     ``buckets`` sets how finely texts and keys are divided; one bucket must fit
-    into a task's memory (default: four per shuffle partition).
+    into a task's memory (default: one per shuffle partition).
     """
     spark = docs.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = word_ranks(docs, text_col)
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -260,7 +293,7 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
             for x in lines_of(batch):
                 copies.append(_record(COPY, key=x.sig, doc=x.doc, line=x.line))
                 of, key, at = x.keys(threshold)
-                entries.append((_record(ENTRY, key=key, sketch=x.sketch[of], doc=x.doc[of], n=x.n[of], at=at), x.sig[of]))
+                entries.append((_record(ENTRY, key=key, sketch=x.sketch[of], sig=x.sig[of] >> np.uint64(32), doc=x.doc[of], n=x.n[of], at=at), x.sig[of]))
                 size += len(of)
                 if size > _FLUSH:
                     yield from send(copies, entries)
@@ -278,19 +311,25 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         out = [_pack(GONE, gone, gone["doc"] % buckets)]
         table = table.select(["id", "text"]).combine_chunks()
         table = table.filter(pa.array(np.isin(table["id"].to_numpy(), marks["doc"])))
-        salted = lambda key, doc: key ^ mix(doc.astype(np.uint64) + np.uint64(1))
-        wanted = salted(marks["key"], marks["doc"])
+        joint = lambda key, doc: key ^ mix(doc.astype(np.uint64) + np.uint64(1))
+        marks = marks[np.argsort(joint(marks["key"], marks["doc"]), kind="stable")]
+        wanted = joint(marks["key"], marks["doc"])
         for x in lines_of(table):
             of, key, _ = x.keys(threshold)
-            hit = np.isin(salted(key, x.doc[of]), wanted)
-            of, key = of[hit], key[hit]
-            line = _record(LINE, key=key, sig=x.sig[of], sketch=x.sketch[of], doc=x.doc[of], line=x.line[of], n=x.n[of])
-            out.append(_pack(LINE, line, key % np.uint64(buckets), x.words[_spans(x.start[of], x.n[of])]))
+            have = joint(key, x.doc[of])
+            low = np.searchsorted(wanted, have, "left")
+            count = np.searchsorted(wanted, have, "right") - low
+            of, room = np.repeat(of, count), marks["room"][_spans(low, count)]
+            order = np.lexsort((of, room))
+            order = order[_first_of(room[order], of[order])] if len(order) else order
+            of, room = of[order], room[order]
+            line = _record(LINE, room=room, sig=x.sig[of], sketch=x.sketch[of], doc=x.doc[of], line=x.line[of], n=x.n[of])
+            out.append(_pack(LINE, line, room % np.uint64(buckets), (x.words >> np.uint64(32)).astype(np.uint32)[_spans(x.start[of], x.n[of])]))
         return pa.Table.from_batches(out)
 
     def verified(table: pa.Table) -> pa.Table:
         rows = [w for w in table["words"].to_pylist() if w is not None]
-        near = _similar(_unpack(table, LINE), np.frombuffer(b"".join(rows), np.uint64), threshold)
+        near = _similar(_unpack(table, LINE), np.frombuffer(b"".join(rows), np.uint32), threshold)
         gone = np.concatenate([near, _unpack(table, GONE)])
         return pa.table({name: np.ascontiguousarray(gone[name]) for name in gone.dtype.names})
 
