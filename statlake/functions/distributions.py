@@ -7,6 +7,7 @@ Arrow batch.  They are plain numeric code over scalars or pandas Series.
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 
@@ -26,7 +27,7 @@ def _gamma_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     n = a
-    for _ in range(10000):
+    while True:  # terms shrink once n exceeds x; about the square root of a steps
         n += 1.0
         term *= x / n
         total += term
@@ -42,7 +43,7 @@ def _gamma_fraction(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -54,7 +55,7 @@ def _gamma_fraction(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def normalize_code(c) -> Column:
@@ -22,6 +22,12 @@ def normalize_name(c) -> Column:
     return F.lower(strip_ws(c))
 
 
+def to_number(text: Column, kind: str = "double") -> Column:
+    """``text`` as a number, null if it is none.  Type suffixes (``2d``, ``1.5f``)
+    and hexadecimal forms, which a plain cast accepts, are no numbers."""
+    return F.when(~text.rlike(r"(?i)^\s*[+-]?(0x|.*[0-9.][dfl]\s*\z)"), text.try_cast(kind))
+
+
 def missing(c) -> Column:
     """True where a value is null or NaN (NaN only for floating columns)."""
     c = F.col(c) if isinstance(c, str) else c

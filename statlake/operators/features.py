@@ -26,7 +26,7 @@ def tokenize(df: DataFrame, col: str, out_col: str = "tokens") -> DataFrame:
     ``String.split``).  An empty text gives one empty token, an all-space
     text none, and null stays null."""
     low = F.lower(F.col(col))
-    trimmed = F.regexp_replace(low, r"\s+$", "")
+    trimmed = F.regexp_replace(low, r"\s+\z", "")
     tokens = F.when(low.isNull(), F.lit(None)) \
               .when(low == "", F.array(F.lit(""))) \
               .when(trimmed == "", F.array().cast("array<string>")) \

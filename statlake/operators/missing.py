@@ -41,6 +41,19 @@ def replace_nan(df: DataFrame, col: str, value: float) -> DataFrame:
     return df.withColumn(col, F.when(F.isnan(col), F.lit(float(value))).otherwise(F.col(col)))
 
 
+def replace_values(df: DataFrame, cols: list[str], values: dict[float, float | None]) -> DataFrame:
+    """Replace each value equal to a key of ``values`` (NaN equals NaN) by its new
+    value, once; all others, null included, stay."""
+    def replaced(c: str):
+        old, out = F.col(c), None
+        for was, now in values.items():
+            new = F.lit(now).cast("double")
+            out = F.when(old == F.lit(float(was)), new) if out is None else out.when(old == F.lit(float(was)), new)
+        return old if out is None else out.otherwise(old)
+
+    return df.withColumns({c: replaced(c) for c in cols})
+
+
 def mask_above(df: DataFrame, col: str, limit: float) -> DataFrame:
     """Values above ``limit`` become NaN; null stays null."""
     c = F.col(col).cast("double")

@@ -18,8 +18,10 @@ from statlake.functions.random import poisson, uniform
 
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Add ``_src_file`` and ``_src_row`` from the Parquet scan metadata:
-    a key that tells apart even byte-identical rows."""
-    return df.select("*", F.col("_metadata.file_name").alias("_src_file"),
+    a key that tells apart even byte-identical rows.  The file is named by its
+    path from the table on, as files of different partitions may share a name."""
+    inside = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*\.parquet(/.*)?)$", 1)
+    return df.select("*", inside.alias("_src_file"),
                      F.col("_metadata.row_index").alias("_src_row"))
 
 

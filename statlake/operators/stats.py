@@ -107,6 +107,24 @@ def spearman_pair(df: DataFrame, x: str, y: str) -> DataFrame:
                       _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
 
 
+def rank_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``cols`` with every value replaced by its average rank in its column.
+
+    All columns are ranked at once: values are counted per column, running
+    counts give the ranks, and one join per column (on distinct values)
+    brings them back.
+    """
+    kept = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    pairs = kept.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v"))
+                                           for i, c in enumerate(cols)])))
+    cum = running_totals(pairs.groupBy("i", "v").agg(F.count("*").alias("__c")), ["i"], "v", ["__c"])
+    ranks = materialize(cum.select("i", "v", (F.col("cum___c") - (F.col("__c") - 1) / 2.0).alias("rank")))
+    for i, c in enumerate(cols):
+        own = ranks.where(F.col("i") == i).select(F.col("v").alias(c), F.col("rank").alias("__rank"))
+        kept = kept.join(own, c).drop(c).withColumnRenamed("__rank", c)
+    return kept.select(*cols)
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """All ordered pairs (i, j) of ``cols`` with their Pearson correlation
     over the rows where every column is present.
@@ -178,7 +196,8 @@ def crosstab_full(df: DataFrame, a: str, b: str) -> DataFrame:
 def chisq_goodness_of_fit(df: DataFrame, col: str) -> DataFrame:
     """Pearson's test of observed category counts against a uniform spread."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("o"))
-    agg = counts.agg(F.sum(F.col("o") * F.col("o")).alias("sq"),
+    o = F.col("o").cast("double")  # squares of large counts exceed a bigint
+    agg = counts.agg(F.sum(o * o).alias("sq"),
                      F.sum("o").alias("n"), F.count("*").alias("k"))
     # sum (o - e)^2 / e with e = n / k equals sum o^2 / e - n.
     stat = F.when(F.col("k") > 0, F.col("sq") * F.col("k") / F.col("n") - F.col("n"))
@@ -202,7 +221,7 @@ def chisq_independence(df: DataFrame, a: str, b: str,
     cols = cells.groupBy(*g, b).agg(F.sum("o").alias("cb"))
     joined = cells.join(rows, on=[*g, a]).join(cols, on=[*g, b])
     out = joined.groupBy(*g).agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("q"),
+        F.sum((F.col("o") / F.col("ra")) * (F.col("o") / F.col("cb"))).alias("q"),
         F.sum("o").alias("n"), F.count_distinct(a).alias("r"),
         F.count_distinct(b).alias("c"))
     dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")
@@ -237,7 +256,7 @@ def ks_normal(df: DataFrame, col: str) -> DataFrame:
     vals = materialize(df.where(present(col)).select(F.col(col).cast("double").alias("x")))
     st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"),
                   F.count("*").alias("n")).first()
-    cdf = standard_normal_cdf((F.col("x") - F.lit(st["m"])) / F.lit(st["s"]))
+    cdf = standard_normal_cdf((F.col("x") - F.lit(st["m"])) / F.nullif(F.lit(st["s"]), F.lit(0.0)))
     return ks_statistic(vals, "x", cdf, st["n"]).select("n", "statistic", "p_value")
 
 
@@ -258,7 +277,7 @@ def gaussian_kde(df: DataFrame, col: str, points: list[float], bandwidth: float,
     z = F.col("x")
     if standardize:
         st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s")).first()
-        z = (z - F.lit(st["m"])) / F.lit(st["s"])
+        z = (z - F.lit(st["m"])) / F.nullif(F.lit(st["s"]), F.lit(0.0))
     norm = 1.0 / (bandwidth * math.sqrt(2 * math.pi))
     aggs = [(F.avg(F.exp(-F.pow(z - F.lit(float(p)), 2) / (2 * bandwidth * bandwidth)))
              * F.lit(norm)).alias(f"d{i}") for i, p in enumerate(points)]

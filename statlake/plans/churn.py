@@ -147,10 +147,18 @@ def _nationality(df: DataFrame) -> DataFrame:
     return df.withColumn("nationality", normalize_code("nationality"))
 
 
+def _nationality_category(df: DataFrame) -> DataFrame:
+    """Nationality as a category to encode: one-hot slots are named after their
+    category and need a name, so blank becomes a single space, which sorts
+    the same."""
+    code = normalize_code("nationality")
+    return df.withColumn("nationality", F.when(code == "", F.lit(" ")).otherwise(code))
+
+
 def churn_feature_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index and one-hot nationality, assemble with the figures, scale by
     sample standard deviation -- fitted as one pipeline."""
-    df = _nationality(_customers(spark, data_dir))
+    df = _nationality_category(_customers(spark, data_dir))
     used = ol.complete_rows(df.where(F.col("nationality").isNotNull()), FIGURES).select(
         "customer_id", "nationality", *[F.col(c).cast("double").alias(c) for c in FIGURES])
     model = Pipeline(stages=[
@@ -182,7 +190,7 @@ def nationality_index_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _one_hot(spark, data_dir, drop_last: bool) -> DataFrame:
-    df = _nationality(_customers(spark, data_dir)).where(
+    df = _nationality_category(_customers(spark, data_dir)).where(
         F.col("nationality").isNotNull()).select("customer_id", "nationality")
     indexed, _ = fe.index_strings(df, "nationality", "nationality_index",
                                   keep_invalid=False)
@@ -384,7 +392,7 @@ def _staged_pipeline() -> Pipeline:
 
 
 def _staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _nationality(_customers(spark, data_dir)).where(
+    df = _nationality_category(_customers(spark, data_dir)).where(
         F.col("churn").isNotNull() & F.col("nationality").isNotNull())
     return _complete(df).select(
         "customer_id", "nationality", F.col("churn").cast("double").alias("label"),

@@ -98,6 +98,22 @@ def community_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.correlation_matrix(_communities(spark, data_dir), NUMERIC)
 
 
+def community_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlations of all pairs of the twelve numeric columns."""
+    complete = _communities(spark, data_dir).select(*NUMERIC)
+    for c in NUMERIC:
+        complete = complete.where(present(F.col(c).cast("double")))
+    return st.correlation_matrix(st.rank_columns(complete, NUMERIC), NUMERIC)
+
+
+def community_placeholder_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of exactly 0 or 99 and NaN are placeholders in the figures; make
+    them missing, so that later steps see them as such."""
+    shares = ["pct_wage", "pct_urban", "pct_kids_2par"]
+    df = _communities(spark, data_dir).select("community_id", *shares)
+    return mi.replace_values(df, shares, {0.0: None, 99.0: None, float("nan"): None})
+
+
 def community_pca(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k principal components of the twelve numeric columns.
 
@@ -296,7 +312,7 @@ def community_regression_summary(spark: SparkSession, data_dir: str) -> DataFram
 def parse_community_csv(spark: SparkSession, data_dir: str):
     """(valid records, quarantine) of the delivered community CSV files."""
     lines = read_table(spark, data_dir, "community_csv")
-    return parse_with_headers(lines, COMMUNITY_SCHEMA)
+    return parse_with_headers(lines, COMMUNITY_SCHEMA, key="community_id")
 
 
 def community_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:

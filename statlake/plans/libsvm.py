@@ -124,7 +124,7 @@ def libsvm_chisq_features(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = cells.join(by_value, on=["feature", "value"]).withColumn(
         "cl", F.element_at(label_sizes, F.col("label")))
     per_feature = joined.groupBy("feature").agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("rv") * F.col("cl"))).alias("q"),
+        F.sum((F.col("o") / F.col("rv")) * (F.col("o") / F.col("cl"))).alias("q"),
         F.count_distinct("value").alias("values"))
     dof = ((F.col("values") - 1) * F.lit(num_labels - 1)).cast("int")
     stat = F.when(dof > 0, F.col("q") * F.lit(n) - F.lit(n)).otherwise(0.0)

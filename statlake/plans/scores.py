@@ -205,3 +205,26 @@ def lognormal_series(spark: SparkSession, data_dir: str, mu: float = 0.0,
     """Seeded log-normal draw per score row."""
     df = _scores(spark, data_dir).select("score_id")
     return df.select("score_id", rnd.lognormal(seed, ["score_id"], mu, sigma).alias("value"))
+
+
+MODEL_CALIBRATION_REPORT_SQL = """
+SELECT model_name, CAST(list_sum([CAST(score >= x / 10.0::DOUBLE AS INT) FOR x IN range(1, 10)]) AS INT) AS bin,
+       count(*) AS scored, avg(score) AS mean_score, avg(CAST(label = 1 AS INT)) AS churn_rate
+FROM model_scores
+WHERE label IS NOT NULL AND score::VARCHAR NOT IN ('nan', '-nan')
+GROUP BY ALL
+"""
+
+
+def model_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability and observed churn rate per model and score
+    level, to see whether a model promises too much or too little.
+
+    A level is the number of limits 0.1, 0.2 .. 0.9 that a score reaches.
+    """
+    scores = read_table(spark, data_dir, "model_scores").where(
+        F.col("label").isNotNull() & ~F.isnan("score"))
+    level = sum((F.col("score") >= k / 10).cast("int") for k in range(1, 10))
+    return scores.groupBy("model_name", level.alias("bin")).agg(
+        F.count("*").alias("scored"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("int")).alias("churn_rate"))

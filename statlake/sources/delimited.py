@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.columns import stage
+from statlake.functions.text import to_number
 
 # One field followed by its comma: a quoted field (doubled quotes inside)
 # or a run of characters that are neither comma nor quote.
@@ -41,13 +42,14 @@ def _null_marker(v: Column) -> Column:
 
 def parse_with_headers(lines: DataFrame, schema: T.StructType,
                        file_col: str = "file_name", line_no_col: str = "line_no",
-                       line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+                       line_col: str = "line", key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse raw lines into ``schema`` columns by each file's header.
 
     Returns ``(records, quarantine)``: records carry the schema columns plus
     the file name and line number; quarantine rows carry file name, line
     number, reason and the raw line.  Empty and ``?`` fields are null;
-    text columns keep their value verbatim.
+    text columns keep their value verbatim.  A record without a value for
+    ``key`` is quarantined.
     """
     base = lines.select(F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"),
                         F.col(line_col).alias("line"))
@@ -75,12 +77,14 @@ def parse_with_headers(lines: DataFrame, schema: T.StructType,
     for i, field in enumerate(schema.fields):
         value = F.col("__raw").getItem(i)
         if not isinstance(field.dataType, T.StringType):
-            cast = F.trim(value).try_cast(field.dataType)
+            cast = (to_number(F.trim(value), field.dataType.simpleString())
+                    if isinstance(field.dataType, T.NumericType) else F.trim(value).try_cast(field.dataType))
             bad_type = bad_type | (value.isNotNull() & cast.isNull())
             value = cast
         typed[field.name] = value
+    no_key = typed[key].isNull() if key else F.lit(False)
     reason = F.coalesce(F.col("__shape"), F.when(
-        bad_type, F.lit("value does not parse as its column type")))
+        bad_type, F.lit("value does not parse as its column type")).when(no_key, F.lit(f"record has no {key}")))
     checked = stage(raw_rows, keys, reason=reason, **typed)
     records = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -134,8 +138,8 @@ def infer_column_types(lines: DataFrame, file_col: str = "file_name",
     stats = pairs.groupBy("column_name").agg(
         F.count(F.when(present, 1)).alias("present"),
         F.count(F.when(~present, 1)).alias("missing"),
-        F.count(F.when(present & F.trim(value).try_cast("bigint").isNull(), 1)).alias("not_int"),
-        F.count(F.when(present & F.trim(value).try_cast("double").isNull(), 1))
+        F.count(F.when(present & to_number(F.trim(value), "bigint").isNull(), 1)).alias("not_int"),
+        F.count(F.when(present & to_number(F.trim(value)).isNull(), 1))
         .alias("not_num"))
     kind = F.when(F.col("present") == 0, F.lit("string")) \
             .when(F.col("not_int") == 0, F.lit("bigint")) \

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.functions.columns import stage
-from statlake.functions.text import strip_ws
+from statlake.functions.text import strip_ws, to_number
 
 INF = float("inf")
 
@@ -46,13 +46,12 @@ def parse_libsvm_lines(lines: DataFrame, num_features: int,
     text = text.where((F.col("__text") != "") & ~F.startswith(F.col("__text"), F.lit("#")))
     tokens = stage(text, keys, __tokens=F.split(F.col("__text"), r"\s+"))
     pairs = F.slice("__tokens", 2, F.greatest(F.size("__tokens") - 1, F.lit(0)))
-    split = stage(tokens, keys, label=F.col("__tokens").getItem(0).try_cast("double"),
+    split = stage(tokens, keys, label=to_number(F.col("__tokens").getItem(0)),
                    __pairs=pairs)
     idx = F.transform("__pairs", lambda p: F.when(
         F.substring_index(p, ":", 1).rlike(r"^[0-9]{1,9}$"),
         F.substring_index(p, ":", 1).cast("int")))
-    vals = F.transform("__pairs", lambda p: F.regexp_extract(p, r"^[^:]*:(.+)$", 1)
-                       .try_cast("double"))
+    vals = F.transform("__pairs", lambda p: to_number(F.regexp_extract(p, r"^[^:]*:(.+)$", 1)))
     parsed = stage(split, [*keys, "label", "__pairs"], __idx=idx, __vals=vals)
     n = F.size("__idx")
     descending = F.when(n > 1, F.exists(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),

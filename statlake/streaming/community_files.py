@@ -36,7 +36,8 @@ def apply_batch(root: str):
                        .drop(state.BATCH_COL) \
                        .join(lines.select("file_name").distinct(), "file_name", "left_semi") \
                        .join(headers.select("file_name"), "file_name", "left_anti")
-        records, quarantine = parse_with_headers(lines.unionByName(earlier), COMMUNITY_SCHEMA)
+        records, quarantine = parse_with_headers(
+            lines.unionByName(earlier), COMMUNITY_SCHEMA, key="community_id")
         state.write_batch(headers, root, "headers", batch_id)
         state.write_batch(records, root, "records", batch_id)
         state.write_batch(quarantine, root, "quarantine", batch_id)

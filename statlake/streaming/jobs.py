@@ -15,14 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statlake.session import new_work_dir
 from statlake.sources import read_table
+from statlake.sources.tables import table_path
 from statlake.streaming import community_files, deals
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> dict:
+    """Where to stream a table from: its folder of part files, or, as a stream
+    reads folders only, the parent of a single file with a filter on its name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return {"source_dir": table_path(data_dir, name)}
+    return {"source_dir": data_dir, "file_glob": f"{name}.parquet"}
+
+
 def _run_deals(spark: SparkSession, data_dir: str, outputs) -> str:
     work = new_work_dir(spark, "deal-stream")
     root = os.path.join(work, "state")
-    query = deals.start(spark, data_dir, root, os.path.join(work, "checkpoint"),
-                        file_glob="commission_deals.parquet", outputs=outputs)
+    query = deals.start(spark, root=root, checkpoint=os.path.join(work, "checkpoint"), outputs=outputs,
+                        **_source(spark, data_dir, "commission_deals"))
     query.awaitTermination()
     return root
 
@@ -46,8 +56,8 @@ def community_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     """Communities upserted with the delivered CSV files, read as a stream."""
     work = new_work_dir(spark, "community-csv-stream")
     root = os.path.join(work, "state")
-    query = community_files.start(spark, data_dir, root, os.path.join(work, "checkpoint"),
-                                  file_glob="community_csv.parquet")
+    query = community_files.start(spark, root=root, checkpoint=os.path.join(work, "checkpoint"),
+                                  **_source(spark, data_dir, "community_csv"))
     query.awaitTermination()
     return community_files.merged_communities(
         spark, read_table(spark, data_dir, "communities"), root)
