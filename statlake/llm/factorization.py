@@ -51,7 +51,7 @@ def with_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality", max_rows: int = 20_000, factors: int = 4, iterations: int = 150,
+        label_col: str = "quality", max_rows: int = 4_000, factors: int = 4, iterations: int = 100,
         seed: int = 11) -> PipelineModel | None:
     """Fit the classifier on labelled documents.
 
