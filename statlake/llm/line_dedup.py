@@ -5,9 +5,12 @@ first.  Two sets with a Jaccard similarity of ``threshold`` must share a word
 among the first few of both (prefix filter), have similar sizes (length
 filter), and enough words left behind the shared one (positional filter).
 A 64-bit parity sketch, which never differs in more bits than the sets
-differ in words, sorts out most other pairs.  Only lines that pass travel
-with their words (as 32-bit hashes), and the similarity of those is computed
-in full.
+differ in words, sorts out most other pairs.  The similarity of the pairs
+that are left is computed in full.
+
+Texts are parsed once.  Each word set goes to the home of its sketch, its
+join keys go out without the words, and only sets with a possible partner
+travel on to be compared.  Words are 32-bit codes, ordered by rarity.
 
 Short lines hold few rare words, so up to ``SHORT`` words two shared words
 are asked for; that is as exact and keeps groups small.  Equal lines are
@@ -17,9 +20,11 @@ reduced to the earliest one per batch before anything is sent.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +41,15 @@ RANK_BITS = 18
 LARGE_GROUP = 512
 
 _SPACE = byte_set(WHITE_SPACE)
-_FLUSH = 1 << 19
+_FLUSH = 1 << 21
 _PACKED = "bucket int, kind int, data binary, words binary"
-COPY, ENTRY, MARK, GONE, LINE = range(5)
+SET, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
-    COPY: np.dtype([("key", "<u8"), ("doc", "<i8"), ("line", "<i4")]),
-    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("sig", "<u4"), ("doc", "<i8"), ("n", "<i4"), ("at", "<i4")]),
-    MARK: np.dtype([("key", "<u8"), ("doc", "<i8"), ("room", "<u8")]),
+    SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
+    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("n", "<i4"), ("at", "<i4")]),
+    MARK: np.dtype([("sketch", "<u8"), ("room", "<u8")]),
     GONE: np.dtype([("doc", "<i8"), ("line", "<i4"), ("by_doc", "<i8"), ("by_line", "<i4")]),
-    LINE: np.dtype([("room", "<u8"), ("sig", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
+    LINE: np.dtype([("room", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
 }
 
 
@@ -67,51 +72,77 @@ def _first_of(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
+def _starts(counts: np.ndarray) -> np.ndarray:
+    return np.cumsum(counts, dtype=np.int64) - counts
+
+
+def _sketches(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Parity of the words per bit; ``words`` holds the sets one after the other."""
+    bits = np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)
+    return np.bitwise_xor.reduceat(bits, _starts(n)) if len(n) else np.empty(0, np.uint64)
+
+
+@dataclass
 class Lines:
-    """Word sets of all lines with ``MIN_WORDS`` words or more of one run of texts."""
+    """Word sets of lines: ``n`` words each in ``words``, one set after the other, rarest word first."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, known: np.ndarray, ranks: np.ndarray):
+    words: np.ndarray
+    n: np.ndarray
+    doc: np.ndarray
+    line: np.ndarray
+
+    @classmethod
+    def of_texts(cls, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, ranks: np.ndarray) -> Lines:
+        """All lines with ``MIN_WORDS`` words or more."""
         words = find_words(data, offsets, _SPACE)
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
-        line = breaks[words.start] - breaks[offsets[words.row]]
-        segment = np.cumsum(_first_of(words.row, line)) - 1 if len(line) else line
-        enough = (np.bincount(segment) >= MIN_WORDS)[segment] & known[words.row]
-        hashes, row, line, segment = (x[enough] for x in (words.hashes, words.row, line, segment))
-        order = np.lexsort((hashes, ranks[hashes >> np.uint64(64 - RANK_BITS)], segment))
-        hashes, segment = hashes[order], segment[order]
-        single = _first_of(segment, hashes)
-        self.words, order, segment = hashes[single], order[single], segment[single]
-        self.start = np.flatnonzero(_first_of(segment)) if len(segment) else np.empty(0, np.int64)
-        self.n = np.diff(np.append(self.start, len(segment)))
-        self.doc, self.line = ids[row[order[self.start]]], line[order[self.start]]
-        if len(self.start):
-            self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (self.words & np.uint64(63)), self.start)
-            self.sig = mix(np.add.reduceat(mix(self.words ^ np.uint64(0x5BD1E995)), self.start))
-        else:
-            self.sketch = self.sig = np.empty(0, np.uint64)
+        place = breaks[words.start]
+        first = np.flatnonzero(_first_of(words.row, place)) if len(place) else np.empty(0, np.int64)
+        count = np.diff(np.append(first, len(place)))
+        enough = count >= MIN_WORDS
+        hashes, first, count = words.hashes[np.repeat(enough, count)], first[enough], count[enough]
+        code = ranks[hashes >> np.uint64(64 - RANK_BITS)] | hashes & np.uint64((1 << (32 - RANK_BITS)) - 1)
+        code = np.sort(np.repeat(np.arange(len(count), dtype=np.uint64) << np.uint64(32), count) | code)
+        code = code[_first_of(code)]
+        row = words.row[first]
+        return cls(code.astype(np.uint32), np.bincount((code >> np.uint64(32)).astype(np.int64), minlength=len(count)),
+                   ids[row], place[first] - breaks[offsets[row]])
+
+    @classmethod
+    def joined(cls, parts: list[Lines]) -> Lines:
+        return cls(*(np.concatenate([getattr(part, f.name) for part in parts]) for f in fields(cls)))
+
+    def take(self, which: np.ndarray) -> Lines:
+        return Lines(self.words[_spans(_starts(self.n)[which], self.n[which])], self.n[which], self.doc[which],
+                     self.line[which])
+
+    def signatures(self) -> np.ndarray:
+        mixed = mix(self.words + np.uint64(0x5BD1E99500000000))
+        return mix(np.add.reduceat(mixed, _starts(self.n))) if len(self.n) else np.empty(0, np.uint64)
 
     def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Join keys of all lines: line index, key and the place of its (first) word."""
+        start, words = _starts(self.n), self.words.astype(np.uint64)
         overlap = np.ceil(threshold * self.n - 1e-9).astype(np.int64)
-        long = self.n >= np.ceil(threshold * (SHORT + 1) - 1e-9)
-        which = np.flatnonzero(long)
+        both = lambda left, right: mix(words[left] << np.uint64(32) | words[right])
+        which = np.flatnonzero(self.n >= np.ceil(threshold * (SHORT + 1) - 1e-9))
         count = (self.n - overlap + 1)[which]
         at = _spans(np.zeros(len(which), np.int64), count)
-        found = [(np.repeat(which, count), self.words[np.repeat(self.start[which], count) + at], at)]
+        found = [(np.repeat(which, count), mix(words[np.repeat(start[which], count) + at]), at)]
         one = np.flatnonzero(self.n == 1)
-        found.append((one, mix(self.words[self.start[one]]), np.zeros(len(one), np.int64)))
+        found.append((one, both(start[one], start[one]), np.zeros(len(one), np.int64)))
         short = (self.n > 1) & (self.n <= SHORT)
         reach = np.where(short, self.n - overlap + 2, 0)
         for a in range(int(reach.max(initial=0))):
             for b in range(a + 1, int(reach.max())):
                 which = np.flatnonzero(reach > b)
-                left, right = self.words[self.start[which] + a], self.words[self.start[which] + b]
-                found.append((which, mix(left + np.uint64(3) * right), np.full(len(which), a)))
+                found.append((which, both(start[which] + a, start[which] + b), np.full(len(which), a)))
         return tuple(map(np.concatenate, zip(*found)))
 
 
 def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
-    """How common words are over all texts, counted in a fixed number of hashed buckets."""
+    """The place of each hashed word bucket when all are ordered by how common their words are
+    over all texts, as the upper bits of a 32-bit word code."""
     parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,25 +162,36 @@ def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
     rows = docs.select(text_col).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
     held = {r.part: np.frombuffer(r.n, np.int64) for r in rows}  # two megabytes, whatever the corpus
     empty = np.zeros((1 << RANK_BITS) // parts, np.int64)
-    return docs.sparkSession.sparkContext.broadcast(np.concatenate([held.get(p, empty) for p in range(parts)]))
+    ranks = np.empty(1 << RANK_BITS, np.uint64)
+    ranks[np.argsort(np.concatenate([held.get(p, empty) for p in range(parts)]), kind="stable")] = np.arange(len(ranks))
+    return docs.sparkSession.sparkContext.broadcast(ranks << np.uint64(32 - RANK_BITS))
 
 
 def _squeeze(records: np.ndarray) -> bytes:
-    """Records byte plane by byte plane, compressed: the many zero bytes cost nothing."""
+    """Records byte plane by byte plane, compressed: bytes that hardly change cost little."""
     return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
 
 
+def _spread(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(
+        np.frombuffer(zstandard.decompress(data), np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
+def _place(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of a hash; buckets are ranges, so sorted hashes have sorted buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
 def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | None = None) -> pa.RecordBatch:
     """Records as one row per bucket; ``words`` belong to the records in turn, ``n`` to each."""
     order = np.argsort(place, kind="stable")
     if words is not None:
-        starts = np.cumsum(data["n"]) - data["n"]
-        words = words[_spans(starts[order], data["n"][order].astype(np.int64))]
+        words = words[_spans(_starts(data["n"])[order], data["n"][order].astype(np.int64))]
     data, place = data[order], place[order]
     cuts = np.flatnonzero(_first_of(place)) if len(place) else np.empty(0, np.int64)
     ends = np.append(cuts[1:], len(place)) if len(place) else cuts
-    lengths = np.concatenate([[0], np.cumsum(data["n"])]) if words is not None else None
-    own = [words[lengths[a]:lengths[b]].tobytes() if words is not None else None for a, b in zip(cuts, ends)]
+    lengths = np.concatenate([[0], np.cumsum(data["n"], dtype=np.int64)]) if words is not None else None
+    own = [_squeeze(words[lengths[a]:lengths[b]]) if words is not None else None for a, b in zip(cuts, ends)]
     return pa.RecordBatch.from_arrays(
         [pa.array(place[cuts].astype(np.int32)), pa.array(np.full(len(cuts), kind, np.int32)),
          pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(own, pa.binary())],
@@ -157,19 +199,21 @@ def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | No
 
 
 def _unpack(table: pa.Table, kind: int) -> np.ndarray:
-    rows = zip(table["kind"].to_pylist(), table["data"].to_pylist())
-    width = _KINDS[kind].itemsize
-    held = [np.frombuffer(zstandard.decompress(d), np.uint8).reshape(width, -1).T for k, d in rows if k == kind]
-    return np.concatenate([np.empty((0, width), np.uint8), *held]).view(_KINDS[kind]).ravel()
+    rows = table["data"].filter(pc.equal(table["kind"], kind)).to_pylist()
+    return np.concatenate([np.empty(0, _KINDS[kind]), *(_spread(row, _KINDS[kind]) for row in rows)])
+
 
+def _unpack_words(table: pa.Table, kind: int) -> np.ndarray:
+    rows = table["words"].filter(pc.equal(table["kind"], kind)).to_pylist()
+    return np.concatenate([np.empty(0, np.uint32), *(_spread(row, np.dtype(np.uint32)) for row in rows)])
 
-def _copies(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest line of each set, and the others as removed lines."""
-    lines = lines[np.lexsort((lines["line"], lines["doc"], lines["key"]))]
-    first = _first_of(lines["key"]) if len(lines) else np.empty(0, bool)
-    source = lines[np.flatnonzero(first)[np.cumsum(first) - 1]][~first]
-    later = lines[~first]
-    return lines[first], _record(GONE, doc=later["doc"], line=later["line"], by_doc=source["doc"], by_line=source["line"])
+
+def _copies(sig: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the earliest line of each set, and the others as removed lines."""
+    order = np.lexsort((line, doc, sig))
+    first = _first_of(sig[order]) if len(order) else np.empty(0, bool)
+    source, later = order[np.flatnonzero(first)[np.cumsum(first) - 1]][~first], order[~first]
+    return order[first], _record(GONE, doc=doc[later], line=line[later], by_doc=doc[source], by_line=line[source])
 
 
 def _may_match(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
@@ -181,14 +225,22 @@ def _may_match(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     return (np.minimum(x["n"], y["n"]) >= overlap) & (behind >= overlap) & (apart <= total - 2 * overlap)
 
 
+def _distinct(marks: np.ndarray) -> np.ndarray:
+    marks = marks[np.lexsort((marks["room"], marks["sketch"]))]
+    return marks[_first_of(marks["sketch"], marks["room"])] if len(marks) else marks
+
+
 def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
-    """Marks for all entries with a possible partner, with the rooms to meet it in.
+    """Marks for the sketches of all sets with a possible partner, with the rooms to meet it in.
 
     A room is named after the first entry that its members may match, so lines
     that meet over several keys are sent to one room, not to one per key.
     Pairs that no such room brings together meet in the room of their key.
     """
-    same = ("key", "sketch", "sig", "n")  # equal sets: their earliest line stands for all
+    order = np.argsort(entries["key"])
+    first = np.append(_first_of(entries["key"][order]), True) if len(order) else np.ones(1, bool)
+    entries = entries[order[~(first[:-1] & first[1:])]]  # most keys belong to one line only
+    same = ("key", "sketch", "n", "at")  # sets with one sketch meet at its home
     entries = entries[np.lexsort([entries[c] for c in ("doc", *reversed(same))])]
     entries = entries[_first_of(*(entries[c] for c in same))] if len(entries) else entries
     entries = entries[np.lexsort((entries["sketch"], entries["doc"], entries["key"]))]
@@ -209,29 +261,37 @@ def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
     apart = (lead[b] != a) & (lead[a] != lead[b])
     follows = np.flatnonzero(lead != np.arange(len(small)))
     member, host = np.concatenate([follows, lead[follows]]), small[np.tile(lead[follows], 2)]
-    room = mix(host["sketch"] ^ mix(host["doc"].astype(np.uint64) + host["n"].astype(np.uint64)))
     others = np.concatenate([large, small[np.unique(np.concatenate([a[apart], b[apart]]))]])
-    return np.unique(np.concatenate([
-        _record(MARK, key=small["key"][member], doc=small["doc"][member], room=room),
-        _record(MARK, key=others["key"], doc=others["doc"], room=mix(others["key"]))]))
+    return _distinct(np.concatenate([
+        _record(MARK, sketch=small["sketch"][member], room=mix(host["sketch"] ^ mix(host["n"].astype(np.uint64)))),
+        _record(MARK, sketch=others["sketch"], room=mix(others["key"]))]))
+
+
+def _meetings(sketch: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets go to which rooms: those that ``marks`` name, and one room for sets with equal sketches."""
+    low = np.searchsorted(marks["sketch"], sketch, "left")
+    count = np.searchsorted(marks["sketch"], sketch, "right") - low
+    order = np.argsort(sketch)
+    first = np.append(_first_of(sketch[order]), True) if len(order) else np.ones(1, bool)
+    twins = order[~(first[:-1] & first[1:])]
+    return (np.concatenate([np.repeat(np.arange(len(sketch)), count), twins]),
+            np.concatenate([marks["room"][_spans(low, count)], mix(~sketch[twins])]))
 
 
 def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarray:
     """Lines that are similar enough to an earlier line in the same room."""
-    starts = np.cumsum(lines["n"].astype(np.int64)) - lines["n"]
-    order = np.lexsort((lines["line"], lines["doc"], lines["sig"], lines["room"]))
-    order = order[_first_of(lines["room"][order], lines["sig"][order])] if len(order) else order
-    order = order[np.lexsort((lines["line"][order], lines["doc"][order], lines["room"][order]))]
-    lines, starts = lines[order], starts[order]
+    sketch, starts = _sketches(words, lines["n"]), _starts(lines["n"])
+    order = np.lexsort((lines["line"], lines["doc"], lines["room"]))
+    lines, starts, sketch = lines[order], starts[order], sketch[order]
     source = np.full(len(lines), -1)
     fresh = np.flatnonzero(_first_of(lines["room"])) if len(lines) else np.empty(0, np.int64)
     leader = np.repeat(fresh, np.diff(np.append(fresh, len(lines))))
 
     def compare(later: np.ndarray, earlier: np.ndarray) -> None:
-        x, y = lines[earlier], lines[later]
-        total = x["n"].astype(np.int64) + y["n"]
+        total = lines["n"][earlier].astype(np.int64) + lines["n"][later]
         least = np.ceil(threshold / (1 + threshold) * total - 1e-9)
-        near = np.flatnonzero(np.bitwise_count(x["sketch"] ^ y["sketch"]) <= total - 2 * least)
+        near = np.flatnonzero(np.bitwise_count(sketch[earlier] ^ sketch[later]) <= total - 2 * least)
+        near = near[np.minimum(lines["n"][earlier[near]], lines["n"][later[near]]) >= least[near]]
         for some in np.array_split(near, len(near) // 4096 + 1):
             both = np.concatenate([earlier[some], later[some]])
             held = words[_spans(starts[both], lines["n"][both].astype(np.int64))].astype(np.uint64)
@@ -263,8 +323,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     and rows with a null id or text take no part.  Rows that share an id are
     taken as one document.  ``threshold`` must be over 0.5.
 
-    ``buckets`` sets how finely texts and keys are divided; one bucket must fit
-    into a task's memory (default: one per shuffle partition).
+    ``buckets`` sets how finely word sets and keys are divided; one bucket must
+    fit into a task's memory (default: one per shuffle partition).
     """
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -272,71 +332,58 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    def lines_of(table: pa.Table | pa.RecordBatch) -> Iterator[Lines]:
-        ids = table.column(0).to_numpy()
-        for base, data, offsets in text_chunks(table.column(1)):
-            own = ids[base:base + len(offsets) - 1]
-            yield Lines(data, offsets, own, np.ones(len(own), bool), ranks.value)
-
-    def send(copies: list, entries: list) -> Iterator[pa.RecordBatch]:
-        first, gone = _copies(np.concatenate(copies))
-        yield _pack(COPY, first, first["key"] % np.uint64(buckets))
+    def send(held: list[Lines]) -> Iterator[pa.RecordBatch]:
+        lines = Lines.joined(held)
+        sig = lines.signatures()
+        first, gone = _copies(sig, lines.doc, lines.line)
+        lines, sig = lines.take(first), sig[first]
+        sketch = _sketches(lines.words, lines.n)
         yield _pack(GONE, gone, gone["doc"] % buckets)
-        entry, sig = map(np.concatenate, zip(*entries))
-        order = np.lexsort((entry["doc"], sig, entry["key"]))
-        entry = entry[order][_first_of(entry["key"][order], sig[order])] if len(order) else entry
-        yield _pack(ENTRY, entry, entry["key"] % np.uint64(buckets))
+        yield _pack(SET, _record(SET, sig=sig, doc=lines.doc, line=lines.line, n=lines.n), _place(mix(sketch), buckets),
+                    lines.words)
+        of, key, at = lines.keys(threshold)
+        order = np.argsort(key)
+        of, key, at = of[order], key[order], at[order]
+        entry = _record(ENTRY, key=key >> np.uint64(16), sketch=sketch[of], doc=lines.doc[of], n=lines.n[of], at=at)
+        yield _pack(ENTRY, entry, _place(key, buckets))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies, entries, size = [], [], 0
+        held, size = [], 0
         for batch in batches:
-            for x in lines_of(batch):
-                copies.append(_record(COPY, key=x.sig, doc=x.doc, line=x.line))
-                of, key, at = x.keys(threshold)
-                entries.append((_record(ENTRY, key=key, sketch=x.sketch[of], sig=x.sig[of] >> np.uint64(32), doc=x.doc[of], n=x.n[of], at=at), x.sig[of]))
-                size += len(of)
+            ids = batch.column(0).to_numpy()
+            for base, data, offsets in text_chunks(batch.column(1)):
+                held.append(Lines.of_texts(data, offsets, ids[base:base + len(offsets) - 1], ranks.value))
+                size += len(held[-1].words)
                 if size > _FLUSH:
-                    yield from send(copies, entries)
-                    copies, entries, size = [], [], 0
-        if size:
-            yield from send(copies, entries)
+                    yield from send(held)
+                    held, size = [], 0
+        if held:
+            yield from send(held)
 
     def filtered(table: pa.Table) -> pa.Table:
         marks = _promising(_unpack(table, ENTRY), threshold)
-        gone = np.concatenate([_copies(_unpack(table, COPY))[1], _unpack(table, GONE)])
-        return pa.Table.from_batches([_pack(MARK, marks, marks["doc"] % buckets), _pack(GONE, gone, gone["doc"] % buckets)])
-
-    def with_words(table: pa.Table, packed: pa.Table) -> pa.Table:
-        marks, gone = _unpack(packed, MARK), _unpack(packed, GONE)
-        out = [_pack(GONE, gone, gone["doc"] % buckets)]
-        table = table.select(["id", "text"]).combine_chunks()
-        table = table.filter(pa.array(np.isin(table["id"].to_numpy(), marks["doc"])))
-        joint = lambda key, doc: key ^ mix(doc.astype(np.uint64) + np.uint64(1))
-        marks = marks[np.argsort(joint(marks["key"], marks["doc"]), kind="stable")]
-        wanted = joint(marks["key"], marks["doc"])
-        for x in lines_of(table):
-            of, key, _ = x.keys(threshold)
-            have = joint(key, x.doc[of])
-            low = np.searchsorted(wanted, have, "left")
-            count = np.searchsorted(wanted, have, "right") - low
-            of, room = np.repeat(of, count), marks["room"][_spans(low, count)]
-            order = np.lexsort((of, room))
-            order = order[_first_of(room[order], of[order])] if len(order) else order
-            of, room = of[order], room[order]
-            line = _record(LINE, room=room, sig=x.sig[of], sketch=x.sketch[of], doc=x.doc[of], line=x.line[of], n=x.n[of])
-            out.append(_pack(LINE, line, room % np.uint64(buckets), (x.words >> np.uint64(32)).astype(np.uint32)[_spans(x.start[of], x.n[of])]))
-        return pa.Table.from_batches(out)
+        return pa.Table.from_batches([_pack(MARK, marks, _place(mix(marks["sketch"]), buckets))])
+
+    def with_words(table: pa.Table, marked: pa.Table) -> pa.Table:
+        sets = _unpack(table, SET)
+        first, copies = _copies(sets["sig"], sets["doc"], sets["line"])
+        gone = np.concatenate([copies, _unpack(table, GONE)])
+        lines = Lines(_unpack_words(table, SET), sets["n"].astype(np.int64), sets["doc"], sets["line"]).take(first)
+        of, room = _meetings(_sketches(lines.words, lines.n), _distinct(_unpack(marked, MARK)))
+        lines = lines.take(of)
+        line = _record(LINE, room=room, doc=lines.doc, line=lines.line, n=lines.n)
+        return pa.Table.from_batches([_pack(GONE, gone, gone["doc"] % buckets),
+                                      _pack(LINE, line, _place(room, buckets), lines.words)])
 
     def verified(table: pa.Table) -> pa.Table:
-        rows = [w for w in table["words"].to_pylist() if w is not None]
-        near = _similar(_unpack(table, LINE), np.frombuffer(b"".join(rows), np.uint32), threshold)
+        near = _similar(_unpack(table, LINE), _unpack_words(table, LINE), threshold)
         gone = np.concatenate([near, _unpack(table, GONE)])
         return pa.table({name: np.ascontiguousarray(gone[name]) for name in gone.dtype.names})
 
-    marked = texts.mapInArrow(index, _PACKED).groupBy("bucket").applyInArrow(filtered, _PACKED)
-    home = F.pmod("id", F.lit(buckets)).cast("int")
-    lines = (texts.withColumn("home", home).groupBy("home").cogroup(marked.groupBy("bucket"))
-             .applyInArrow(with_words, _PACKED))
+    # Both readers of the word sets share one shuffle of them.
+    sets = texts.mapInArrow(index, _PACKED)
+    marked = sets.groupBy("bucket").applyInArrow(filtered, _PACKED)
+    lines = sets.groupBy("bucket").cogroup(marked.groupBy("bucket")).applyInArrow(with_words, _PACKED)
     found = lines.groupBy("bucket").applyInArrow(verified, "doc long, line int, by_doc long, by_line int")
     return (found.groupBy(F.col("doc").alias(id_col), "line").agg(F.min(F.struct("by_doc", "by_line")).alias("by"))
             .select(id_col, "line", "by.*"))
