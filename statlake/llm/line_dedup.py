@@ -39,6 +39,8 @@ SHORT = 16
 RANK_BITS = 18
 #: Groups of candidates from this size go on without a look at their pairs.
 LARGE_GROUP = 512
+#: Lines from this number of words send a sketch of 128 bits; 64 bits tell such long lines apart badly.
+WIDE = 48
 
 _SPACE = byte_set(WHITE_SPACE)
 _FLUSH = 1 << 21
@@ -46,7 +48,8 @@ _PACKED = "bucket int, kind int, data binary, words binary"
 SET, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
     SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
-    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("doc", "<i8"), ("n", "<i4"), ("at", "<i4")]),
+    ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("half", "<u8"), ("doc", "<i8"),
+                     ("n", "<i4"), ("at", "<i4")]),
     MARK: np.dtype([("sketch", "<u8"), ("room", "<u8")]),
     GONE: np.dtype([("doc", "<i8"), ("line", "<i4"), ("by_doc", "<i8"), ("by_line", "<i4")]),
     LINE: np.dtype([("room", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
@@ -82,6 +85,13 @@ def _sketches(words: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, _starts(n)) if len(n) else np.empty(0, np.uint64)
 
 
+def _halves(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The share of every second word in the sketch of long sets, 0 for others; with
+    the rest of the sketch it makes one of twice the width."""
+    bits = (np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)) * (words >> np.uint32(6) & np.uint32(1))
+    return np.where(n >= WIDE, np.bitwise_xor.reduceat(bits, _starts(n)), 0) if len(n) else np.empty(0, np.uint64)
+
+
 @dataclass
 class Lines:
     """Word sets of lines: ``n`` words each in ``words``, one set after the other, rarest word first."""
@@ -221,7 +231,9 @@ def _may_match(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     total = x["n"] + y["n"]
     overlap = np.ceil(threshold / (1 + threshold) * total - 1e-9)
     behind = np.minimum(x["n"] - x["at"], y["n"] - y["at"]) + np.minimum(x["at"], y["at"])
-    apart = np.bitwise_count(x["sketch"] ^ y["sketch"])
+    apart, half = x["sketch"] ^ y["sketch"], x["half"] ^ y["half"]
+    apart = np.where(np.minimum(x["n"], y["n"]) >= WIDE, np.bitwise_count(half) + np.bitwise_count(apart ^ half),
+                     np.bitwise_count(apart))
     return (np.minimum(x["n"], y["n"]) >= overlap) & (behind >= overlap) & (apart <= total - 2 * overlap)
 
 
@@ -344,7 +356,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         of, key, at = lines.keys(threshold)
         order = np.argsort(key)
         of, key, at = of[order], key[order], at[order]
-        entry = _record(ENTRY, key=key >> np.uint64(16), sketch=sketch[of], doc=lines.doc[of], n=lines.n[of], at=at)
+        entry = _record(ENTRY, key=key >> np.uint64(16), sketch=sketch[of],
+                        half=_halves(lines.words, lines.n)[of], doc=lines.doc[of], n=lines.n[of], at=at)
         yield _pack(ENTRY, entry, _place(key, buckets))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
