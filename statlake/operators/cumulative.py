@@ -24,7 +24,9 @@ def value_buckets(df: DataFrame, col: str, num_buckets: int,
                   out_col: str = _B) -> DataFrame:
     """Add ``out_col``, the index of ``col``'s approximate-quantile bucket."""
     probs = [i / num_buckets for i in range(1, num_buckets)]
-    bounds = sorted(set(df.approxQuantile(col, probs, 0.001))) if probs else []
+    # The error is a fraction of a bucket, so bounds stay apart however many there are.
+    error = min(0.001, 0.25 / num_buckets)
+    bounds = sorted(set(df.approxQuantile(col, probs, error))) if probs else []
     if not bounds:
         return df.withColumn(out_col, F.lit(0.0))
     splits = [float("-inf"), *bounds, float("inf")]
@@ -39,10 +41,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
     come at or before this row in ``order_col`` order.
 
     ``df`` should hold one row per (group, order value) -- aggregate first --
-    so ties are already combined.  It is materialised once, since both the
-    bucket bounds and the totals read it.
+    so ties are already combined, and be written once (``session.materialize``),
+    since the bucket bounds, the offsets and the totals all read it.
     """
-    df = materialize(df)
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = value_buckets(df, order_col, n)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statlake.operators.cumulative import running_totals
+from statlake.session import materialize
 
 
 def score_counts(df: DataFrame, group_cols: list[str], label_col: str,
@@ -31,15 +32,17 @@ def score_counts(df: DataFrame, group_cols: list[str], label_col: str,
 def threshold_counts(df: DataFrame, group_cols: list[str], label_col: str,
                      score_col: str) -> DataFrame:
     """True and false positives when each distinct score is the threshold
-    (score >= threshold is positive), with the group's class totals."""
-    counts = score_counts(df, group_cols, label_col, score_col)
+    (score >= threshold is positive), with the group's class totals and
+    whether the threshold is the group's ``highest``."""
+    counts = materialize(score_counts(df, group_cols, label_col, score_col))
     cum = running_totals(counts, group_cols, "score", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("positives"),
                                              F.sum("neg").alias("negatives"))
     return cum.join(totals, on=group_cols).select(
         *group_cols, F.col("score").alias("threshold"),
         F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
-        "positives", "negatives")
+        "positives", "negatives",
+        (F.col("cum_pos") + F.col("cum_neg") == F.col("pos") + F.col("neg")).alias("highest"))
 
 
 def area_under_roc(df: DataFrame, group_cols: list[str], label_col: str = "label",
@@ -49,7 +52,7 @@ def area_under_roc(df: DataFrame, group_cols: list[str], label_col: str = "label
     One row per group with a counted row: auc (null without both classes),
     positives, negatives.
     """
-    counts = score_counts(df, group_cols, label_col, score_col)
+    counts = materialize(score_counts(df, group_cols, label_col, score_col))
     cum = running_totals(counts, group_cols, "score", ["neg"], descending=False)
     pairs = cum.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * 0.5))
@@ -71,27 +74,30 @@ def _ratio(num, den):
 def roc_curve(df: DataFrame, group_cols: list[str], label_col: str = "label",
               score_col: str = "score") -> DataFrame:
     """FPR and TPR at every distinct score, plus the (0, 0) and (1, 1) ends
-    with a null threshold."""
+    with a null threshold.  The ends are added next to the highest threshold, of
+    which each group has one, so the counts are read once."""
+    def point(threshold, fpr, tpr):
+        return F.struct(threshold.cast("double").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
+
     tc = threshold_counts(df, group_cols, label_col, score_col)
-    points = tc.select(*group_cols, "threshold",
-                       _ratio(F.col("fp"), F.col("negatives")).alias("fpr"),
-                       _ratio(F.col("tp"), F.col("positives")).alias("tpr"))
-    groups = tc.select(*group_cols).distinct()
-    ends = groups.select(*group_cols, F.lit(None).cast("double").alias("threshold"),
-                         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")).unionByName(
-        groups.select(*group_cols, F.lit(None).cast("double").alias("threshold"),
-                      F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr")))
-    return points.unionByName(ends)
+    own = point(F.col("threshold"), _ratio(F.col("fp"), F.col("negatives")),
+                _ratio(F.col("tp"), F.col("positives")))
+    ends = [point(F.lit(None), F.lit(v), F.lit(v)) for v in (0.0, 1.0)]
+    return tc.select(*group_cols, F.inline(
+        F.when(F.col("highest"), F.array(own, *ends)).otherwise(F.array(own))))
+
+
+def _precision_recall(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({
+        "precision": _ratio(F.col("tp"), F.col("tp") + F.col("fp")),
+        "recall": _ratio(F.col("tp"), F.col("positives"))})
 
 
 def threshold_metrics(df: DataFrame, group_cols: list[str], label_col: str = "label",
                       score_col: str = "score") -> DataFrame:
     """Precision, recall and F1 at every distinct score threshold."""
-    tc = threshold_counts(df, group_cols, label_col, score_col)
-    precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio(F.col("tp"), F.col("positives"))
-    out = tc.select(*group_cols, "threshold", precision.alias("precision"),
-                    recall.alias("recall"))
+    out = _precision_recall(threshold_counts(df, group_cols, label_col, score_col)).select(
+        *group_cols, "threshold", "precision", "recall")
     f1 = F.when(F.col("precision").isNull() | F.col("recall").isNull(), F.lit(None)) \
           .when((F.col("precision") + F.col("recall")) == 0, F.lit(0.0)) \
           .otherwise(2 * F.col("precision") * F.col("recall")
@@ -103,13 +109,11 @@ def pr_curve(df: DataFrame, group_cols: list[str], label_col: str = "label",
              score_col: str = "score") -> DataFrame:
     """Recall and precision per distinct threshold, plus a starting point
     (null threshold, recall 0, the precision at the highest threshold)."""
-    tm = threshold_metrics(df, group_cols, label_col, score_col)
-    points = tm.select(*group_cols, "threshold", "recall", "precision")
-    start = tm.groupBy(*group_cols).agg(
-        F.max_by("precision", "threshold").alias("precision")).select(
-        *group_cols, F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("recall"), "precision")
-    return points.unionByName(start)
+    tc = _precision_recall(threshold_counts(df, group_cols, label_col, score_col))
+    own = F.struct(F.col("threshold").cast("double").alias("threshold"), "recall", "precision")
+    start = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("recall"), "precision")
+    return tc.select(*group_cols, F.inline(
+        F.when(F.col("highest"), F.array(own, start)).otherwise(F.array(own))))
 
 
 def best_threshold(metrics: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -77,13 +77,14 @@ def impute_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
-def impute_complete_case(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Fill each column with its mean over rows where every column of
-    ``cols`` is present (not over the column's own present values)."""
+def impute_complete_case(df: DataFrame, cols: list[str], source: DataFrame | None = None) -> DataFrame:
+    """Fill each column with its mean over those rows of ``source`` (default:
+    ``df``) where every column of ``cols`` is present, not over the column's
+    own present values."""
     cond = None
     for c in cols:
         cond = present(c) if cond is None else cond & present(c)
-    means = column_means(df.where(cond), cols)
+    means = column_means((df if source is None else source).where(cond), cols)
     out = df
     for c in cols:
         out = out.withColumn(c, F.when(missing(c), F.lit(means[c]).cast("double"))

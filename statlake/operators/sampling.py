@@ -8,12 +8,14 @@ after an executor loss.  Tables without a key use the Parquet row identity
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.random import poisson, uniform
+from statlake.session import materialize
+
+#: Up to this number of strata their cut-offs are sent to every executor.
+MAX_BROADCAST_STRATA = 100_000
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
@@ -72,41 +74,33 @@ def stratified(df: DataFrame, strata_col: str, fractions: dict, seed: int, keys)
     return df.where(uniform(seed, keys) < frac)
 
 
-def stratified_exact(df: DataFrame, strata_col: str, fraction: float, seed: int,
-                     id_col: str, rows_per_bucket: int = 100_000) -> DataFrame:
-    """Exactly ``ceil(fraction * n_s)`` rows of every stratum s, the ones
-    with the lowest seeded draws (a uniformly random subset).
+def stratified_exact(df: DataFrame, strata_col: str, wanted: Column, seed: int,
+                     id_col: str, buckets: int = 4096) -> DataFrame:
+    """Exactly ``wanted`` rows of every stratum, the ones with the lowest seeded
+    draws (a uniformly random subset).
+
+    ``wanted`` is an expression of ``n``, the rows in the stratum, and the
+    stratum itself; null or 0 takes none.
 
-    A plain ``row_number`` per stratum would sort a hot stratum in one
-    task.  Instead each stratum's draws are cut into about
-    ``n_s / rows_per_bucket`` equal-width buckets; counts per bucket show
-    which bucket holds the cut-off, every row below it is kept outright,
-    and only the rows of that one bucket per stratum are ranked.
+    A plain ``row_number`` per stratum would sort a hot stratum in one task.
+    Instead the draws are counted in ``buckets`` equal-width buckets, which show
+    per stratum which bucket holds the cut-off.  Every row below it is kept
+    outright, and only the rows of that one bucket are ranked.
     """
-    u = uniform(seed, [id_col])
-    drawn = df.withColumn("__u", u)
-    sizes = drawn.groupBy(strata_col).agg(F.count("*").alias("__n"))
-    sizes = sizes.select(strata_col, "__n",
-                         F.ceil(F.col("__n") * F.lit(float(fraction))).alias("__k"),
-                         F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
-                         .cast("long").alias("__nb"))
-    bucketed = drawn.join(sizes, on=strata_col).withColumn(
-        "__b", F.floor(F.col("__u") * F.col("__nb")).cast("long"))
-    per_bucket = bucketed.groupBy(strata_col, "__b").agg(F.count("*").alias("__c"),
-                                                         F.first("__k").alias("__k"))
-    w = Window.partitionBy(strata_col).orderBy("__b")
-    cum = per_bucket.withColumn("__cum", F.sum("__c").over(w))
-    # The cut-off bucket is the first whose running count reaches k.
-    cut = cum.where(F.col("__cum") >= F.col("__k")).groupBy(strata_col).agg(
-        F.min_by(F.struct("__b", (F.col("__k") - F.col("__cum") + F.col("__c")).alias("__need")),
-                 "__b").alias("__cut"))
-    marked = bucketed.join(cut, on=strata_col, how="inner")
-    below = marked.where(F.col("__b") < F.col("__cut.__b"))
-    edge = marked.where(F.col("__b") == F.col("__cut.__b"))
-    rank = F.row_number().over(Window.partitionBy(strata_col, "__b").orderBy("__u", id_col))
-    edge = edge.withColumn("__r", rank).where(F.col("__r") <= F.col("__cut.__need")).drop("__r")
-    return below.unionByName(edge).select(*df.columns)
-
-
-def expected_zero_share(fraction: float) -> float:
-    return math.exp(-fraction)
+    drawn = df.withColumn("__u", uniform(seed, [id_col])).withColumn(
+        "__b", F.floor(F.col("__u") * F.lit(buckets)))
+    stratum = Window.partitionBy(strata_col)
+    counted = drawn.groupBy(strata_col, "__b").agg(F.count("*").alias("__c")).select(
+        strata_col, "__b", F.sum("__c").over(stratum).alias("n"),
+        (F.sum("__c").over(stratum.orderBy("__b")) - F.col("__c")).alias("__before"), "__c")
+    need = wanted.cast("long") - F.col("__before")
+    cut = materialize(counted.withColumn("__need", need).where(
+        (F.col("__need") > 0) & (F.col("__need") <= F.col("__c"))).select(
+        strata_col, F.col("__b").alias("__edge"), "__need"))
+    if cut.count() <= MAX_BROADCAST_STRATA:
+        cut = F.broadcast(cut)
+    marked = drawn.join(cut, on=strata_col)
+    rank = F.row_number().over(stratum.orderBy("__u", id_col))
+    edge = marked.where(F.col("__b") == F.col("__edge")).withColumn("__r", rank).where(
+        F.col("__r") <= F.col("__need")).drop("__r")
+    return marked.where(F.col("__b") < F.col("__edge")).unionByName(edge).select(*df.columns)

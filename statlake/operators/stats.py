@@ -89,22 +89,29 @@ def covariance_pair(df: DataFrame, x: str, y: str) -> DataFrame:
                  _pearson(F.col("x"), F.col("y")).alias("pearson"))
 
 
-def average_ranks(df: DataFrame, col: str, rank_col: str) -> DataFrame:
-    """Attach the 1-based rank of ``col``; equal values share the mean of
-    their ranks.  Ranks come from running counts per distinct value."""
-    counts = df.groupBy(F.col(col).alias("__v")).agg(F.count("*").alias("__c"))
+def average_ranks(counted: DataFrame, col: str, rank_col: str) -> DataFrame:
+    """Attach the 1-based rank of ``col`` among rows that stand for ``c`` equal
+    ones each; equal values share the mean of their ranks.  Ranks come from
+    running counts per distinct value."""
+    counts = materialize(counted.groupBy(F.col(col).alias("__v")).agg(F.sum("c").alias("__c")))
     cum = running_totals(counts, [], "__v", ["__c"])
-    ranks = cum.select("__v", (F.col("cum___c") - F.col("__c")
-                               + (F.col("__c") + 1) / 2.0).alias(rank_col))
-    return df.join(ranks, df[col] == ranks["__v"]).drop("__v")
+    ranks = cum.select("__v", (F.col("cum___c") - (F.col("__c") - 1) / 2.0).alias(rank_col))
+    return counted.join(ranks, counted[col] == ranks["__v"]).drop("__v")
 
 
 def spearman_pair(df: DataFrame, x: str, y: str) -> DataFrame:
-    """n complete pairs and the Pearson correlation of their average ranks."""
-    p = complete_pairs(df, x, y)
-    ranked = average_ranks(average_ranks(p, "x", "rx"), "y", "ry")
-    return ranked.agg(F.count("*").alias("n"),
-                      _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
+    """n complete pairs and the Pearson correlation of their average ranks.
+
+    Equal pairs are counted first, so a frequent value meets its rank once per
+    distinct partner, not once per row.
+    """
+    pairs = materialize(complete_pairs(df, x, y).groupBy("x", "y").agg(F.count("*").alias("c")))
+    n = pairs.agg(F.sum("c")).first()[0] or 0
+    ranked = average_ranks(average_ranks(pairs, "x", "rx"), "y", "ry")
+    dx, dy = (F.col(c) - (n + 1) / 2 for c in ("rx", "ry"))  # ranks always have this mean
+    total = lambda product: F.sum(F.col("c") * product)
+    return ranked.agg(F.lit(n).cast("long").alias("n"), F.try_divide(
+        total(dx * dy), F.sqrt(total(dx * dx)) * F.sqrt(total(dy * dy))).alias("spearman"))
 
 
 def rank_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -117,7 +124,8 @@ def rank_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     kept = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
     pairs = kept.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v"))
                                            for i, c in enumerate(cols)])))
-    cum = running_totals(pairs.groupBy("i", "v").agg(F.count("*").alias("__c")), ["i"], "v", ["__c"])
+    counts = materialize(pairs.groupBy("i", "v").agg(F.count("*").alias("__c")))
+    cum = running_totals(counts, ["i"], "v", ["__c"])
     ranks = materialize(cum.select("i", "v", (F.col("cum___c") - (F.col("__c") - 1) / 2.0).alias("rank")))
     for i, c in enumerate(cols):
         own = ranks.where(F.col("i") == i).select(F.col("v").alias(c), F.col("rank").alias("__rank"))
@@ -156,23 +164,6 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         rows, "i int, j int, feature_i string, feature_j string, value double")
 
 
-def covariance_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
-    """Sample covariance matrix of ``cols`` (complete rows), d x d on the
-    driver; one aggregation of d(d+1)/2 numerically stable covariances."""
-    complete = df.where(F.expr(" AND ".join(
-        f"({c} IS NOT NULL AND NOT isnan({c}))" for c in cols)))
-    d = len(cols)
-    aggs = [F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double"))
-            .alias(f"v_{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = complete.agg(*aggs).first()
-    m = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = row[f"v_{i}_{j}"]
-            m[i, j] = m[j, i] = float("nan") if v is None else v
-    return m
-
-
 def crosstab_full(df: DataFrame, a: str, b: str) -> DataFrame:
     """Counts for every pair of an ``a`` value and a ``b`` value that occur,
     zeros included.
@@ -231,21 +222,28 @@ def chisq_independence(df: DataFrame, a: str, b: str,
               .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
 
-def ks_statistic(values: DataFrame, value_col: str, cdf: Column,
-                 n: int | None = None) -> DataFrame:
-    """One-sample Kolmogorov-Smirnov test of ``value_col`` against a CDF
-    given as a column expression of ``value_col``.
+def value_counts(df: DataFrame, col: str) -> tuple[DataFrame, int, float | None]:
+    """Distinct present values ``x`` of a column with their number ``c``, written
+    once, the number of values and their mean (null without any)."""
+    counts = materialize(df.where(present(col)).groupBy(F.col(col).cast("double").alias("x"))
+                         .agg(F.count("*").alias("c")))
+    n, total = counts.agg(F.sum("c"), F.sum(F.col("x") * F.col("c"))).first()
+    return counts, n or 0, total / n if n else None
+
+
+def ks_statistic(counts: DataFrame, n: int, cdf: Column) -> DataFrame:
+    """One-sample Kolmogorov-Smirnov test of the values ``x``, which occur ``c``
+    times each and ``n`` times in all, against a CDF given as a column
+    expression of ``x``.
 
-    For a distinct value with count c and running count C of a total n the
-    largest gaps are ``F - (C - c) / n`` and ``C / n - F``; running counts
-    come from bucketed windows, so no task sees all values.
+    For a distinct value with count c and running count C the largest gaps are
+    ``F - (C - c) / n`` and ``C / n - F``; running counts come from bucketed
+    windows, so no task sees all values.
     """
-    counts = values.groupBy(F.col(value_col)).agg(F.count("*").alias("__c"))
-    cum = running_totals(counts, [], value_col, ["__c"])
-    n = values.count() if n is None else n
+    cum = running_totals(counts, [], "x", ["c"])
     gaps = cum.select(
-        F.lit(n).cast("long").alias("n"), F.greatest(cdf - (F.col("cum___c") - F.col("__c")) / F.col("n"),
-                        F.col("cum___c") / F.col("n") - cdf).alias("gap"))
+        F.lit(n).cast("long").alias("n"), F.greatest(cdf - (F.col("cum_c") - F.col("c")) / F.lit(n),
+                        F.col("cum_c") / F.lit(n) - cdf).alias("gap"))
     return gaps.agg(F.first("n").alias("n"), F.max("gap").alias("statistic")) \
                .withColumn("p_value", kolmogorov_sf_udf(F.sqrt("n") * F.col("statistic")))
 
@@ -253,19 +251,18 @@ def ks_statistic(values: DataFrame, value_col: str, cdf: Column,
 def ks_normal(df: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the normal with the sample's own mean and
     sample standard deviation."""
-    vals = materialize(df.where(present(col)).select(F.col(col).cast("double").alias("x")))
-    st = vals.agg(F.avg("x").alias("m"), F.stddev_samp("x").alias("s"),
-                  F.count("*").alias("n")).first()
-    cdf = standard_normal_cdf((F.col("x") - F.lit(st["m"])) / F.nullif(F.lit(st["s"]), F.lit(0.0)))
-    return ks_statistic(vals, "x", cdf, st["n"]).select("n", "statistic", "p_value")
+    counts, n, mean = value_counts(df, col)
+    apart = F.col("x") - F.lit(mean).cast("double")
+    deviation = counts.agg(F.sqrt(F.try_divide(F.sum(F.col("c") * apart * apart), F.lit(n - 1)))).first()[0]
+    cdf = standard_normal_cdf(apart / F.nullif(F.lit(deviation).cast("double"), F.lit(0.0)))
+    return ks_statistic(counts, n, cdf).select("n", "statistic", "p_value")
 
 
 def ks_exponential(values: DataFrame, col: str) -> DataFrame:
     """KS test of ``col`` against the exponential with the sample mean."""
-    vals = materialize(values.where(present(col)).select(F.col(col).cast("double").alias("x")))
-    mu, n = vals.agg(F.avg("x"), F.count("*")).first()
+    counts, n, mu = value_counts(values, col)
     cdf = F.when(F.col("x") >= 0, 1 - F.exp(-F.col("x") / F.lit(mu))).otherwise(0.0)
-    return ks_statistic(vals, "x", cdf, n).select(
+    return ks_statistic(counts, n, cdf).select(
         "n", F.lit(mu).alias("mean"), "statistic", "p_value")
 
 

@@ -29,7 +29,8 @@ from statlake.operators import outliers as ol
 from statlake.operators import relational as rel
 from statlake.operators import sampling as sa
 from statlake.operators import stats as st
-from statlake.session import new_work_dir
+from statlake.operators.cumulative import global_rank
+from statlake.session import materialize, new_work_dir
 from statlake.sources import read_table, write_table
 
 FIGURES = ["sessions", "revenue", "recency"]
@@ -249,7 +250,26 @@ def customer_stratified_exact_sample(spark: SparkSession, data_dir: str,
     """Exactly ceil(fraction * n) random customers of every nationality."""
     df = _nationality(_customers(spark, data_dir)).where(
         F.col("nationality").isNotNull()).select("customer_id", "nationality")
-    return sa.stratified_exact(df, "nationality", fraction, seed, "customer_id")
+    return sa.stratified_exact(df, "nationality", F.ceil(F.col("n") * F.lit(float(fraction))), seed,
+                               "customer_id")
+
+
+def churn_balanced_sample(spark: SparkSession, data_dir: str, fractions: dict[int, float] | None = None,
+                          seed: int = 29) -> DataFrame:
+    """Random labelled customers with an exact number per churn label, so that a
+    model does not just learn the larger class.
+
+    ``fractions`` gives each label its share, rounded up; a label without one
+    gives no rows.  By default all labels give as many rows as the rarest has.
+    """
+    df = _customers(spark, data_dir).where(F.col("churn").isNotNull()).select(
+        "customer_id", "churn", *FIGURES, "nationality")
+    if fractions is None:
+        wanted = F.lit(df.groupBy("churn").count().agg(F.min("count")).first()[0])
+    else:
+        wanted = F.coalesce(*[F.when(F.col("churn") == label, F.ceil(F.col("n") * F.lit(float(f))))
+                              for label, f in fractions.items()], F.lit(0))
+    return sa.stratified_exact(df, "churn", wanted, seed, "customer_id")
 
 
 def churn_train_test_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED,
@@ -364,7 +384,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact held-out AUC of four learners on one seeded split of labelled
     complete customers: L2 logistic regression, a depth-5 tree, a 20-tree
     forest and ten boosting rounds, all on sessions, revenue and recency."""
-    rows = fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features")
+    rows = materialize(fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features"))
     train, test = _split(rows)
     learners = {
         "logistic": LogisticRegression(maxIter=10, regParam=0.01),
@@ -381,6 +401,50 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.area_under_roc(scored, ["model_name"], "label", "score")
 
 
+def churn_unlabelled_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of every customer whose churn is not yet known, highest first.
+
+    The L2 logistic model learns from all labelled customers; missing figures
+    are filled with the labelled customers' complete-case means on both sides.
+    """
+    df = _customers(spark, data_dir).select("customer_id", F.col("churn").cast("double").alias("label"), *FIGURES)
+    filled = mi.impute_complete_case(df, FIGURES, df.where(F.col("label").isNotNull()))
+    rows = fe.assemble(filled, FIGURES, "features")
+    model = LogisticRegression(maxIter=10, regParam=0.01).fit(rows.where(F.col("label").isNotNull()))
+    scored = model.transform(rows.where(F.col("label").isNull())).select(
+        "customer_id", mo.positive_probability().alias("probability"))
+    return global_rank(scored, "probability", tie_cols=["customer_id"], rank_col="risk_rank")
+
+
+def churn_penalty_selection(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = (0.01, 0.3),
+                            mixes: tuple[float, ...] = (0.0, 0.8), seed: int = 31) -> DataFrame:
+    """Validation AUC of the churn model per penalty and elastic-net mix, and
+    the test AUC of the best pair only, so that the choice never sees test rows.
+
+    Equal validation AUCs go to the lower penalty, then the lower mix.
+    """
+    rows = fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features")
+    rows = materialize(sa.split_labels(rows, {"train": 0.6, "test": 0.2, "validation": 0.2}, seed, ["customer_id"]))
+    scored = None
+    for penalty in penalties:
+        for mix in mixes:
+            model = LogisticRegression(maxIter=10, regParam=penalty, elasticNetParam=mix).fit(
+                rows.where(F.col("split") == "train"))
+            part = model.transform(rows.where(F.col("split") != "train")).select(
+                F.lit(penalty).alias("penalty"), F.lit(mix).alias("mix"), "split", "label",
+                mo.positive_probability().alias("score"))
+            scored = part if scored is None else scored.unionByName(part)
+    # one row per pair and part
+    auc = {(r["penalty"], r["mix"], r["split"]): r["auc"]
+           for r in ev.area_under_roc(scored, ["penalty", "mix", "split"]).collect()}
+    pairs = sorted((penalty, mix) for penalty in penalties for mix in mixes)
+    best = max(pairs, key=lambda pair: auc.get((*pair, "validation")) or -1.0)
+    return spark.createDataFrame(
+        [(*pair, auc.get((*pair, "validation")), pair == best, auc.get((*pair, "test")) if pair == best else None)
+         for pair in pairs],
+        "penalty double, mix double, validation_auc double, chosen boolean, test_auc double")
+
+
 def _staged_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="nationality", outputCol="nat_idx"),
@@ -408,10 +472,8 @@ def churn_pipeline_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "churn-pipeline"), "model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
-    fitted = model.transform(rows).select("customer_id", mo.positive_probability().alias("p1"))
-    again = reloaded.transform(rows).select("customer_id",
-                                            mo.positive_probability().alias("p2"))
-    both = fitted.join(again, on="customer_id")
+    scored = model.transform(rows).select(*rows.columns, mo.positive_probability().alias("p1"))
+    both = reloaded.transform(scored).withColumn("p2", mo.positive_probability())
     return both.select("customer_id", F.col("p1").alias("probability"),
                        F.col("p2").alias("reloaded_probability"),
                        (F.abs(F.col("p1") - F.col("p2")) <= 1e-12).alias("same"))

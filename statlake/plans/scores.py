@@ -3,11 +3,13 @@ gave to customers, with observed churn, value tiers and revenue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions import random as rnd
+from statlake.functions.distributions import chi2_sf_udf
 from statlake.operators import evaluation as ev
+from statlake.session import materialize
 from statlake.sources import read_table
 
 GROUP = ["model_name"]
@@ -224,7 +226,47 @@ def model_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scores = read_table(spark, data_dir, "model_scores").where(
         F.col("label").isNotNull() & ~F.isnan("score"))
-    level = sum((F.col("score") >= k / 10).cast("int") for k in range(1, 10))
-    return scores.groupBy("model_name", level.alias("bin")).agg(
+    return scores.groupBy("model_name", _level().alias("bin")).agg(
         F.count("*").alias("scored"), F.avg("score").alias("mean_score"),
         F.avg((F.col("label") == 1).cast("int")).alias("churn_rate"))
+
+
+def _level() -> Column:
+    return sum((F.col("score") >= k / 10).cast("int") for k in range(1, 10))
+
+
+# The test statistic without its p-value, which SQL has no function for.
+MODEL_SCORE_DRIFT_STATISTIC_SQL = """
+WITH s AS (
+  SELECT model_name, date_trunc('month', scored_at)::DATE AS month,
+         list_sum([CAST(score >= x / 10.0::DOUBLE AS INT) FOR x IN range(1, 10)]) AS bin
+  FROM model_scores WHERE score::VARCHAR NOT IN ('nan', '-nan')),
+m AS (SELECT model_name, month, count(*) AS n FROM s GROUP BY ALL),
+t AS (SELECT model_name, count(*) AS total FROM s GROUP BY ALL),
+b AS (SELECT model_name, bin, count(*) AS c FROM s GROUP BY ALL),
+o AS (SELECT model_name, month, bin, count(*) AS o FROM s GROUP BY ALL),
+e AS (SELECT m.model_name, m.month, n, b.bin, n * c / total AS e FROM m JOIN b USING (model_name) JOIN t USING (model_name))
+SELECT model_name, month, any_value(n) AS scored, sum((coalesce(o, 0) - e) * (coalesce(o, 0) - e) / e) AS statistic,
+       CAST(count(*) - 1 AS INT) AS degrees_of_freedom
+FROM e LEFT JOIN o USING (model_name, month, bin) GROUP BY ALL
+"""
+
+
+def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-squared test, per model and month, of whether the month's scores are
+    spread over the ten score levels as all scores of the model are."""
+    scores = _scores(spark, data_dir).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    cells = materialize(scores.groupBy(
+        "model_name", F.trunc(F.col("scored_at").cast("date"), "month").alias("month"), _level().alias("bin"))
+        .agg(F.count("*").cast("double").alias("o")))
+    overall = cells.groupBy("model_name", "bin").agg(F.sum("o").alias("c"))
+    total = cells.groupBy("model_name").agg(F.sum("o").alias("total"))
+    months = cells.groupBy("model_name", "month").agg(F.sum("o").alias("scored"))
+    expected = F.col("scored") * F.col("c") / F.col("total")
+    apart = F.coalesce("o", F.lit(0.0)) - expected
+    return (months.join(total, "model_name").join(overall, "model_name")
+            .join(cells, ["model_name", "month", "bin"], "left")
+            .groupBy("model_name", "month").agg(
+                F.first("scored").cast("long").alias("scored"), F.sum(apart * apart / expected).alias("statistic"),
+                (F.count("*") - 1).cast("int").alias("degrees_of_freedom"))
+            .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom")))

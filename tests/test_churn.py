@@ -97,6 +97,35 @@ def test_poisson_and_exact_sample(spark, sf001):
     assert sample.customer_id.is_unique
 
 
+def test_balanced_sample_has_exact_sizes(spark, sf001, odd_dir):
+    for data_dir in (sf001, odd_dir):
+        sizes = duck(data_dir, "SELECT churn, count(*) AS n FROM churn_customers WHERE churn IS NOT NULL GROUP BY 1")
+        got = c.churn_balanced_sample(spark, data_dir).toPandas()
+        assert set(got.groupby("churn").size()) == {sizes.n.min()} and got.customer_id.is_unique
+        assert set(got.churn) == set(sizes.churn)
+    n = dict(zip(sizes.churn, sizes.n))
+    some = c.churn_balanced_sample(spark, odd_dir, {1: 0.5}).toPandas()
+    assert set(some.churn) == {1} and len(some) == math.ceil(0.5 * n[1])
+
+
+def test_unlabelled_customers_are_ranked_by_risk(spark, sf001):
+    got = c.churn_unlabelled_scoring(spark, sf001).toPandas().sort_values("risk_rank")
+    want = duck(sf001, "SELECT customer_id FROM churn_customers WHERE churn IS NULL")
+    assert sorted(got.customer_id) == sorted(want.customer_id)
+    assert list(got.risk_rank) == list(range(1, len(got) + 1))
+    order = sorted(zip(-got.probability, got.customer_id))
+    assert [i for _, i in order] == list(got.customer_id)
+    assert got.probability.between(0, 1).all()
+
+
+def test_penalty_selection_reports_one_choice(spark, sf001):
+    got = c.churn_penalty_selection(spark, sf001).toPandas()
+    assert len(got) == 4 and got.chosen.sum() == 1
+    best = got[got.chosen].iloc[0]
+    assert best.validation_auc == got.validation_auc.max() > 0.5
+    assert got.test_auc.notna().equals(got.chosen)
+
+
 def test_models(spark, sf001):
     report = c.churn_logistic_report(spark, sf001)
     assert report["test_auc"] > 0.6

@@ -2,6 +2,7 @@
 
 import re
 
+from statlake.operators.cumulative import value_buckets
 from statlake.plans import churn, deals, scores
 
 
@@ -32,6 +33,18 @@ def test_curve_windows_are_bucketed(spark, sf001):
     assert any("__bucket" in w for w in windows)
 
 
+def test_curves_and_exact_samples_do_not_read_their_table_again(spark, sf001):
+    for job in (scores.model_roc_curve, scores.model_pr_curve):
+        assert "FileScan" not in _plan(job(spark, sf001))  # all is taken from the written counts
+    plan = _plan(churn.customer_stratified_exact_sample(spark, sf001))
+    assert plan.count("FileScan") == 2 and "SortMergeJoin" not in plan
+
+
+def test_bucket_count_follows_the_request(spark):
+    assert value_buckets(spark.range(50_000).selectExpr("id * 1.0D AS v"), "v", 5_000).select(
+        "__bucket").distinct().count() > 4_500
+
+
 def test_latest_version_is_partially_aggregated(spark, sf001):
     plan = _plan(deals.deal_commission_moments(spark, sf001))
     assert "partial_max_by" in plan

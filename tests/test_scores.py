@@ -20,6 +20,14 @@ def test_score_jobs_match_sql(spark, sf001, odd_dir):
             assert n > 0, job.__name__
 
 
+def test_score_drift_statistic_matches_sql(spark, sf001, odd_dir):
+    for data_dir in (sf001, odd_dir):
+        drift = s.model_score_drift(spark, data_dir)
+        assert drift.where("p_value < 0 OR p_value > 1 OR p_value IS NULL").isEmpty()
+        assert assert_same(drift.drop("p_value"), data_dir, s.MODEL_SCORE_DRIFT_STATISTIC_SQL,
+                           ["model_name", "month"]) > 0
+
+
 def test_roc_trapezoid_equals_auc(spark, sf001):
     roc = s.model_roc_curve(spark, sf001).toPandas()
     auc = s.model_auc_by_model(spark, sf001).toPandas().set_index("model_name")["auc"]
