@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm.quality_rules import SYMBOLS, WHITE_SPACE, let, words_of
+from statlake.llm.quality_rules import SYMBOLS, count_of, let, words_of
 from statlake.session import materialize
 from statlake.sources.tables import read_table
 
@@ -33,15 +33,12 @@ def with_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A null or empty text has no words and figures of 0."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-    solid = F.length(F.translate(text, WHITE_SPACE, ""))
-    without = lambda signs: F.length(text) - F.length(F.translate(text, signs, ""))
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = words_of(text)
 
     def figures(w: Column) -> Column:
-        n = F.size(w)
-        lines = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
-        values = [share(without(SYMBOLS + "!"), solid), share(without(capitals), solid),
+        n, solid = F.size(w), F.length(F.array_join(w, ""))
+        lines = count_of(text, "\n") + 1
+        values = [share(count_of(text, SYMBOLS + "!"), solid), share(count_of(text, "A-Z"), solid),
                   share(F.size(F.array_distinct(w)), n), F.least(share(solid, n) / 20, F.lit(1.0)),
                   F.least(F.log1p(n / lines) / 10, F.lit(1.0)), F.least(F.log1p(F.length(text)) / 20, F.lit(1.0)),
                   F.lit(1.0)]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from statlake.sources.tables import read_table
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 16
 MIN_WORDS = 20
@@ -40,6 +39,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def count_of(text: Column, signs: str) -> Column:
+    """How many characters of ``text`` are among ``signs``."""
+    return F.regexp_count(text, F.lit(f"[{signs}]"))
+
+
 def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
     """Bucket numbers of all words and of all pairs of neighbouring words."""
     def both(hashes: Column) -> Column:
@@ -86,12 +90,11 @@ def base_figures(text: Column, words: Column) -> dict[str, Column]:
     words), ``n_symbols``, ``n_dup_lines`` (lines with a word that repeat an
     earlier line) and ``n_repeat_words``."""
     text = F.coalesce(text, F.lit(""))
-    solid = F.translate(text, WHITE_SPACE, "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(F.translate(line, WHITE_SPACE[1:], "")) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(solid).cast("long"),
-        "n_symbols": (F.length(solid) - F.length(F.translate(solid, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_symbols": count_of(text, SYMBOLS).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_words(words),
     }
