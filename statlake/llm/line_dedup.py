@@ -14,7 +14,9 @@ travel on to be compared.  Words are 32-bit codes, ordered by rarity.
 
 Short lines hold few rare words, so up to ``SHORT`` words two shared words
 are asked for; that is as exact and keeps groups small.  Equal lines are
-reduced to the earliest one per batch before anything is sent.
+reduced to the earliest one per batch before anything is sent.  Sets so small
+that one other word makes them too different only have equal partners: they
+meet by their signature and need no keys.
 """
 
 from __future__ import annotations
@@ -34,7 +36,6 @@ from statlake.llm.wordhash import WHITE_SPACE, byte_set, find_words, mix, text_c
 from statlake.session import materialize
 from statlake.sources.tables import read_table
 
-MIN_WORDS = 5
 SHORT = 16
 RANK_BITS = 18
 #: Groups of candidates from this size go on without a look at their pairs.
@@ -92,6 +93,11 @@ def _halves(words: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(n >= WIDE, np.bitwise_xor.reduceat(bits, _starts(n)), 0) if len(n) else np.empty(0, np.uint64)
 
 
+def _varied(n: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sets of ``n`` words can be similar to a set that is not equal, at best one with one word more."""
+    return n >= threshold * (n + 1) - 1e-9
+
+
 @dataclass
 class Lines:
     """Word sets of lines: ``n`` words each in ``words``, one set after the other, rarest word first."""
@@ -103,15 +109,13 @@ class Lines:
 
     @classmethod
     def of_texts(cls, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, ranks: np.ndarray) -> Lines:
-        """All lines with ``MIN_WORDS`` words or more."""
+        """All lines with a word."""
         words = find_words(data, offsets, _SPACE)
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
         place = breaks[words.start]
         first = np.flatnonzero(_first_of(words.row, place)) if len(place) else np.empty(0, np.int64)
         count = np.diff(np.append(first, len(place)))
-        enough = count >= MIN_WORDS
-        hashes, first, count = words.hashes[np.repeat(enough, count)], first[enough], count[enough]
-        code = ranks[hashes >> np.uint64(64 - RANK_BITS)] | hashes & np.uint64((1 << (32 - RANK_BITS)) - 1)
+        code = ranks[words.hashes >> np.uint64(64 - RANK_BITS)] | words.hashes & np.uint64((1 << (32 - RANK_BITS)) - 1)
         code = np.sort(np.repeat(np.arange(len(count), dtype=np.uint64) << np.uint64(32), count) | code)
         code = code[_first_of(code)]
         row = words.row[first]
@@ -131,18 +135,15 @@ class Lines:
         return mix(np.add.reduceat(mixed, _starts(self.n))) if len(self.n) else np.empty(0, np.uint64)
 
     def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Join keys of all lines: line index, key and the place of its (first) word."""
-        start, words = _starts(self.n), self.words.astype(np.uint64)
+        """Join keys of lines that unequal ones may match: line index, key and the place of its (first) word."""
+        start, words, varied = _starts(self.n), self.words.astype(np.uint64), _varied(self.n, threshold)
         overlap = np.ceil(threshold * self.n - 1e-9).astype(np.int64)
         both = lambda left, right: mix(words[left] << np.uint64(32) | words[right])
-        which = np.flatnonzero(self.n >= np.ceil(threshold * (SHORT + 1) - 1e-9))
+        which = np.flatnonzero(varied & (self.n >= np.ceil(threshold * (SHORT + 1) - 1e-9)))
         count = (self.n - overlap + 1)[which]
         at = _spans(np.zeros(len(which), np.int64), count)
         found = [(np.repeat(which, count), mix(words[np.repeat(start[which], count) + at]), at)]
-        one = np.flatnonzero(self.n == 1)
-        found.append((one, both(start[one], start[one]), np.zeros(len(one), np.int64)))
-        short = (self.n > 1) & (self.n <= SHORT)
-        reach = np.where(short, self.n - overlap + 2, 0)
+        reach = np.where(varied & (self.n <= SHORT), self.n - overlap + 2, 0)
         for a in range(int(reach.max(initial=0))):
             for b in range(a + 1, int(reach.max())):
                 which = np.flatnonzero(reach > b)
@@ -331,7 +332,7 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     Returns the id, ``line`` (from 0), and an earlier line like it as
     ``by_doc`` and ``by_line``.  Lines are ordered by id and place; every line
-    counts as earlier, removed or not.  Lines of fewer than ``MIN_WORDS`` words
+    counts as earlier, removed or not.  Lines without a word
     and rows with a null id or text take no part.  Rows that share an id are
     taken as one document.  ``threshold`` must be over 0.5.
 
@@ -351,7 +352,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         lines, sig = lines.take(first), sig[first]
         sketch = _sketches(lines.words, lines.n)
         yield _pack(GONE, gone, gone["doc"] % buckets)
-        yield _pack(SET, _record(SET, sig=sig, doc=lines.doc, line=lines.line, n=lines.n), _place(mix(sketch), buckets),
+        home = np.where(_varied(lines.n, threshold), mix(sketch), sig)
+        yield _pack(SET, _record(SET, sig=sig, doc=lines.doc, line=lines.line, n=lines.n), _place(home, buckets),
                     lines.words)
         of, key, at = lines.keys(threshold)
         order = np.argsort(key)
@@ -381,7 +383,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         sets = _unpack(table, SET)
         first, copies = _copies(sets["sig"], sets["doc"], sets["line"])
         gone = np.concatenate([copies, _unpack(table, GONE)])
-        lines = Lines(_unpack_words(table, SET), sets["n"].astype(np.int64), sets["doc"], sets["line"]).take(first)
+        lines = Lines(_unpack_words(table, SET), sets["n"].astype(np.int64), sets["doc"], sets["line"])
+        lines = lines.take(first[_varied(lines.n[first], threshold)])
         of, room = _meetings(_sketches(lines.words, lines.n), _distinct(_unpack(marked, MARK)))
         lines = lines.take(of)
         line = _record(LINE, room=room, doc=lines.doc, line=lines.line, n=lines.n)

@@ -74,7 +74,7 @@ def test_repeated_passages_match_brute_force(docs, rows):
 
 
 def test_similar_lines_match_brute_force(docs, rows):
-    lines = [(d, i, frozenset(split(x))) for d, t, *_ in rows for i, x in enumerate((t or "").split("\n")) if len(split(x)) >= 5]
+    lines = [(d, i, frozenset(split(x))) for d, t, *_ in rows for i, x in enumerate((t or "").split("\n")) if split(x)]
     want = {(d, i) for k, (d, i, a) in enumerate(lines) if any(5 * len(a & b) >= 4 * len(a | b) for _, _, b in lines[:k])}
     found = line_dedup.similar_lines(docs).collect()
     assert {(r.doc_id, r.line) for r in found} == want and len(found) == len(want)
@@ -88,6 +88,13 @@ def test_similar_lines_match_brute_force(docs, rows):
         assert left[doc] == kept
 
 
+def test_repeats_of_short_lines_are_found(spark):
+    texts = ["Menu\none two\na b c\np q r s", "menu\nMenu\n\ntwo  one\na b d", "c b a\np q r s t\n\np q r x", "Menu"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line): (r.by_doc, r.by_line) for r in line_dedup.similar_lines(frame).collect()}
+    assert found == {(1, 1): (0, 0), (1, 3): (0, 1), (2, 0): (0, 2), (2, 1): (0, 3), (3, 0): (0, 0)}
+
+
 def test_fingerprint_groups_match_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(400)]
