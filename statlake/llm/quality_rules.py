@@ -13,6 +13,8 @@ inside the row.  Only the bucket counts are shuffled.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,29 +102,33 @@ def base_figures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
-def bucket_weights(docs: DataFrame, trusted: Column, *, text_col: str = "text",
-                   buckets: int = BUCKETS, smoothing: float = 4.0) -> Column:
+def bucket_counts(docs: DataFrame, *, text_col: str = "text", buckets: int = BUCKETS) -> list[int]:
+    """How many n-grams of all texts fall into each bucket: ``buckets`` numbers, whatever the corpus."""
+    numbers = docs.select(F.explode(ngram_buckets(words_of(F.col(text_col)), buckets)).alias("bucket"))
+    counts = [0] * buckets
+    for bucket, n in numbers.groupBy("bucket").agg(F.count(F.lit(1))).collect():
+        counts[bucket] = n
+    return counts
+
+
+def log_ratios(raw: list[int], good: list[int], smoothing: float = 4.0) -> Column:
     """An array constant that holds the log-ratio of every bucket, to four decimals.
 
-    Counts cover all rows of ``docs`` (raw) and those where ``trusted`` holds;
-    ``smoothing`` is added to every bucket of both.  With no trusted row all
-    weights are 0, so the scores decide nothing.
+    ``smoothing`` is added to every bucket of both counts.  With no trusted
+    text all weights are 0, so the scores decide nothing.
     """
-    counted = docs.select(F.coalesce(trusted, F.lit(False)).alias("good"),
-                          F.explode(ngram_buckets(words_of(F.col(text_col)), buckets)).alias("bucket"))
-    none = docs.sparkSession.range(buckets).select(
-        F.col("id").cast("int").alias("bucket"), F.lit(0).cast("long").alias("raw"), F.lit(0).cast("long").alias("good"))
-    both = (counted.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count_if("good").alias("good"))
-            .unionByName(none).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
-    gathered = both.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("all"),
-                        F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"))
     # Raw counts shrink to the trusted part's size, so that both carry the same smoothing and
     # a bucket with little evidence weighs little.
-    share = F.coalesce(F.try_divide("n_good", "n_raw"), F.lit(0.0))
-    ratio = lambda b: F.log((b["good"] + smoothing) / (b["raw"] * share + smoothing))
-    # ``buckets`` numbers whatever the corpus; Spark folds the text into one array literal.
-    numbers = gathered.select(F.to_json(F.transform("all", lambda b: F.round(ratio(b), 4)))).first()[0]
-    return F.from_json(F.lit(numbers), "array<double>")
+    share = sum(good) / max(sum(raw), 1)
+    ratios = [round(math.log((g + smoothing) / (r * share + smoothing)), 4) for r, g in zip(raw, good)]
+    return F.from_json(F.lit(json.dumps(ratios)), "array<double>")  # Spark folds the text into one array literal
+
+
+def bucket_weights(docs: DataFrame, trusted: Column, *, text_col: str = "text",
+                   buckets: int = BUCKETS, smoothing: float = 4.0) -> Column:
+    """``log_ratios`` between the rows where ``trusted`` holds and all rows of ``docs``."""
+    raw, good = (bucket_counts(d, text_col=text_col, buckets=buckets) for d in (docs, docs.where(trusted)))
+    return log_ratios(raw, good, smoothing)
 
 
 def judge(docs: DataFrame, weights: Column, *, text_col: str = "text", buckets: int = BUCKETS,
@@ -149,18 +155,21 @@ def judge(docs: DataFrame, weights: Column, *, text_col: str = "text", buckets:
     return docs.withColumn("quality", let(let(words_of(F.col(text_col)), figures), verdict))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, *, max_trusted: int = 50_000) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, *, block_ids: int = 1_000_000) -> DataFrame:
     """``judge`` with weights counted from ``docs``.
 
-    Trusted are documents labelled as good and not toxic; beyond
-    ``max_trusted`` of them a choice by a hash of the id.  The raw counts cover
-    every document.
+    Trusted are all documents labelled as good and not toxic.  Their ids are
+    sent to the executors in blocks of about ``block_ids``, one after the other,
+    so that texts are counted where they are read; each block reads ``docs`` once.
     """
     good = (labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
-            .select(F.col("doc_id").alias("_good")).distinct().orderBy(F.xxhash64("_good"), "_good").limit(max_trusted))
-    # at most max_trusted ids are sent to the executors
-    marked = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left")
-    return judge(docs, bucket_weights(marked, F.col("_good").isNotNull()))
+            .select(F.col("doc_id").alias("_good")).distinct())
+    blocks, trusted = math.ceil(good.count() / block_ids), [0] * BUCKETS
+    for block in range(blocks):
+        ids = F.broadcast(good.where(F.pmod(F.xxhash64("_good"), F.lit(blocks)) == block))
+        found = bucket_counts(docs.join(ids, F.col("doc_id") == F.col("_good"), "left_semi"))
+        trusted = [a + b for a, b in zip(trusted, found)]
+    return judge(docs, log_ratios(bucket_counts(docs), trusted))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

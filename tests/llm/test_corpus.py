@@ -151,6 +151,13 @@ def test_quality_figures_match_brute_force(docs, rows):
         assert not (q.kept and q.base_failed)
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    for options in ({}, {"block_ids": 25_000}):  # all texts are trusted, so no word tells them apart from the rest
+        assert quality_rules.judge_documents(docs, labels, **options).where("quality.score != 0").count() == 0
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     rng = random.Random(4)
     item = [f"q{i}" for i in range(30)]
