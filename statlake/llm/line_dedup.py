@@ -253,7 +253,7 @@ def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
     order = np.argsort(entries["key"])
     first = np.append(_first_of(entries["key"][order]), True) if len(order) else np.ones(1, bool)
     entries = entries[order[~(first[:-1] & first[1:])]]  # most keys belong to one line only
-    same = ("key", "sketch", "n", "at")  # sets with one sketch meet at its home
+    same = ("key", "sketch", "half", "n", "at")  # sets with one sketch meet at its home
     entries = entries[np.lexsort([entries[c] for c in ("doc", *reversed(same))])]
     entries = entries[_first_of(*(entries[c] for c in same))] if len(entries) else entries
     entries = entries[np.lexsort((entries["sketch"], entries["doc"], entries["key"]))]

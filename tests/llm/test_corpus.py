@@ -95,6 +95,16 @@ def test_repeats_of_short_lines_are_found(spark):
     assert found == {(1, 1): (0, 0), (1, 3): (0, 1), (2, 0): (0, 2), (2, 1): (0, 3), (3, 0): (0, 0)}
 
 
+def test_long_lines_with_equal_sketches_keep_their_own_partners():
+    far = (1 << 10) - 1  # ten bits, the most in which two similar sets of 50 words can differ
+    entries = line_dedup._record(line_dedup.ENTRY, key=[7] * 3, sketch=[0, 0, far], half=[1 << 40, 0, 0], doc=[0, 1, 2],
+                                 n=[50] * 3, at=[0] * 3)
+    assert [bool(line_dedup._may_match(entries[k:k + 1], entries[2:], .8)[0]) for k in (0, 1)] == [False, True]
+    marks = line_dedup._promising(entries, .8)
+    rooms = [set(marks["room"][marks["sketch"] == sketch].tolist()) for sketch in (0, far)]
+    assert rooms[0] & rooms[1]
+
+
 def test_fingerprint_groups_match_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(400)]
