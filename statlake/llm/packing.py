@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlake.llm.tokens import encoder, rank_file, share_ranks
+from statlake.llm.tokens import encoder, rank_file, share_ranks, token_ids
 from statlake.session import new_work_dir
 from statlake.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def tokenize(docs: DataFrame, path: str, *, ranks: str, id_col: str = "doc_id",
         for batch in batches:
             for first in range(0, batch.num_rows, _BATCH_TEXTS):
                 piece = batch.slice(first, _BATCH_TEXTS)
-                ids = [np.array(tokenizer.encode_ordinary(text or "") + [end_id], kind).tobytes()
+                ids = [np.array(token_ids(tokenizer, text) + [end_id], kind).tobytes()
                        for text in piece.column(1).to_pylist()]
                 counts = np.array([len(x) for x in ids], np.int64) // kind.itemsize
                 starts = before + np.cumsum(counts) - counts

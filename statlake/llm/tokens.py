@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 #: How text is cut before merging: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """Path of a rank file in the folder that ``TOKENIZER_DIR`` names."""
@@ -25,8 +28,13 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The ids of a text; like the published tokenizer, this reads ``END_OF_TEXT`` in a text as one token."""
+    return tokenizer.encode(text or "", allowed_special="all")
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder of a rank file's content; special tokens' strings are ordinary text."""
+    """The encoder of a rank file's content and the special token ``END_OF_TEXT``."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})

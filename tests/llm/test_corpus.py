@@ -199,11 +199,10 @@ def test_packed_sequences_give_every_token_back(docs, rows):
 def test_token_ids_equal_the_published_tokenizer(rows):
     tokenizers = pytest.importorskip("tokenizers")
     published = tokenizers.Tokenizer.from_file(tokens.rank_file("byte_bpe_50k.json"))
-    published.encode_special_tokens = True
     with open(tokens.rank_file(), "rb") as file:
         encoder = tokens.encoder(file.read())
     for text in [t for _, t, *_ in rows if t][:40] + ["<|endoftext|> it's\n\n 12,5 ünï", "  a  "]:
-        assert encoder.encode_ordinary(text) == published.encode(text, add_special_tokens=False).ids
+        assert tokens.token_ids(encoder, text) == published.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_are_stitched_across_blocks(spark, scratch_dir):
