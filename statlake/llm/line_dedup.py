@@ -29,7 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.wordhash import WHITE_SPACE, byte_set, find_words, mix, text_chunks
@@ -48,12 +48,12 @@ _FLUSH = 1 << 21
 _PACKED = "bucket int, kind int, data binary, words binary"
 SET, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
-    SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
+    SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i8"), ("n", "<i4")]),
     ENTRY: np.dtype([("key", "<u8"), ("sketch", "<u8"), ("half", "<u8"), ("doc", "<i8"),
                      ("n", "<i4"), ("at", "<i4")]),
     MARK: np.dtype([("sketch", "<u8"), ("room", "<u8")]),
-    GONE: np.dtype([("doc", "<i8"), ("line", "<i4"), ("by_doc", "<i8"), ("by_line", "<i4")]),
-    LINE: np.dtype([("room", "<u8"), ("doc", "<i8"), ("line", "<i4"), ("n", "<i4")]),
+    GONE: np.dtype([("doc", "<i8"), ("line", "<i8"), ("by_doc", "<i8"), ("by_line", "<i8")]),
+    LINE: np.dtype([("room", "<u8"), ("doc", "<i8"), ("line", "<i8"), ("n", "<i4")]),
 }
 
 
@@ -100,7 +100,10 @@ def _varied(n: np.ndarray, threshold: float) -> np.ndarray:
 
 @dataclass
 class Lines:
-    """Word sets of lines: ``n`` words each in ``words``, one set after the other, rarest word first."""
+    """Word sets of lines: ``n`` words each in ``words``, one set after the other, rarest word first.
+
+    ``line`` holds the line number and, above its 32 bits, the row's place among those of one id.
+    """
 
     words: np.ndarray
     n: np.ndarray
@@ -108,7 +111,8 @@ class Lines:
     line: np.ndarray
 
     @classmethod
-    def of_texts(cls, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, ranks: np.ndarray) -> Lines:
+    def of_texts(cls, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, copies: np.ndarray,
+                 ranks: np.ndarray) -> Lines:
         """All lines with a word."""
         words = find_words(data, offsets, _SPACE)
         breaks = np.concatenate([[0], np.cumsum(data == 10)])
@@ -120,7 +124,7 @@ class Lines:
         code = code[_first_of(code)]
         row = words.row[first]
         return cls(code.astype(np.uint32), np.bincount((code >> np.uint64(32)).astype(np.int64), minlength=len(count)),
-                   ids[row], place[first] - breaks[offsets[row]])
+                   ids[row], (copies[row] << 32) + place[first] - breaks[offsets[row]])
 
     @classmethod
     def joined(cls, parts: list[Lines]) -> Lines:
@@ -326,24 +330,55 @@ def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarr
     return _record(GONE, doc=lines["doc"][gone], line=lines["line"][gone], by_doc=by["doc"], by_line=by["line"])
 
 
-def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
-                  buckets: int | None = None) -> DataFrame:
+def _number_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_copy``, the place of a row among those that share its id.
+
+    Rows are ordered by their texts, so every reading of ``docs`` gives a text the
+    same places.  Only rows with a repeated id are shuffled.
+    """
+    repeated = (docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_repeated"))
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_repeated"))
+    single = F.lit(0).cast("long")
+    if repeated.isEmpty():
+        return docs.withColumn("_copy", single)
+    place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col)) - 1
+    same = F.col(id_col) == F.col("_repeated")
+    return (docs.join(repeated, same, "left_anti").withColumn("_copy", single)
+            .unionByName(docs.join(repeated, same, "left_semi").withColumn("_copy", place.cast("long"))))
+
+
+def _number(line: str) -> Column:
+    return F.col(line).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
+def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Lines whose word set is similar to that of an earlier line, in this or another document.
 
     Returns the id, ``line`` (from 0), and an earlier line like it as
     ``by_doc`` and ``by_line``.  Lines are ordered by id and place; every line
     counts as earlier, removed or not.  Lines without a word
     and rows with a null id or text take no part.  Rows that share an id are
-    taken as one document.  ``threshold`` must be over 0.5.
+    documents of their own, one after the other; a line that only repeats the
+    line of the same id and number is not listed.
 
-    ``buckets`` sets how finely word sets and keys are divided; one bucket must
-    fit into a task's memory (default: one per shuffle partition).
+    Options: ``threshold`` (0.8) must be over 0.5; ``buckets`` sets how finely
+    word sets and keys are divided; one bucket must fit into a task's memory
+    (default: one per shuffle partition).
     """
+    found = _find(_number_copies(docs, id_col, text_col), id_col, text_col, **options)
+    return (found.select("doc", _number("line").alias("line"), "by_doc", _number("by_line").alias("by_line"))
+            .where("doc != by_doc or line != by_line")
+            .groupBy(F.col("doc").alias(id_col), "line").agg(F.min(F.struct("by_doc", "by_line")).alias("by"))
+            .select(id_col, "line", "by.*"))
+
+
+def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, buckets: int | None = None) -> DataFrame:
+    """``doc``, ``line``, ``by_doc`` and ``by_line`` of similar lines, with lines as in ``Lines``; some come repeatedly."""
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranks = word_ranks(docs, text_col)
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), "_copy")
 
     def send(held: list[Lines]) -> Iterator[pa.RecordBatch]:
         lines = Lines.joined(held)
@@ -365,9 +400,10 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, copies = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for base, data, offsets in text_chunks(batch.column(1)):
-                held.append(Lines.of_texts(data, offsets, ids[base:base + len(offsets) - 1], ranks.value))
+                rows = slice(base, base + len(offsets) - 1)
+                held.append(Lines.of_texts(data, offsets, ids[rows], copies[rows], ranks.value))
                 size += len(held[-1].words)
                 if size > _FLUSH:
                     yield from send(held)
@@ -400,9 +436,7 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     sets = texts.mapInArrow(index, _PACKED)
     marked = sets.groupBy("bucket").applyInArrow(filtered, _PACKED)
     lines = sets.groupBy("bucket").cogroup(marked.groupBy("bucket")).applyInArrow(with_words, _PACKED)
-    found = lines.groupBy("bucket").applyInArrow(verified, "doc long, line int, by_doc long, by_line int")
-    return (found.groupBy(F.col("doc").alias(id_col), "line").agg(F.min(F.struct("by_doc", "by_line")).alias("by"))
-            .select(id_col, "line", "by.*"))
+    return lines.groupBy("bucket").applyInArrow(verified, "doc long, line long, by_doc long, by_line long")
 
 
 def remove_similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -410,11 +444,14 @@ def remove_similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     A text of which no line is left is empty.
     """
-    found = materialize(similar_lines(docs, id_col=id_col, text_col=text_col, **options))
-    gone = found.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set("line").alias("_gone"))
+    numbered = _number_copies(docs, id_col, text_col)
+    found = materialize(_find(numbered, id_col, text_col, **options).select("doc", "line").distinct())
+    gone = (found.groupBy(F.col("doc").alias("_id"), F.shiftright("line", 32).alias("_row"))
+            .agg(F.collect_set(_number("line")).alias("_gone")))
     left = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return docs.join(gone, F.col(id_col) == F.col("_id"), "left").withColumn(text_col, text).select(docs.columns)
+    own = (F.col(id_col) == F.col("_id")) & (F.col("_copy") == F.col("_row"))
+    return numbered.join(gone, own, "left").withColumn(text_col, text).select(docs.columns)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_repeats_of_short_lines_are_found(spark):
     assert found == {(1, 1): (0, 0), (1, 3): (0, 1), (2, 0): (0, 2), (2, 1): (0, 3), (3, 0): (0, 0)}
 
 
+def test_rows_that_share_an_id_keep_the_first_of_their_lines(spark):
+    rows = [(1, "a b c\nd e f"), (1, "a b c\nd e f"), (2, "x y z\np q r"), (2, "a b c\nk l m"), (3, "p q r"), (None, "a b c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((r.doc_id or 0, r.text) for r in line_dedup.remove_similar_lines(frame).collect())
+    assert left == [(0, "a b c"), (1, ""), (1, "a b c\nd e f"), (2, "k l m"), (2, "x y z\np q r"), (3, "")]
+    assert {(r.doc_id, r.line) for r in line_dedup.similar_lines(frame).collect()} == {(2, 0), (3, 0)}
+
+
 def test_long_lines_with_equal_sketches_keep_their_own_partners():
     far = (1 << 10) - 1  # ten bits, the most in which two similar sets of 50 words can differ
     entries = line_dedup._record(line_dedup.ENTRY, key=[7] * 3, sketch=[0, 0, far], half=[1 << 40, 0, 0], doc=[0, 1, 2],
