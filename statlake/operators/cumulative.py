@@ -12,7 +12,7 @@ a window over ``(group, bucket)`` plus its offset.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.session import materialize
@@ -66,29 +66,40 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str,
           for c in sum_cols])
 
 
-def global_rank(df: DataFrame, order_col: str, descending: bool = True,
-                tie_cols: list[str] | None = None, rank_col: str = "rank",
-                num_buckets: int | None = None) -> DataFrame:
-    """Dense 1-based position of every row in ``order_col`` order, ties
-    broken by ``tie_cols`` ascending, without a single-partition window.
+def number_in_order(df: DataFrame, order: list[Column], out_col: str,
+                    group_cols: list[str] | None = None) -> DataFrame:
+    """Add ``out_col``, the 0-based place of every row in ``order``, counted per
+    group if ``group_cols`` are given; ``order`` must then begin with them.
 
-    Rows are bucketed by approximate quantiles of ``order_col``; equal values
-    share a bucket, so a bucket-local ``row_number`` plus the sizes of the
-    buckets ahead gives the global position.
+    Spark cuts the table into ranges of the whole order, so rows that agree in
+    its first columns are split by the later ones.  The sorted ranges are
+    written once: places come from the written copy, whose ranges cannot
+    change any more, and from the sizes of the ranges ahead.  Cutting reads
+    ``df`` twice; pass a written table where that is costly.
     """
-    df = materialize(df)
-    spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie_cols = tie_cols or []
-    bucketed = value_buckets(df, order_col, n)
-    sizes = bucketed.groupBy(_B).agg(F.count("*").alias("__size"))
-    bucket_order = F.col(_B).desc() if descending else F.col(_B).asc()
-    ahead = sizes.select(_B, F.coalesce(
-        F.sum("__size").over(Window.orderBy(bucket_order)
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("__ahead"))
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    within = Window.partitionBy(_B).orderBy(order, *[F.col(c).asc() for c in tie_cols])
-    return (bucketed.join(F.broadcast(ahead), on=_B)
-            .withColumn(rank_col, (F.row_number().over(within) + F.col("__ahead")).cast("long"))
-            .drop(_B, "__ahead"))
+    groups = group_cols or []
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("__row", F.monotonically_increasing_id()))
+    # The upper bits of the row number are the number of the range.
+    placed = placed.withColumn("__range", F.shiftright("__row", 33))
+    ahead = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("__range", *groups).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__size"))
+    shifts = sizes.select(
+        F.col("__range").alias("__of"), *[F.col(c).alias(f"__of_{c}") for c in groups],
+        (F.coalesce(F.sum("__size").over(ahead), F.lit(0)) - F.col("__first")).alias("__shift"))
+    same = F.col("__range") == F.col("__of")
+    for c in groups:
+        same &= F.col(c).eqNullSafe(F.col(f"__of_{c}"))
+    if not groups:
+        shifts = F.broadcast(shifts)  # one row per range
+    return placed.join(shifts, same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(out_col))
+
+
+def global_rank(df: DataFrame, order_col: str, descending: bool = True,
+                tie_cols: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
+    """Dense 1-based position of every row in ``order_col`` order, ties
+    broken by ``tie_cols`` ascending, however many rows are equal in
+    ``order_col``."""
+    first = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    placed = number_in_order(df, [first, *[F.col(c).asc() for c in tie_cols or []]], rank_col)
+    return placed.withColumn(rank_col, F.col(rank_col) + 1)

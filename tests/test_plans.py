@@ -2,7 +2,9 @@
 
 import re
 
-from statlake.operators.cumulative import value_buckets
+from pyspark.sql import functions as F
+
+from statlake.operators.cumulative import global_rank, number_in_order, value_buckets
 from statlake.plans import churn, deals, scores
 
 
@@ -48,3 +50,24 @@ def test_bucket_count_follows_the_request(spark):
 def test_latest_version_is_partially_aggregated(spark, sf001):
     plan = _plan(deals.deal_commission_moments(spark, sf001))
     assert "partial_max_by" in plan
+
+
+def test_rows_of_equal_score_are_ranked_by_several_tasks(spark):
+    rows = spark.range(20_000, numPartitions=6).select(F.pmod(F.col("id") * 7919, F.lit(20_000)).alias("key"),
+                                                       F.when(F.col("id") % 50 == 0, F.col("id") % 3 - 1.0).otherwise(0.5).alias("score"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would share a task
+    try:
+        ranked = global_rank(rows, "score", tie_cols=["key"]).withColumn("task", F.spark_partition_id())
+        assert max(r["count"] for r in ranked.groupBy("task").count().collect()) < 6_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = [(-r.score, r.key) for r in ranked.orderBy("rank").collect()]
+    assert found == sorted(found)
+    assert ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first() == (1, 20_000, 20_000)
+
+
+def test_rows_are_numbered_within_groups(spark):
+    rows = spark.createDataFrame([(g, k) for g in (None, "a", "b") for k in range(40)], "g string, k int").repartition(5)
+    placed = number_in_order(rows, [F.col("g"), F.col("k")], "at", ["g"])
+    assert placed.where("at != k").isEmpty() and placed.count() == 120
+    assert number_in_order(rows.limit(0), [F.col("k")], "at").count() == 0
