@@ -66,6 +66,22 @@ def lower_ascii() -> np.ndarray:
     return table
 
 
+class ByteHashes:
+    """Hashes of any slices of one byte array, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _BYTE_POWERS.upto(len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * up[:-1], out=self.total[1:])
+
+    def slices(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.down[start])
+
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every position that has as many."""
+        return mix((self.total[size:] - self.total[:-size]) * self.down[:len(self.total) - size])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: hashes, owning row and byte range."""
