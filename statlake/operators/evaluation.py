@@ -8,6 +8,11 @@ aggregation over the scored rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +72,68 @@ def area_under_roc(df: DataFrame, group_cols: list[str], label_col: str = "label
         F.col("negatives").cast("long").alias("negatives"))
 
 
+def auc_bootstrap(df: DataFrame, group_cols: list[str], label_col: str = "label", score_col: str = "score",
+                  replicates: int = 200, seed: int = 37, interval: float = 0.95) -> DataFrame:
+    """Exact AUC per group with its bootstrap ``std_error`` and interval (``ci_low``, ``ci_high``).
+
+    Every replicate draws positives and negatives with replacement, on average as
+    many as there are: a row is drawn Poisson(1) times, so the n equal rows
+    behind one score together Poisson(n) times.  Draws follow from the seed,
+    the group and the score alone.
+
+    All replicates come from one sorted pass over the distinct scores: each range
+    of scores adds up its own wins and its class totals per replicate, and the
+    ranges, few as they are, are then put together in order.  Replicates without
+    one of the classes are left out, as are groups without one.
+    """
+    counts = score_counts(df, group_cols, label_col, score_col)
+    keyed = counts.select(F.to_json(F.struct(*group_cols), {"ignoreNullFields": "false"}).alias("__group"), "score", "pos",
+                          "neg", F.xxhash64(F.lit(seed), *group_cols, "score").alias("__seed"))
+    order = [F.col("__group"), F.col("score")]
+    totals = ["pos", "neg", "wins"]
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, sums = None, None
+        for batch in batches:
+            for name, pos, neg, own_seed in zip(*(c.to_pylist() for c in batch.columns)):
+                if name != group:
+                    if group is not None:
+                        yield row(group, sums)
+                    group, sums = name, np.zeros((3, replicates + 1))
+                draw = np.random.Generator(np.random.Philox(key=own_seed % (1 << 64)))
+                p = np.append(pos, draw.poisson(pos, replicates))  # the first column counts the rows as they are
+                n = np.append(neg, draw.poisson(neg, replicates))
+                sums[2] += p * (sums[1] + n / 2)
+                sums[0] += p
+                sums[1] += n
+        if group is not None:
+            yield row(group, sums)
+
+    def row(group: str, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"__group": [group], **{c: [s] for c, s in zip(totals, sums)}})
+
+    def combine(ranges: pd.DataFrame) -> pd.DataFrame:
+        pos, neg, wins = np.zeros((3, replicates + 1))
+        for r in ranges.sort_values("__range").itertuples(index=False):
+            wins += r.wins + r.pos * neg
+            pos, neg = pos + r.pos, neg + r.neg
+        auc = np.divide(wins, pos * neg, out=np.full(len(wins), np.nan), where=pos * neg > 0)
+        drawn = auc[1:][~np.isnan(auc[1:])]
+        tail = (1 - interval) / 2
+        low, high = np.quantile(drawn, [tail, 1 - tail]) if len(drawn) else (None, None)
+        return pd.DataFrame({"__group": ranges["__group"][:1], "auc": auc[0],
+                             "std_error": drawn.std(ddof=1) if len(drawn) > 1 else None, "ci_low": low, "ci_high": high})
+
+    ranges = (keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("__group", "pos", "neg", "__seed")
+              .mapInArrow(resample, "__group string, " + ", ".join(f"{c} array<double>" for c in totals))
+              .withColumn("__range", F.spark_partition_id()))
+    found = ranges.groupBy("__group").applyInPandas(
+        combine, "__group string, auc double, std_error double, ci_low double, ci_high double")
+    groups = F.from_json("__group", df.select(*group_cols).schema)
+    return found.where(F.col("auc").isNotNull() & ~F.isnan("auc")).select(groups.alias("__g"), "*").select(
+        "__g.*", "auc", "std_error", "ci_low", "ci_high")
+
+
 def _ratio(num, den):
     return F.when(den != 0, num.cast("double") / den)
 

@@ -37,8 +37,9 @@ def regex_tokenize(df: DataFrame, col: str, out_col: str = "tokens",
     (``ml.feature.RegexTokenizer`` with ``minTokenLength=1``); null stays
     null."""
     tok = RegexTokenizer(inputCol="__text", outputCol="__tokens", pattern=pattern,
-                         gaps=True, toLowercase=True, minTokenLength=1)
-    filled = df.withColumn("__text", F.coalesce(F.col(col), F.lit("")))
+                         gaps=True, toLowercase=False, minTokenLength=1)
+    # The stage itself would lower-case by the rules of the machine's language.
+    filled = df.withColumn("__text", F.lower(F.coalesce(F.col(col), F.lit(""))))
     return tok.transform(filled).withColumn(
         out_col, F.when(F.col(col).isNotNull(), F.col("__tokens"))).drop("__text", "__tokens")
 

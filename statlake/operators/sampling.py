@@ -8,6 +8,8 @@ after an executor loss.  Tables without a key use the Parquet row identity
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,11 @@ def stratified(df: DataFrame, strata_col: str, fractions: dict, seed: int, keys)
     return df.where(uniform(seed, keys) < frac)
 
 
+def rounded_up(n: Column, fraction: float) -> Column:
+    """``ceil(fraction * n)`` for the fraction as written: 0.07 of 100 rows are 7, not 8."""
+    return F.ceil(n * F.lit(Decimal(str(fraction)))).cast("long")
+
+
 def stratified_exact(df: DataFrame, strata_col: str, wanted: Column, seed: int,
                      id_col: str, buckets: int = 4096) -> DataFrame:
     """Exactly ``wanted`` rows of every stratum, the ones with the lowest seeded

@@ -139,27 +139,24 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
     ``ml.stat.Correlation`` accumulates the covariance in one distributed
     pass and returns the d x d matrix, which becomes one row per ordered
-    pair, null where a column is constant (Spark reports NaN there).
+    pair, null where a column is constant.  Columns are centred and scaled
+    first, so that one that varies very little beside its size still counts.
     """
     complete = df.where(F.expr(" AND ".join(
         f"({c} IS NOT NULL AND NOT isnan({c}))" for c in cols)))
-    vectors = VectorAssembler(inputCols=cols, outputCol="__v", handleInvalid="keep") \
-        .transform(complete.select(*[F.col(c).cast("double") for c in cols]))
+    numbers = complete.select(*[F.col(c).cast("double").alias(c) for c in cols])
     d = len(cols)
-    if vectors.limit(2).count() < 2:
-        m = np.full((d, d), np.nan)
-    else:
-        m = Correlation.corr(vectors, "__v", "pearson").head()[0].toArray()
-    constant = [d > 1 and all(np.isnan(m[i, j]) for j in range(d) if j != i) for i in range(d)]
-    rows = []
-    for i in range(d):
-        for j in range(d):
-            v = m[i, j]
-            if i == j:
-                v = None if constant[i] or np.isnan(v) else 1.0
-            else:
-                v = None if np.isnan(v) else float(v)
-            rows.append((i, j, cols[i], cols[j], v))
+    bounds = numbers.agg(*[f(c).alias(f"{name}{k}") for k, c in enumerate(cols)
+                           for name, f in (("low", F.min), ("high", F.max), ("mean", F.avg))]).first()
+    varies = [k for k in range(d) if bounds[f"low{k}"] is not None and bounds[f"low{k}"] < bounds[f"high{k}"]]
+    m = np.full((d, d), np.nan)
+    if varies:
+        scaled = numbers.select(*[((F.col(cols[k]) - bounds[f"mean{k}"]) / (bounds[f"high{k}"] - bounds[f"low{k}"]))
+                                  .alias(cols[k]) for k in varies])
+        vectors = VectorAssembler(inputCols=[cols[k] for k in varies], outputCol="__v").transform(scaled)
+        m[np.ix_(varies, varies)] = Correlation.corr(vectors, "__v", "pearson").head()[0].toArray()
+        m[varies, varies] = 1.0
+    rows = [(i, j, cols[i], cols[j], None if np.isnan(m[i, j]) else float(m[i, j])) for i in range(d) for j in range(d)]
     return df.sparkSession.createDataFrame(
         rows, "i int, j int, feature_i string, feature_j string, value double")
 
@@ -222,6 +219,42 @@ def chisq_independence(df: DataFrame, a: str, b: str,
               .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
 
+def chisq_features(rows: DataFrame, num_features: int) -> DataFrame:
+    """Pearson's independence test of every position of sparse rows and their ``label``.
+
+    ``rows`` has ``label``, ``feature_indices`` and ``feature_values``; positions that a
+    row does not list are 0.  Only non-zero entries are counted, per position,
+    value and label.  The cells of value 0 follow from those counts: over all
+    labels, their squares over the label's rows c add up to
+    n - 2 (entries) + sum of (entries of the label)^2 / c.  One more entry per row
+    counts the labels in the same pass.
+    """
+    rows_entry = num_features
+    entries = rows.select("label", F.explode(F.arrays_zip(
+        F.concat("feature_indices", F.array(F.lit(rows_entry))).alias("feature"),
+        F.concat("feature_values", F.array(F.lit(1.0))).alias("value"))).alias("e")).select("label", "e.*")
+    cells = materialize(entries.where("value != 0").groupBy("feature", "value", "label").agg(F.count("*").alias("o")))
+    sizes = cells.where(F.col("feature") == rows_entry).select("label", F.col("o").alias("of_label"))
+    n, labels = sizes.agg(F.coalesce(F.sum("of_label"), F.lit(0)), F.count("*")).first()
+    cells = cells.where(F.col("feature") != rows_entry)
+    by_value = cells.groupBy("feature", "value").agg(F.sum("o").alias("of_value"))
+    listed = (cells.join(by_value, ["feature", "value"]).join(sizes, "label").groupBy("feature")
+              .agg(F.sum(F.col("o") / F.col("of_value") * F.col("o") / F.col("of_label")).alias("q"),
+                   F.sum("o").alias("entries"), F.count_distinct("value").alias("values")))
+    by_label = cells.groupBy("feature", "label").agg(F.sum("o").alias("o")).join(sizes, "label")
+    squares = by_label.groupBy("feature").agg(F.sum(F.col("o") / F.col("of_label") * F.col("o")).alias("squares"))
+    zeros = F.lit(n) - F.col("entries")
+    zero_part = F.when(zeros > 0, (zeros - F.col("entries") + F.col("squares")) / zeros).otherwise(0.0)
+    dof = ((F.col("values") + (zeros > 0).cast("int") - 1) * (labels - 1)).cast("int")
+    tested = listed.join(squares, "feature").select(
+        "feature", dof.alias("degrees_of_freedom"),
+        F.when(dof > 0, F.greatest((F.col("q") + zero_part - 1) * n, F.lit(0.0))).otherwise(0.0).alias("statistic"))
+    every = rows.sparkSession.range(num_features if n else 0).select(F.col("id").cast("int").alias("feature"))
+    return (every.join(tested, "feature", "left").fillna(0, ["statistic", "degrees_of_freedom"])
+            .select("feature", "statistic", "degrees_of_freedom")
+            .withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom")))
+
+
 def value_counts(df: DataFrame, col: str) -> tuple[DataFrame, int, float | None]:
     """Distinct present values ``x`` of a column with their number ``c``, written
     once, the number of values and their mean (null without any)."""

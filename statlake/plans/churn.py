@@ -14,7 +14,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
-from pyspark.ml.feature import (OneHotEncoder, StandardScaler, StringIndexer,
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,7 +250,7 @@ def customer_stratified_exact_sample(spark: SparkSession, data_dir: str,
     """Exactly ceil(fraction * n) random customers of every nationality."""
     df = _nationality(_customers(spark, data_dir)).where(
         F.col("nationality").isNotNull()).select("customer_id", "nationality")
-    return sa.stratified_exact(df, "nationality", F.ceil(F.col("n") * F.lit(float(fraction))), seed,
+    return sa.stratified_exact(df, "nationality", sa.rounded_up(F.col("n"), fraction), seed,
                                "customer_id")
 
 
@@ -267,7 +267,7 @@ def churn_balanced_sample(spark: SparkSession, data_dir: str, fractions: dict[in
     if fractions is None:
         wanted = F.lit(df.groupBy("churn").count().agg(F.min("count")).first()[0])
     else:
-        wanted = F.coalesce(*[F.when(F.col("churn") == label, F.ceil(F.col("n") * F.lit(float(f))))
+        wanted = F.coalesce(*[F.when(F.col("churn") == label, sa.rounded_up(F.col("n"), f))
                               for label, f in fractions.items()], F.lit(0))
     return sa.stratified_exact(df, "churn", wanted, seed, "customer_id")
 
@@ -349,14 +349,24 @@ def _tree_rows(spark, data_dir) -> DataFrame:
 
 
 def churn_tree_model(spark: SparkSession, data_dir: str):
-    rows = _tree_rows(spark, data_dir)
+    return fit_churn_tree(_tree_rows(spark, data_dir))
+
+
+def fit_churn_tree(rows: DataFrame, max_bins: int = 32):
+    """Fit the churn tree on the training part of ``rows``; returns (model, train, test).
+
+    A tree tells at most ``max_bins`` categories apart.  With more nationalities
+    than that, their place by frequency counts as a number instead.
+    """
     train, test = _split(rows)
+    index = StringIndexer(inputCol="nationality", outputCol="nat_idx",
+                          stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
+    as_number = SQLTransformer(statement="SELECT *, nat_idx + 0.0D AS nat_place FROM __THIS__")  # drops the category list
+    nationality = "nat_idx" if len(index.labels) < max_bins else "nat_place"
     pipe = Pipeline(stages=[
-        StringIndexer(inputCol="nationality", outputCol="nat_idx",
-                      stringOrderType="frequencyDesc", handleInvalid="keep"),
-        VectorAssembler(inputCols=["nat_idx", *FIGURES], outputCol="features"),
+        index, as_number, VectorAssembler(inputCols=[nationality, *FIGURES], outputCol="features"),
         DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5,
-                               maxBins=32, impurity="gini", seed=SPLIT_SEED),
+                               maxBins=max_bins, impurity="gini", seed=SPLIT_SEED),
     ]).fit(train)
     return pipe, train, test
 

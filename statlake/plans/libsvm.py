@@ -10,8 +10,9 @@ same for all of them.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statlake.functions.distributions import chi2_sf_udf
 from statlake.session import materialize, new_work_dir
 from statlake.operators import evaluation as ev
 from statlake.operators import models as mo
 from statlake.operators import sampling as sa
+from statlake.operators import stats as st
 from statlake.sources import read_table, write_table
 from statlake.sources.libsvm import (exploded_entries, parse_libsvm_lines, read_vectors,
                                      write_vectors)
@@ -43,10 +44,35 @@ def _parsed(spark: SparkSession, data_dir: str):
     return parse_libsvm_lines(read_table(spark, data_dir, "libsvm_lines"), NUM_FEATURES)
 
 
+#: Where each session keeps the parsed rows of each state of a table.
+_stored: dict[tuple[str, str, str], str] = {}
+
+
+def stored_rows(spark: SparkSession, data_dir: str) -> str:
+    """Path of the parsed valid lines, written once per session and state of the table.
+
+    The state is told by the names, sizes and times of the table's files, so new
+    or replaced files are parsed anew.
+    """
+    lines = read_table(spark, data_dir, "libsvm_lines")
+    files = lines.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    key = (spark.sparkContext.applicationId, data_dir, str(state))
+    if key not in _stored:
+        rows, _ = parse_libsvm_lines(lines, NUM_FEATURES)
+        _stored[key] = write_vectors(rows, os.path.join(new_work_dir(spark, "libsvm-rows"), "rows"), KEYS)
+    return _stored[key]
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows with ``VectorUDT`` features, for learners."""
+    return read_vectors(spark, stored_rows(spark, data_dir), KEY_SCHEMA)
+
+
 def libsvm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines as label plus 0-based sparse features."""
-    rows, _ = _parsed(spark, data_dir)
-    return rows
+    features = [F.col(f"features.{c}").alias(f"feature_{c}") for c in ("size", "indices", "values")]
+    return spark.read.parquet(stored_rows(spark, data_dir)).select(*KEYS, "label", *features)
 
 
 def libsvm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,74 +96,68 @@ def _positions(spark: SparkSession) -> DataFrame:
 
 def libsvm_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per position: count, min, max, mean, sample variance, non-zeros, L1
-    and L2 norms, absent positions counting as 0."""
-    rows = materialize(libsvm_ingest(spark, data_dir))
+    and L2 norms, absent positions counting as 0.
+
+    The variance combines that of the listed values with their distance from the
+    zeros, which keeps its digits however large the values are."""
+    rows = libsvm_ingest(spark, data_dir)
     n = rows.count()
-    ent = exploded_entries(rows)
-    per = ent.groupBy("feature").agg(
-        F.count("*").alias("stored"), F.count(F.when(F.col("value") != 0, 1)).alias("nnz"),
-        F.sum("value").alias("s1"), F.sum(F.col("value") * F.col("value")).alias("s2"),
-        F.sum(F.abs("value")).alias("l1"), F.min("value").alias("mn"),
-        F.max("value").alias("mx"))
-    full = _positions(spark).join(per, on="feature", how="left")
-    has_zero = F.coalesce(F.col("stored"), F.lit(0)) < F.lit(n)
-    s1 = F.coalesce(F.col("s1"), F.lit(0.0))
-    s2 = F.coalesce(F.col("s2"), F.lit(0.0))
-    nn = F.lit(float(n))
+    value = F.col("value")
+    per = exploded_entries(rows).groupBy("feature").agg(
+        F.count("*").alias("stored"), F.count(F.when(value != 0, 1)).alias("nnz"), F.avg(value).alias("own_mean"),
+        F.var_pop(value).alias("own_variance"), F.sum(F.abs(value)).alias("l1"), F.sum(value * value).alias("s2"),
+        F.min(value).alias("mn"), F.max(value).alias("mx"))
+    full = _positions(spark).join(per, on="feature", how="left").fillna(
+        0, ["stored", "nnz", "own_mean", "own_variance", "l1", "s2"])
+    zeros = n - F.col("stored")
+    share = F.col("stored") / F.lit(n or None)
+    with_zero = lambda pick, own: F.when(zeros > 0, pick(F.coalesce(own, F.lit(0.0)), F.lit(0.0))).otherwise(F.col(own))
+    squares = F.col("stored") * F.col("own_variance") + zeros * share * F.col("own_mean") * F.col("own_mean")
     return full.select(
-        "feature", F.lit(n).cast("long").alias("count"),
-        F.when(has_zero, F.least(F.coalesce("mn", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("mn"))
-        .alias("min"),
-        F.when(has_zero, F.greatest(F.coalesce("mx", F.lit(0.0)), F.lit(0.0))).otherwise(F.col("mx"))
-        .alias("max"),
-        (s1 / nn).alias("mean"),
-        F.when(nn > 1, F.greatest((s2 - s1 * s1 / nn) / (nn - 1), F.lit(0.0))).alias("variance"),
-        F.coalesce("nnz", F.lit(0)).cast("long").alias("num_nonzeros"),
-        F.coalesce("l1", F.lit(0.0)).alias("norm_l1"), F.sqrt(s2).alias("norm_l2"))
+        "feature", F.lit(n).cast("long").alias("count"), with_zero(F.least, "mn").alias("min"),
+        with_zero(F.greatest, "mx").alias("max"), (F.col("own_mean") * share).alias("mean"),
+        (squares / F.lit(n - 1 if n > 1 else None)).alias("variance"), F.col("nnz").alias("num_nonzeros"),
+        F.col("l1").alias("norm_l1"), F.sqrt("s2").alias("norm_l2"))
 
 
 def libsvm_chisq_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chi-squared independence of every position's values and the label.
+    """Chi-squared independence of every position's values and the label."""
+    return st.chisq_features(libsvm_ingest(spark, data_dir), NUM_FEATURES)
 
-    Cell counts come from the explicit non-zero entries; the zero cell of a
-    (position, label) is that label's row count minus its non-zero entries,
-    so absent positions are never materialised.  The parsed rows are
-    written once, since the label counts and the cell counts both read them.
-    """
-    rows = materialize(libsvm_ingest(spark, data_dir))
-    per_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    n = float(sum(per_label.values()))
-    num_labels = len(per_label)
-    ent = exploded_entries(rows).where(F.col("value") != 0)
-    nz = ent.groupBy("feature", "value", "label").agg(F.count("*").alias("o"))
-    label_sizes = F.create_map(*[x for k, v in per_label.items()
-                                 for x in (F.lit(k), F.lit(v))])
-    nz_per = nz.groupBy("feature", "label").agg(F.sum("o").alias("nz"))
-    grid = _positions(spark).select("feature", F.explode(
-        F.array(*[F.lit(k) for k in per_label])).alias("label"))
-    zeros = grid.join(nz_per, on=["feature", "label"], how="left").select(
-        "feature", F.lit(0.0).alias("value"), "label",
-        (F.element_at(label_sizes, F.col("label"))
-         - F.coalesce("nz", F.lit(0))).alias("o")).where(F.col("o") > 0)
-    cells = nz.unionByName(zeros)
-    by_value = cells.groupBy("feature", "value").agg(F.sum("o").alias("rv"))
-    joined = cells.join(by_value, on=["feature", "value"]).withColumn(
-        "cl", F.element_at(label_sizes, F.col("label")))
-    per_feature = joined.groupBy("feature").agg(
-        F.sum((F.col("o") / F.col("rv")) * (F.col("o") / F.col("cl"))).alias("q"),
-        F.count_distinct("value").alias("values"))
-    dof = ((F.col("values") - 1) * F.lit(num_labels - 1)).cast("int")
-    stat = F.when(dof > 0, F.col("q") * F.lit(n) - F.lit(n)).otherwise(0.0)
-    out = per_feature.select("feature", stat.alias("statistic"), dof.alias("degrees_of_freedom"))
-    return out.withColumn("p_value", chi2_sf_udf("statistic", "degrees_of_freedom"))
 
+def selected_positions(spark: SparkSession, data_dir: str, level: float = 0.05) -> list[int]:
+    """Positions that depend on the label, ascending.
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows with ``VectorUDT`` features, written once under the
-    checkpoint root and read back, so training passes never re-parse."""
-    path = os.path.join(new_work_dir(spark, "libsvm-rows"), "rows")
-    write_vectors(libsvm_ingest(spark, data_dir), path, KEYS)
-    return read_vectors(spark, path, KEY_SCHEMA)
+    ``level`` is the chance of any false pick, so each of the tests gets its share of it."""
+    tests = libsvm_chisq_features(spark, data_dir).where(F.col("p_value") < level / NUM_FEATURES)
+    return sorted(r.feature for r in tests.select("feature").collect())  # at most one per position
+
+
+def keep_positions(rows: DataFrame, positions: list[int]) -> DataFrame:
+    """Sparse rows with only ``positions``, renumbered 0, 1, 2, ... in their order.
+
+    No row is dropped; one that lists none of them has empty arrays."""
+    new_number = dict(zip(positions, range(len(positions))))
+    numbers = F.array(*[F.lit(new_number.get(k, -1)) for k in range(NUM_FEATURES)])
+    pairs = F.filter(F.arrays_zip(F.transform("feature_indices", lambda i: F.get(numbers, i)).alias("i"),
+                                  F.col("feature_values").alias("v")), lambda pair: pair["i"] >= 0)
+    return (rows.withColumn("__pairs", pairs).withColumn("feature_size", F.lit(len(positions)))
+            .withColumn("feature_indices", F.col("__pairs.i")).withColumn("feature_values", F.col("__pairs.v"))
+            .drop("__pairs"))
+
+
+def libsvm_feature_selection(spark: SparkSession, data_dir: str, level: float = 0.05) -> DataFrame:
+    """The training table reduced to the positions that depend on the label."""
+    return keep_positions(libsvm_ingest(spark, data_dir), selected_positions(spark, data_dir, level))
+
+
+def libsvm_feature_selection_job(spark: SparkSession, data_dir: str, out_dir: str, level: float = 0.05) -> dict:
+    """Write the reduced training table, and the old and new number of each selected position."""
+    positions = selected_positions(spark, data_dir, level)
+    numbers = spark.createDataFrame([(old, new) for new, old in enumerate(positions)], "old_feature int, new_feature int")
+    reduced = keep_positions(libsvm_ingest(spark, data_dir), positions)
+    return {"rows": write_table(reduced, os.path.join(out_dir, "libsvm_selected_rows")),
+            "positions": write_table(numbers, os.path.join(out_dir, "libsvm_selected_positions"))}
 
 
 def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +171,15 @@ def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
+@dataclass(frozen=True)
+class Fit:
+    """One fitted model with its held-out predictions and the figures taken from them."""
+
+    model: PipelineModel
+    predictions: DataFrame
+    figures: dict
+
+
 def _split(spark, data_dir):
     rows = training_rows(spark, data_dir)
     lab = sa.split_labels(rows, {"train": 0.7, "test": 0.3}, SPLIT_SEED, KEYS)
@@ -158,31 +187,6 @@ def _split(spark, data_dir):
             lab.where(F.col("split") == "test").drop("split"))
 
 
-def _classifier_pipeline(rows: DataFrame, learner) -> Pipeline:
-    """Label indexer and categorical detection fitted on all valid rows (no
-    label information enters the feature indexer), then ``learner``, then
-    the decoding of predictions back to the original labels."""
-    label_model = StringIndexer(inputCol="label", outputCol="label_idx",
-                                stringOrderType="frequencyDesc").fit(rows)
-    feature_model = VectorIndexer(inputCol="features", outputCol="indexed",
-                                  maxCategories=MAX_CATEGORIES, handleInvalid="keep").fit(rows)
-    learner.setLabelCol("label_idx").setFeaturesCol("indexed")
-    decode = IndexToString(inputCol="prediction", outputCol="decoded",
-                           labels=label_model.labels)
-    return Pipeline(stages=[label_model, feature_model, learner, decode])
-
-
-def _fit_classifier(spark, data_dir, learner):
-    rows, train, test = _split(spark, data_dir)
-    model = _classifier_pipeline(rows, learner).fit(train)
-    return model, train, test
-
-
-def _classified(model, test) -> DataFrame:
-    return model.transform(test).select(
-        "file_name", "line_no", "label", F.col("decoded").cast("double").alias("predicted_label"))
-
-
 def _tree() -> DecisionTreeClassifier:
     return DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini", seed=MODEL_SEED)
 
@@ -196,41 +200,55 @@ def _gbt() -> GBTClassifier:
     return GBTClassifier(maxIter=10, stepSize=0.1, maxDepth=5, maxBins=32, seed=MODEL_SEED)
 
 
+_CLASSIFIERS = {"tree": _tree, "forest": _forest, "gbt": _gbt}
+
+
+def _classifier_model(spark, data_dir, kind: str):
+    """Label indexer and categorical detection fitted on all valid rows (no
+    label information enters the feature indexer), then the learner, then
+    the decoding of predictions back to the original labels."""
+    rows, train, test = _split(spark, data_dir)
+    label_model = StringIndexer(inputCol="label", outputCol="label_idx",
+                                stringOrderType="frequencyDesc").fit(rows)
+    feature_model = VectorIndexer(inputCol="features", outputCol="indexed",
+                                  maxCategories=MAX_CATEGORIES, handleInvalid="keep").fit(rows)
+    learner = _CLASSIFIERS[kind]().setLabelCol("label_idx").setFeaturesCol("indexed")
+    decode = IndexToString(inputCol="prediction", outputCol="decoded", labels=label_model.labels)
+    return Pipeline(stages=[label_model, feature_model, learner, decode]).fit(train), train, test
+
+
+def fit_classifier(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fit:
+    """Fit a tree, forest or boosted classifier; report its test error next to
+    that of the most common training label, and the model as readable text."""
+    model, train, test = _classifier_model(spark, data_dir, kind)
+    predictions = materialize(model.transform(test).select(
+        *KEYS, "label", F.col("decoded").cast("double").alias("predicted_label")))
+    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    wrong = lambda guess: F.avg((F.col("label") != guess).cast("double"))
+    error, base = predictions.agg(wrong(F.col("predicted_label")), wrong(F.lit(majority))).first()
+    return Fit(model, predictions, mo.report(f"libsvm_{kind}_classifier", test_error=error, majority_error=base,
+                                             model_text=model.stages[2].toDebugString))
+
+
 def libsvm_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a depth-5 Gini tree with categorical detection."""
-    model, _, test = _fit_classifier(spark, data_dir, _tree())
-    return _classified(model, test)
+    return fit_classifier(spark, data_dir, "tree").predictions
 
 
 def libsvm_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a three-tree random forest."""
-    model, _, test = _fit_classifier(spark, data_dir, _forest())
-    return _classified(model, test)
+    return fit_classifier(spark, data_dir, "forest").predictions
 
 
 def libsvm_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of ten rounds of gradient-boosted trees."""
-    model, _, test = _fit_classifier(spark, data_dir, _gbt())
-    return _classified(model, test)
-
-
-def classifier_report(spark: SparkSession, data_dir: str, kind: str = "tree") -> dict:
-    """Test error against the training-majority baseline, plus the fitted
-    model as readable text."""
-    learner = {"tree": _tree, "forest": _forest, "gbt": _gbt}[kind]()
-    model, train, test = _fit_classifier(spark, data_dir, learner)
-    pred = _classified(model, test)
-    err = pred.agg(F.avg((F.col("label") != F.col("predicted_label")).cast("double"))).first()[0]
-    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-    base = test.agg(F.avg((F.col("label") != F.lit(majority)).cast("double"))).first()[0]
-    return mo.report(f"libsvm_{kind}_classifier", test_error=err, majority_error=base,
-                     model_text=model.stages[2].toDebugString)
+    return fit_classifier(spark, data_dir, "gbt").predictions
 
 
 def libsvm_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned classification tree as one row per node (pre-order ids);
     categorical splits list the feature values sent left."""
-    model, _, _ = _fit_classifier(spark, data_dir, _tree())
+    model, _, _ = _classifier_model(spark, data_dir, "tree")
     labels = list(model.stages[0].labels)
     rows = mo.tree_node_rows(model.stages[2], decode=lambda v: float(labels[int(v)]),
                              category_maps=model.stages[1].categoryMaps)
@@ -239,19 +257,10 @@ def libsvm_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def libsvm_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised impurity importance of every position in the forest."""
-    model, _, _ = _fit_classifier(spark, data_dir, _forest())
+    model, _, _ = _classifier_model(spark, data_dir, "forest")
     return mo.importance_table(spark, model.stages[2], NUM_FEATURES)
 
 
-def _fit_regressor(spark, data_dir, learner):
-    rows, train, test = _split(spark, data_dir)
-    feature_model = VectorIndexer(inputCol="features", outputCol="indexed",
-                                  maxCategories=MAX_CATEGORIES, handleInvalid="keep").fit(rows)
-    learner.setLabelCol("label").setFeaturesCol("indexed")
-    model = Pipeline(stages=[feature_model, learner]).fit(train)
-    return model, train, test
-
-
 _REGRESSORS = {
     "tree": lambda: DecisionTreeRegressor(maxDepth=5, maxBins=32, impurity="variance",
                                           seed=MODEL_SEED),
@@ -262,72 +271,67 @@ _REGRESSORS = {
 }
 
 
-def _regressed(spark, data_dir, kind) -> DataFrame:
-    model, _, test = _fit_regressor(spark, data_dir, _REGRESSORS[kind]())
-    return model.transform(test).select("file_name", "line_no", "label", "prediction")
+def fit_regressor(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fit:
+    """Fit a tree, forest or boosted regressor; report its test RMSE next to
+    that of predicting the training mean, and the model as readable text."""
+    rows, train, test = _split(spark, data_dir)
+    feature_model = VectorIndexer(inputCol="features", outputCol="indexed",
+                                  maxCategories=MAX_CATEGORIES, handleInvalid="keep").fit(rows)
+    learner = _REGRESSORS[kind]().setLabelCol("label").setFeaturesCol("indexed")
+    model = Pipeline(stages=[feature_model, learner]).fit(train)
+    predictions = materialize(model.transform(test).select(*KEYS, "label", "prediction"))
+    mean, low, high = train.agg(F.avg("label"), F.min("label"), F.max("label")).first()
+    distance = lambda guess: F.sqrt(F.avg((F.col("label") - guess) ** 2))
+    rmse, base = predictions.agg(distance(F.col("prediction")), distance(F.lit(mean))).first()
+    return Fit(model, predictions, mo.report(f"libsvm_{kind}_regressor", test_rmse=rmse, mean_rmse=base,
+                                             label_range=(low, high), model_text=model.stages[-1].toDebugString))
 
 
 def libsvm_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a depth-5 regression tree."""
-    return _regressed(spark, data_dir, "tree")
+    return fit_regressor(spark, data_dir, "tree").predictions
 
 
 def libsvm_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a 20-tree regression forest."""
-    return _regressed(spark, data_dir, "forest")
+    return fit_regressor(spark, data_dir, "forest").predictions
 
 
 def libsvm_gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of ten rounds of boosted regression trees."""
-    return _regressed(spark, data_dir, "gbt")
+    return fit_regressor(spark, data_dir, "gbt").predictions
 
 
-def regressor_report(spark: SparkSession, data_dir: str, kind: str = "tree") -> dict:
-    """Test RMSE against predicting the training mean."""
-    model, train, test = _fit_regressor(spark, data_dir, _REGRESSORS[kind]())
-    pred = model.transform(test)
-    mean = train.agg(F.avg("label")).first()[0]
-    rmse = pred.agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
-    base = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
-    lo, hi = train.agg(F.min("label"), F.max("label")).first()
-    return mo.report(f"libsvm_{kind}_regressor", test_rmse=rmse, mean_rmse=base,
-                     label_range=(lo, hi), model_text=model.stages[-1].toDebugString)
+def _logistic_model(spark, data_dir):
+    _, train, test = _split(spark, data_dir)
+    return LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8,
+                              standardization=True).fit(train), test
 
 
-def _logistic(spark, data_dir):
-    rows, train, test = _split(spark, data_dir)
-    model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8,
-                               standardization=True).fit(train)
-    return model, train, test
+def fit_logistic(spark: SparkSession, data_dir: str) -> Fit:
+    """Fit elastic-net logistic regression; report intercept, the coefficients
+    that are not 0 by position, and the exact held-out AUC."""
+    model, test = _logistic_model(spark, data_dir)
+    scored = materialize(model.transform(test).select(*KEYS, "label", mo.positive_probability().alias("probability")))
+    auc = ev.area_under_roc(scored.withColumn("g", F.lit(1)), ["g"], "label", "probability").first()
+    weights = model.coefficients.toArray()
+    figures = mo.report("libsvm_logistic_elastic_net", intercept=model.intercept, test_auc=auc and auc["auc"],
+                        coefficients={int(k): float(weights[k]) for k in weights.nonzero()[0]})
+    return Fit(model, scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")), figures)
 
 
 def libsvm_logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probabilities of elastic-net logistic regression."""
-    model, _, test = _logistic(spark, data_dir)
-    scored = model.transform(test).select("file_name", "line_no", "label",
-                                          mo.positive_probability().alias("probability"))
-    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
-
-
-def logistic_report(spark: SparkSession, data_dir: str) -> dict:
-    """Coefficients, intercept and exact held-out AUC of the logistic fit."""
-    model, _, test = _logistic(spark, data_dir)
-    scored = model.transform(test).select(F.lit(1).alias("g"), "label",
-                                          mo.positive_probability().alias("score"))
-    auc = ev.area_under_roc(scored, ["g"], "label", "score").first()["auc"]
-    return mo.report("libsvm_logistic_elastic_net", intercept=model.intercept,
-                     nonzero_coefficients=int((model.coefficients.toArray() != 0).sum()),
-                     test_auc=auc)
+    return fit_logistic(spark, data_dir).predictions
 
 
 def logistic_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised objective per iteration of the elastic-net logistic fit."""
-    model, _, _ = _logistic(spark, data_dir)
-    return mo.objective_history(spark, model)
+    return mo.objective_history(spark, _logistic_model(spark, data_dir)[0])
 
 
 def _linear(spark, data_dir):
-    rows, train, test = _split(spark, data_dir)
+    _, train, _ = _split(spark, data_dir)
     model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8,
                              standardization=True).fit(train)
     return model, train
@@ -417,35 +421,26 @@ FROM cells GROUP BY feature
 
 # ------------------------------------------------------------ persisted runs
 
-def _write_text(spark: SparkSession, text: str, path: str) -> None:
-    spark.createDataFrame([(text,)], "model string").coalesce(1).write.text(path)
+def _write_fit(spark: SparkSession, fit: Fit, folder: str) -> dict:
+    """Save the fitted stages, the learned model as text and the held-out predictions of one fit."""
+    fit.model.write().save(os.path.join(folder, "pipeline"))
+    spark.createDataFrame([(fit.figures["model_text"],)], "model string").coalesce(1).write.text(
+        os.path.join(folder, "model_text"))
+    return {"pipeline": os.path.join(folder, "pipeline"), "figures": fit.figures,
+            "predictions": write_table(fit.predictions, os.path.join(folder, "predictions"))}
 
 
 def libsvm_classifier_job(spark: SparkSession, data_dir: str, out_dir: str,
                           kind: str = "tree") -> dict:
-    """Fit a tree, forest or boosted classifier; save the fitted pipeline,
-    the learned model as text and the held-out predictions."""
-    learner = {"tree": _tree, "forest": _forest, "gbt": _gbt}[kind]()
-    model, _, test = _fit_classifier(spark, data_dir, learner)
-    base = os.path.join(out_dir, f"libsvm_{kind}_classifier")
-    model.write().save(os.path.join(base, "pipeline"))
-    _write_text(spark, model.stages[2].toDebugString, os.path.join(base, "model_text"))
-    return {"pipeline": os.path.join(base, "pipeline"),
-            "predictions": write_table(_classified(model, test),
-                                       os.path.join(base, "predictions"))}
+    """Fit a tree, forest or boosted classifier and save all that it gives."""
+    return _write_fit(spark, fit_classifier(spark, data_dir, kind), os.path.join(out_dir, f"libsvm_{kind}_classifier"))
 
 
 def libsvm_regressor_job(spark: SparkSession, data_dir: str, out_dir: str,
                          kind: str = "tree") -> dict:
-    """Fit a tree, forest or boosted regressor; save the pipeline, the model
-    text and the held-out predictions."""
-    model, _, test = _fit_regressor(spark, data_dir, _REGRESSORS[kind]())
-    base = os.path.join(out_dir, f"libsvm_{kind}_regressor")
-    model.write().save(os.path.join(base, "pipeline"))
-    _write_text(spark, model.stages[-1].toDebugString, os.path.join(base, "model_text"))
-    pred = model.transform(test).select("file_name", "line_no", "label", "prediction")
-    return {"pipeline": os.path.join(base, "pipeline"),
-            "predictions": write_table(pred, os.path.join(base, "predictions"))}
+    """Fit a tree, forest or boosted regressor and save all that it gives."""
+    return _write_fit(spark, fit_regressor(spark, data_dir, kind), os.path.join(out_dir, f"libsvm_{kind}_regressor"))
+
 
 LIBSVM_VECTOR_INDEX_SQL = _VALID_LINES + """,
 n AS (SELECT count(*) AS n FROM v),

@@ -24,6 +24,11 @@ def model_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.area_under_roc(_scores(spark, data_dir), GROUP, "label", "score")
 
 
+def model_auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each model's AUC is: standard error and 95% interval from 200 resamples."""
+    return ev.auc_bootstrap(_scores(spark, data_dir), GROUP)
+
+
 def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC curve of each model at every distinct score."""
     return ev.roc_curve(_scores(spark, data_dir), GROUP, "label", "score")

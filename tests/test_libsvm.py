@@ -43,7 +43,9 @@ def test_parser_edge_cases(spark):
 
 def test_classifiers_beat_majority(spark, sf001):
     for kind in ("tree", "forest", "gbt"):
-        rep = lb.classifier_report(spark, sf001, kind)
+        fit = lb.fit_classifier(spark, sf001, kind)
+        rep = fit.figures
+        assert fit.predictions.where("label != predicted_label").count() == round(rep["test_error"] * fit.predictions.count())
         assert rep["test_error"] < rep["majority_error"], (kind, rep["test_error"])
     pred = lb.libsvm_tree_classifier(spark, sf001).toPandas()
     assert set(pred.predicted_label.unique()) <= {0.0, 1.0}
@@ -51,7 +53,7 @@ def test_classifiers_beat_majority(spark, sf001):
 
 def test_regressors_beat_mean(spark, sf001):
     for kind in ("tree", "forest", "gbt"):
-        rep = lb.regressor_report(spark, sf001, kind)
+        rep = lb.fit_regressor(spark, sf001, kind).figures
         assert rep["test_rmse"] < rep["mean_rmse"], kind
 
 
@@ -83,7 +85,56 @@ def test_linear_models(spark, sf001):
     assert np.all(obj[1:] <= obj[:-1] * (1 + 1e-9) + 1e-12)
     probs = lb.libsvm_logistic_elastic_net(spark, sf001).toPandas()
     assert probs.probability.between(0, 1).all()
-    rep = lb.logistic_report(spark, sf001)
+    rep = lb.fit_logistic(spark, sf001).figures
+    assert isinstance(rep["coefficients"], dict)
     assert rep["test_auc"] is None or 0 <= rep["test_auc"] <= 1
     vi = lb.libsvm_vector_index(spark, sf001).limit(3).collect()
     assert all(len(r.indexed_features) == 400 for r in vi)
+
+
+def test_lines_are_parsed_once_per_state_of_the_table(spark, sf0001, scratch_dir):
+    table = f"{scratch_dir}/libsvm_lines.parquet"
+    read = spark.read.parquet(f"{sf0001}/libsvm_lines.parquet")
+    read.limit(20).write.parquet(table)
+    first = lb.stored_rows(spark, scratch_dir)
+    assert lb.stored_rows(spark, scratch_dir) == first
+    read.limit(5).write.mode("append").parquet(table)
+    assert lb.stored_rows(spark, scratch_dir) != first
+
+
+def _table(spark, folder, lines):
+    """A made-up table of sparse lines."""
+    spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no int, line string") \
+        .write.parquet(f"{folder}/libsvm_lines.parquet")
+
+
+def test_variance_of_large_values_keeps_its_digits(spark, scratch_dir):
+    values = [1e9 + k % 3 for k in range(30)]
+    _table(spark, scratch_dir, [f"1 7:{v!r} 9:{k}" for k, v in enumerate(values)] + ["0 7:1000000001"])
+    found = {r.feature: r for r in lb.libsvm_column_stats(spark, scratch_dir).where("feature in (6, 8, 20)").collect()}
+    assert math.isclose(found[6].variance, np.var([*values, 1e9 + 1], ddof=1), rel_tol=1e-6)
+    assert math.isclose(found[8].variance, np.var([*range(30), 0], ddof=1), rel_tol=1e-9)
+    assert (found[20].variance, found[20].min, found[20].max) == (0, 0, 0)
+
+
+def test_selected_features_are_renumbered(spark, scratch_dir):
+    # Positions 3 and 10 follow the label, 5 does not, 7 is the same everywhere.
+    lines = [f"{k % 2} 3:{1 + k % 2} 5:{k % 3} 7:1" + (" 10:4" if k % 2 else "") for k in range(120)]
+    _table(spark, scratch_dir, [*lines, "0", "1 5:2", "1 10:0"])
+    assert lb.selected_positions(spark, scratch_dir) == [2, 9]
+    rows = {r.line_no: r for r in lb.libsvm_feature_selection(spark, scratch_dir).collect()}
+    assert len(rows) == 123 and {r.feature_size for r in rows.values()} == {2}
+    assert (rows[0].feature_indices, rows[0].feature_values) == ([0], [1.0])
+    assert (rows[1].feature_indices, rows[1].feature_values) == ([0, 1], [2.0, 4.0])
+    assert rows[120].feature_indices == rows[121].feature_values == []
+    assert (rows[122].feature_indices, rows[122].feature_values) == ([1], [0.0])
+    written = lb.libsvm_feature_selection_job(spark, scratch_dir, f"{scratch_dir}/out")
+    assert sorted(map(tuple, spark.read.parquet(written["positions"]).collect())) == [(2, 0), (9, 1)]
+    assert spark.read.parquet(written["rows"]).count() == 123
+
+
+def test_renamed_labels_select_the_same_features(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/libsvm_lines.parquet")
+    renamed = lines.selectExpr("file_name", "line_no", r"regexp_replace(regexp_replace(line, '^\\s*0(\\.0)?(?=\\s)', '7'), '^\\s*1(\\.0)?(?=\\s)', '0') as line")
+    renamed.write.parquet(f"{scratch_dir}/libsvm_lines.parquet")
+    assert lb.selected_positions(spark, scratch_dir) == lb.selected_positions(spark, sf001)
