@@ -1,12 +1,13 @@
 """Delivered community CSV files as a stream.
 
-Each micro-batch parses the lines it receives with their file's header
-(headers seen in earlier batches are looked up from the ``headers`` log,
-so a file split across batches still parses), writes valid records and the
-quarantine to batch-addressed folders, and records which files it
-processed.  The merged communities table is the base table upserted with
-every valid record: the greatest (file_name, line_no) wins per id, so the
-result does not depend on the order in which files arrive.
+A file's lines may arrive in any number of batches and in any order.  Each
+micro-batch parses the lines whose header is known, from this batch or from
+the ``headers`` log.  Lines that arrive before their header wait in the
+``pending`` log; the batch that brings the header takes them up.  Valid
+records, quarantine and processed files go to batch-addressed folders.  The
+merged communities table is the base table upserted with every valid record:
+the greatest (file_name, line_no) wins per id, so the result does not depend
+on the order in which lines arrive.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ def apply_batch(root: str):
                        .drop(state.BATCH_COL) \
                        .join(lines.select("file_name").distinct(), "file_name", "left_semi") \
                        .join(headers.select("file_name"), "file_name", "left_anti")
-        records, quarantine = parse_with_headers(
-            lines.unionByName(earlier), COMMUNITY_SCHEMA, key="community_id")
+        known = headers.unionByName(earlier).select("file_name").distinct()
+        waiting = state.read_log(spark, root, "pending", LINES_SCHEMA, before_batch=batch_id) \
+                       .drop(state.BATCH_COL).join(headers.select("file_name"), "file_name", "left_semi")
+        ready = lines.join(known, "file_name", "left_semi").unionByName(earlier).unionByName(waiting)
+        records, quarantine = parse_with_headers(ready, COMMUNITY_SCHEMA, key="community_id")
+        state.write_batch(lines.join(known, "file_name", "left_anti"), root, "pending", batch_id)
         state.write_batch(headers, root, "headers", batch_id)
         state.write_batch(records, root, "records", batch_id)
         state.write_batch(quarantine, root, "quarantine", batch_id)
@@ -67,11 +72,15 @@ def merged_communities(spark: SparkSession, base: DataFrame, root: str) -> DataF
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bad lines with their reason, and those that still wait for their file's header."""
     schema = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("line_no", T.IntegerType()),
                            T.StructField("reason", T.StringType()),
                            T.StructField("line", T.StringType())])
-    return state.read_log(spark, root, "quarantine", schema)
+    headers = state.read_log(spark, root, "headers", LINES_SCHEMA).select("file_name")
+    waiting = state.read_log(spark, root, "pending", LINES_SCHEMA).join(headers, "file_name", "left_anti")
+    return state.read_log(spark, root, "quarantine", schema).drop(state.BATCH_COL).unionByName(
+        waiting.select("file_name", "line_no", F.lit("file has no header").alias("reason"), "line"))
 
 
 def write_merged(spark: SparkSession, base: DataFrame, root: str, out_path: str) -> str:

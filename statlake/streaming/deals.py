@@ -1,23 +1,15 @@
 """The commission feed as a stream.
 
-One streaming query reads ``commission_deals`` and, per micro-batch,
-maintains four batch-addressed outputs under a state folder:
-
-* ``versions``  -- rows that became the latest version of their deal
-                   (the deals table is the latest row per deal over them);
-* ``rep_deltas`` -- changes of commission share per (rep, year, deal): the
-                   new version's shares added, the replaced version's shares
-                   retracted, so corrections never double count;
-* ``ontime``    -- rows that became the latest on-time version of a deal;
-* ``day_deltas``-- changes of (deals, commission) per booking day from
-                   on-time versions, again with retraction;
-* ``late``      -- rows loaded more than ``late_days`` after booking.
-
-Each batch looks up the previous version only for the deals it touches: a
-semi-join of the batch's deal ids against the versions written before it.
-Every ``compact_every`` batches the versions are folded into a snapshot
-(latest row per deal), so that lookup reads one compacted table plus the
-few batches since, not the whole history.
+The stream itself only appends: each micro-batch writes its own rows, reduced
+to what later steps need, to a folder named by its batch id.  So its work
+depends on the batch alone, however many deals there are, and a replayed
+batch changes nothing.
+
+``fold`` brings the tables up to date with the batches since its last run, at
+whatever pace readers need.  It finds the deals whose latest version changed,
+takes the replaced versions out of the totals and adds the new ones, and
+writes every table for the newest batch.  A fold that was cut short starts
+again from the last one that is complete.
 """
 
 from __future__ import annotations
@@ -27,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.operators import relational as rel
-from statlake.plans.deals import FEED_COLUMNS, rep_shares
+from statlake.plans.deals import FEED_COLUMNS
+from statlake.plans.deals import rep_year_totals as shares_by_rep
+from statlake.session import materialize
 from statlake.streaming import state
 
 FEED_SCHEMA = T.StructType([
@@ -39,14 +33,17 @@ FEED_SCHEMA = T.StructType([
     T.StructField("booked_at", T.TimestampNTZType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
-REP_DELTA_SCHEMA = T.StructType([
+LOG_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("late", T.BooleanType())])
+REP_SCHEMA = T.StructType([
     T.StructField("sales_rep", T.StringType()), T.StructField("year", T.StringType()),
-    T.StructField("deal_id", T.LongType()), T.StructField("share", T.DoubleType()),
-    T.StructField("present", T.IntegerType())])
-DAY_DELTA_SCHEMA = T.StructType([
+    T.StructField("total_share", T.DoubleType()), T.StructField("deals", T.LongType())])
+DAY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("deals", T.LongType()),
     T.StructField("commission", T.LongType()), T.StructField("priced", T.LongType())])
 
+#: Latest version per deal, latest on-time version per deal, rows loaded late, and totals.
+TABLES = {"deals": FEED_SCHEMA, "on_time_deals": FEED_SCHEMA, "late_rows": FEED_SCHEMA,
+          "rep_year_totals": REP_SCHEMA, "day_totals": DAY_SCHEMA}
 LATE_DAYS = 7
 
 
@@ -54,144 +51,121 @@ def is_late(late_days: int = LATE_DAYS):
     return F.col("loaded_at") > F.col("booked_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
 
 
-def _advance(spark: SparkSession, root: str, log: str, batch_rows: DataFrame,
-             batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """(winners, replaced): batch rows that beat the previous version of
-    their deal, and those previous versions."""
-    newest = rel.latest_version(batch_rows.select(*FEED_COLUMNS), "deal_id", "loaded_at")
-    touched = newest.select("deal_id")
-    earlier = state.read_current(spark, root, log, FEED_SCHEMA, before_batch=batch_id) \
-                   .join(touched, on="deal_id", how="left_semi")
-    previous = rel.latest_version(earlier, "deal_id", "loaded_at")
-    prev = previous.select("deal_id", F.col("loaded_at").alias("__prev_loaded"))
-    winners = newest.join(prev, on="deal_id", how="left").where(
-        F.col("__prev_loaded").isNull() | (F.col("loaded_at") > F.col("__prev_loaded"))
-    ).drop("__prev_loaded")
-    replaced = previous.join(winners.select("deal_id"), on="deal_id", how="left_semi")
-    return winners, replaced
-
-
-def _rep_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
-    def signed(df, sign):
-        per = rep_shares(df).groupBy("sales_rep", "year", "deal_id").agg(
-            F.sum("share").alias("share"))
-        return per.select("sales_rep", "year", "deal_id",
-                          (F.col("share") * sign).alias("share"),
-                          F.lit(sign).cast("int").alias("present"))
-    return signed(winners, 1).unionByName(signed(replaced, -1))
-
-
-def _day_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
-    def signed(df, sign):
-        return df.select(F.to_date("booked_at").alias("day"),
-                         F.lit(sign).cast("long").alias("deals"),
-                         (F.coalesce(F.col("commission"), F.lit(0)).cast("long") * sign)
-                         .alias("commission"),
-                         (F.col("commission").isNotNull().cast("long") * sign).alias("priced"))
-    both = signed(winners, 1).unionByName(signed(replaced, -1))
-    return both.groupBy("day").agg(F.sum("deals").alias("deals"),
-                                   F.sum("commission").alias("commission"),
-                                   F.sum("priced").alias("priced"))
-
-
-ALL_OUTPUTS = ("deals", "rep_year", "daily")
-COMPACT_EVERY = 50
-
-
 def _latest(df: DataFrame) -> DataFrame:
     return rel.latest_version(df, "deal_id", "loaded_at")
 
 
-def apply_batch(root: str, late_days: int = LATE_DAYS, outputs=ALL_OUTPUTS,
-                compact_every: int = COMPACT_EVERY):
-    """The ``foreachBatch`` function that folds one micro-batch into ``root``.
-
-    ``outputs`` picks the maintained tables: ``deals`` (latest versions),
-    ``rep_year`` (share deltas, needs the versions) and ``daily`` (on-time
-    versions, day deltas and late rows).
-    """
-    outputs = set(outputs)
-
+def apply_batch(root: str, late_days: int = LATE_DAYS):
+    """The ``foreachBatch`` function that appends one micro-batch to the log in ``root``:
+    the latest on-time version of each of its deals, and its late rows."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*FEED_COLUMNS).persist()
-        if outputs & {"deals", "rep_year"}:
-            winners, replaced = _advance(spark, root, "versions", rows, batch_id)
-            winners = winners.persist()
-            state.write_batch(winners, root, "versions", batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                state.compact(spark, root, "versions", FEED_SCHEMA, batch_id, _latest)
-            if "rep_year" in outputs:
-                state.write_batch(_rep_deltas(winners, replaced), root, "rep_deltas", batch_id)
-            winners.unpersist()
-        if "daily" in outputs:
-            state.write_batch(rows.where(is_late(late_days)), root, "late", batch_id)
-            on_win, on_rep = _advance(spark, root, "ontime",
-                                      rows.where(~is_late(late_days)), batch_id)
-            on_win = on_win.persist()
-            state.write_batch(on_win, root, "ontime", batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                state.compact(spark, root, "ontime", FEED_SCHEMA, batch_id, _latest)
-            state.write_batch(_day_deltas(on_win, on_rep), root, "day_deltas", batch_id)
-            on_win.unpersist()
-        rows.unpersist()
+        rows = batch.select(*FEED_COLUMNS, F.coalesce(is_late(late_days), F.lit(False)).alias("late"))
+        on_time = _latest(rows.where(~F.col("late")))
+        state.write_batch(on_time.unionByName(rows.where("late")), root, "log", batch_id)
     return apply
 
 
 def start(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True,
-          file_glob: str = "*.parquet", late_days: int = LATE_DAYS,
-          outputs=ALL_OUTPUTS, compact_every: int = COMPACT_EVERY):
+          file_glob: str = "*.parquet", late_days: int = LATE_DAYS):
     """Start the feed stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days, outputs, compact_every)) \
+    writer = stream.writeStream.foreachBatch(apply_batch(root, late_days)) \
                    .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _changes(before: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winners, replaced): fresh rows that are now the latest of their deal, and the versions they replace."""
+    newest = _latest(fresh)
+    previous = before.join(newest.select("deal_id"), on="deal_id", how="left_semi")
+    known = previous.select("deal_id", F.col("loaded_at").alias("__known"))
+    winners = newest.join(known, on="deal_id", how="left").where(
+        F.col("__known").isNull() | (F.col("loaded_at") > F.col("__known"))).drop("__known")
+    return winners, previous.join(winners.select("deal_id"), on="deal_id", how="left_semi")
+
+
+def _add_up(totals: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals with changes added; keys without a deal left are dropped."""
+    sums = [c for c in totals.columns if c not in keys]
+    return (totals.unionByName(changes).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+            .where(F.col("deals") > 0).select(totals.columns))
+
+
+def _signed(winners: DataFrame, replaced: DataFrame, count) -> DataFrame:
+    """``count`` of the winners, and that of the replaced versions taken away."""
+    taken = count(replaced)
+    negated = [(-F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.NumericType) else F.col(f.name)
+               for f in taken.schema]
+    return count(winners).unionByName(taken.select(negated))
+
+
+def _by_day(deals: DataFrame) -> DataFrame:
+    return deals.groupBy(F.to_date("booked_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("deals"), F.coalesce(F.sum("commission"), F.lit(0)).alias("commission"),
+        F.count("commission").alias("priced"))
+
+
+def _last_fold(spark: SparkSession, root: str) -> int | None:
+    """The newest batch for which every table is written."""
+    complete = set.intersection(*(set(state.committed_batches(spark, root, name)) for name in TABLES))
+    return max(complete, default=None)
+
+
+def fold(spark: SparkSession, root: str) -> None:
+    """Bring all tables up to date with the batches appended since the last fold."""
+    last, batches = _last_fold(spark, root), state.committed_batches(spark, root, "log")
+    if not batches or batches[-1] == last:
+        return
+    newest = batches[-1]
+    old = {name: state.read_as_of(spark, root, name, schema, last) for name, schema in TABLES.items()}
+    fresh = state.read_log(spark, root, "log", LOG_SCHEMA).where(
+        (F.col(state.BATCH_COL) > (-1 if last is None else last)) & (F.col(state.BATCH_COL) <= newest))
+    on_time, late = (fresh.where(F.col("late") == flag).select(*FEED_COLUMNS) for flag in (False, True))
+    fresh = fresh.select(*FEED_COLUMNS)
+    changed = materialize(_changes(old["deals"], fresh)[0])  # read by the table and by both sides of the totals
+    replaced = old["deals"].join(changed.select("deal_id"), "deal_id", "left_semi")
+    changed_on_time, replaced_on_time = _changes(old["on_time_deals"], on_time)
+    new = {
+        "deals": old["deals"].join(changed.select("deal_id"), "deal_id", "left_anti").unionByName(changed),
+        "on_time_deals": _latest(old["on_time_deals"].unionByName(on_time)),
+        "late_rows": old["late_rows"].unionByName(late).dropDuplicates(["deal_id", "loaded_at"]),
+        "rep_year_totals": _add_up(old["rep_year_totals"], _signed(changed, replaced, shares_by_rep),
+                                   ["sales_rep", "year"]),
+        "day_totals": _add_up(old["day_totals"], _signed(changed_on_time, replaced_on_time, _by_day), ["day"]),
+    }
+    for name, table in new.items():
+        state.write_batch(table.select(TABLES[name].names), root, name, newest)
+
+
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return state.read_as_of(spark, root, name, TABLES[name], _last_fold(spark, root))
+
+
 def deals_table(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained deals table: latest applied version per deal."""
-    return _latest(state.read_current(spark, root, "versions", FEED_SCHEMA))
+    """The latest version of every deal, as of the last fold."""
+    return _table(spark, root, "deals")
 
 
 def rep_year_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Total share and contributing deals per (rep, year)."""
-    deltas = state.read_log(spark, root, "rep_deltas", REP_DELTA_SCHEMA)
-    per_deal = deltas.groupBy("sales_rep", "year", "deal_id").agg(
-        F.sum("share").alias("share"), F.sum("present").alias("present"))
-    live = per_deal.where(F.col("present") > 0)
-    return live.groupBy("sales_rep", "year").agg(
-        F.sum("share").alias("total_share"), F.count("*").alias("deals"))
+    """Total share and contributing deals per rep and year, as of the last fold."""
+    return _table(spark, root, "rep_year_totals")
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Deals and commission per booking day, with that day's late rows."""
-    deltas = state.read_log(spark, root, "day_deltas", DAY_DELTA_SCHEMA)
-    days = deltas.groupBy("day").agg(F.sum("deals").alias("deals"),
-                                     F.sum("commission").alias("commission"),
-                                     F.sum("priced").alias("priced")) \
-                 .where(F.col("deals") > 0)
-    late = state.read_log(spark, root, "late", FEED_SCHEMA) \
-                .select("deal_id", "loaded_at", "booked_at").distinct() \
-                .groupBy(F.to_date("booked_at").alias("day")).agg(F.count("*").alias("late_rows"))
-    return days.join(late, on="day", how="left").select(
-        "day", F.col("deals").cast("long").alias("deals"),
-        F.when(F.col("priced") > 0, F.col("commission")).cast("long").alias("commission"),
+    """Deals and commission per booking day, with that day's late rows, as of the last fold."""
+    late = _table(spark, root, "late_rows").groupBy(F.to_date("booked_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("late_rows"))
+    return _table(spark, root, "day_totals").join(late, on="day", how="left").select(
+        "day", "deals", F.when(F.col("priced") > 0, F.col("commission")).alias("commission"),
         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
 
 
-def write_snapshot(spark: SparkSession, root: str, out_path: str) -> str:
-    """Write the maintained deals table as one Parquet table (for readers
-    that should not fold the version log themselves)."""
-    deals_table(spark, root).write.parquet(out_path)
-    return out_path
-
-
 # ------------------------------------------------------------- SQL twins
 # The maintained tables after the whole feed is processed, restated in SQL.
 

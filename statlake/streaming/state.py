@@ -49,9 +49,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _committed_snapshots(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Batch ids of committed snapshots of ``name`` (one folder each)."""
-    path = os.path.join(root, f"{name}_snapshot")
+def committed_batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ids of the batches that are completely written for ``name``, ascending."""
+    path = os.path.join(root, name)
     if not _exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
@@ -66,25 +66,8 @@ def _committed_snapshots(spark: SparkSession, root: str, name: str) -> list[int]
     return sorted(ids)
 
 
-def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 before_batch: int | None = None) -> DataFrame:
-    """Rows of ``name`` as of ``before_batch``: the newest committed snapshot
-    below it plus the log rows written after that snapshot.  With regular
-    snapshots a batch reads one compacted table and a few recent batches
-    instead of the whole history."""
-    snaps = [s for s in _committed_snapshots(spark, root, name)
-             if before_batch is None or s < before_batch]
-    log = read_log(spark, root, name, schema, before_batch)
-    if not snaps:
-        return log.drop(BATCH_COL)
-    last = snaps[-1]
-    snap = spark.read.schema(schema).parquet(batch_path(root, f"{name}_snapshot", last))
-    return snap.unionByName(log.where(log[BATCH_COL] > last).drop(BATCH_COL))
-
-
-def compact(spark: SparkSession, root: str, name: str, schema: T.StructType,
-            batch_id: int, reduce) -> None:
-    """Write the snapshot of ``name`` after ``batch_id``: ``reduce`` applied
-    to everything up to and including that batch."""
-    current = read_current(spark, root, name, schema, before_batch=batch_id + 1)
-    write_batch(reduce(current), root, f"{name}_snapshot", batch_id)
+def read_as_of(spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+    """The table ``name`` as it was written for ``batch_id``; empty for None."""
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(root, name, batch_id))

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import shutil
 
 from statlake.operators import relational as rel
 from statlake.plans import deals as dl
@@ -36,8 +37,9 @@ def _write_files(spark, folder, files):
 
 def _run(spark, src, root, ckpt):
     q = deals.start(spark, src, root, ckpt, max_files_per_trigger=1,
-                    file_glob="*.parquet", compact_every=2)
+                    file_glob="*.parquet")
     q.awaitTermination()
+    deals.fold(spark, root)
 
 
 def test_deal_stream_survives_restart(spark, scratch_dir):
@@ -63,8 +65,11 @@ def test_deal_stream_survives_restart(spark, scratch_dir):
     # Replaying an applied batch must not change anything.
     batch = spark.createDataFrame(FEED_FILES[2], FEED_SCHEMA)
     deals.apply_batch(root)(batch, 2)
-
-    assert os.path.exists(os.path.join(root, "versions_snapshot", "batch_id=1", "_SUCCESS"))
+    # A fold that was cut short after its first table is done again from the last complete one.
+    shutil.rmtree(os.path.join(root, "rep_year_totals", "batch_id=3"))
+    assert deals.deals_table(spark, root).where("deal_id = 5").count() == 0
+    deals.fold(spark, root)
+    deals.fold(spark, root)
     everything = spark.createDataFrame([r for rows in FEED_FILES for r in rows], FEED_SCHEMA)
     want = rel.latest_version(everything, "deal_id", "loaded_at")
     got = deals.deals_table(spark, root)
@@ -122,8 +127,9 @@ def test_feed_stream_in_many_batches_matches_batch_jobs(spark, sf0001, scratch_d
     src = os.path.join(scratch_dir, "feed")
     read_table(spark, sf0001, "commission_deals").repartition(5).write.parquet(src)
     root, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
-    q = deals.start(spark, src, root, ckpt, max_files_per_trigger=1, compact_every=2)
+    q = deals.start(spark, src, root, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
+    deals.fold(spark, root)
     want = dl.latest_deals(spark, sf0001)
     got = deals.deals_table(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -134,3 +140,24 @@ def test_feed_stream_in_many_batches_matches_batch_jobs(spark, sf0001, scratch_d
     assert totals == expect
     assert assert_same(deals.daily_totals(spark, root), sf0001,
                        DEAL_DAILY_COMMISSION_STREAM_SQL, ["day"]) > 0
+
+
+def test_lines_that_arrive_before_their_header_are_taken_up(spark, scratch_dir):
+    """Made-up files whose lines come one by one, bodies first."""
+    root = os.path.join(scratch_dir, "state")
+    apply = community_files.apply_batch(root)
+    lines = [(name, n + 1, line) for name, own in CSV_FILES.items() for n, line in enumerate(own)]
+    lines.append(("lost.csv", 2, "7,1,Nowhere,1,1"))
+    for batch, row in enumerate(reversed(lines)):
+        apply(spark.createDataFrame([row], community_files.LINES_SCHEMA), batch)
+    base = spark.createDataFrame([], community_files.COMMUNITY_SCHEMA)
+    merged = {r.community_id: r.community_name for r in community_files.merged_communities(spark, base, root).collect()}
+    assert merged == {1: "Newer", 2: "Fresh"}
+    assert {(r.file_name, r.line_no) for r in community_files.quarantine(spark, root).collect()} == {("b_2015.csv", 4), ("lost.csv", 2)}
+
+
+def test_appending_a_batch_reads_no_earlier_state(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "state")
+    for batch, rows in enumerate(FEED_FILES):
+        deals.apply_batch(root)(spark.createDataFrame(rows, FEED_SCHEMA), batch)
+        assert os.listdir(root) == ["log"]
