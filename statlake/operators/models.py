@@ -10,7 +10,9 @@ by features or model nodes.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,15 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Fit:
+    """One fitted model with its held-out predictions and the figures taken from them."""
+
+    model: Model
+    predictions: DataFrame
+    figures: dict
+
+
 def positive_probability(col: str = "probability"):
     """Probability of class 1 from a probability vector column."""
     return vector_to_array(F.col(col), "float64").getItem(1)

@@ -294,34 +294,23 @@ def _split(df: DataFrame, seed: int = SPLIT_SEED):
             lab.where(F.col("split") == "test").drop("split"))
 
 
-def churn_logistic_model(spark: SparkSession, data_dir: str):
-    """Fit the L2 logistic churn model on the training part; returns
-    (model, train, test) with test rows carrying a features vector."""
-    rows = fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features")
-    train, test = _split(rows)
+def fit_churn_logistic(spark: SparkSession, data_dir: str) -> mo.Fit:
+    """Fit the L2 logistic churn model on the training part; report its
+    coefficients, intercept and exact test AUC."""
+    train, test = _split(fe.assemble(_labelled_complete(spark, data_dir), FIGURES, "features"))
     model = LogisticRegression(maxIter=10, regParam=0.01, elasticNetParam=0.0,
                                labelCol="label", featuresCol="features").fit(train)
-    return model, train, test
+    scored = materialize(model.transform(test).select(
+        "customer_id", "label", mo.positive_probability().alias("probability")))
+    auc = ev.area_under_roc(scored.withColumn("g", F.lit(1)), ["g"], "label", "probability").first()
+    return mo.Fit(model, scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")), mo.report(
+        "churn_logistic_regression", coefficients=dict(zip(FIGURES, model.coefficients.toArray().tolist())),
+        intercept=model.intercept, test_auc=auc and auc["auc"]))
 
 
 def churn_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out churn probabilities from L2 logistic regression on the figures."""
-    model, _, test = churn_logistic_model(spark, data_dir)
-    scored = model.transform(test).select(
-        "customer_id", "label", mo.positive_probability().alias("probability"))
-    return scored.withColumn("prediction",
-                             (F.col("probability") > 0.5).cast("double"))
-
-
-def churn_logistic_report(spark: SparkSession, data_dir: str) -> dict:
-    """Coefficients, intercept and exact test AUC of the churn model."""
-    model, _, test = churn_logistic_model(spark, data_dir)
-    scored = model.transform(test).select(
-        F.lit("churn").alias("g"), "label", mo.positive_probability().alias("score"))
-    auc = ev.area_under_roc(scored, ["g"], "label", "score").first()["auc"]
-    return mo.report("churn_logistic_regression",
-                     coefficients=dict(zip(FIGURES, model.coefficients.toArray().tolist())),
-                     intercept=model.intercept, test_auc=auc)
+    return fit_churn_logistic(spark, data_dir).predictions
 
 
 def churn_logistic_param_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,12 +337,9 @@ def _tree_rows(spark, data_dir) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in FIGURES])
 
 
-def churn_tree_model(spark: SparkSession, data_dir: str):
-    return fit_churn_tree(_tree_rows(spark, data_dir))
-
-
-def fit_churn_tree(rows: DataFrame, max_bins: int = 32):
-    """Fit the churn tree on the training part of ``rows``; returns (model, train, test).
+def fit_churn_tree(rows: DataFrame, max_bins: int = 32) -> mo.Fit:
+    """Fit the churn tree on the training part of ``rows``; report its test
+    accuracy next to that of the most common training label, and its text.
 
     A tree tells at most ``max_bins`` categories apart.  With more nationalities
     than that, their place by frequency counts as a number instead.
@@ -368,26 +354,19 @@ def fit_churn_tree(rows: DataFrame, max_bins: int = 32):
         DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5,
                                maxBins=max_bins, impurity="gini", seed=SPLIT_SEED),
     ]).fit(train)
-    return pipe, train, test
+    predictions = materialize(pipe.transform(test).select(
+        "customer_id", "label", F.col("prediction").alias("predicted_label")))
+    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    right = lambda guess: F.avg((F.col("label") == guess).cast("double"))
+    accuracy, base = predictions.agg(right(F.col("predicted_label")), right(F.lit(majority))).first()
+    return mo.Fit(pipe, predictions, mo.report("churn_tree_classifier", test_accuracy=accuracy, majority_accuracy=base,
+                                               tree=pipe.stages[-1].toDebugString))
 
 
 def churn_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out churn predictions of a depth-5 Gini tree on the figures and
     the indexed nationality (null and unseen codes as an extra category)."""
-    model, _, test = churn_tree_model(spark, data_dir)
-    return model.transform(test).select(
-        "customer_id", "label", F.col("prediction").alias("predicted_label"))
-
-
-def churn_tree_report(spark: SparkSession, data_dir: str) -> dict:
-    """Test accuracy of the churn tree against the training-majority baseline."""
-    model, train, test = churn_tree_model(spark, data_dir)
-    pred = model.transform(test)
-    acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    majority = train.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
-    base = test.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
-    return mo.report("churn_tree_classifier", test_accuracy=acc, majority_accuracy=base,
-                     tree=model.stages[-1].toDebugString)
+    return fit_churn_tree(_tree_rows(spark, data_dir)).predictions
 
 
 def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

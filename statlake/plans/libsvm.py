@@ -10,9 +10,8 @@ same for all of them.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
@@ -171,15 +170,6 @@ def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
-@dataclass(frozen=True)
-class Fit:
-    """One fitted model with its held-out predictions and the figures taken from them."""
-
-    model: PipelineModel
-    predictions: DataFrame
-    figures: dict
-
-
 def _split(spark, data_dir):
     rows = training_rows(spark, data_dir)
     lab = sa.split_labels(rows, {"train": 0.7, "test": 0.3}, SPLIT_SEED, KEYS)
@@ -217,7 +207,7 @@ def _classifier_model(spark, data_dir, kind: str):
     return Pipeline(stages=[label_model, feature_model, learner, decode]).fit(train), train, test
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fit:
+def fit_classifier(spark: SparkSession, data_dir: str, kind: str = "tree") -> mo.Fit:
     """Fit a tree, forest or boosted classifier; report its test error next to
     that of the most common training label, and the model as readable text."""
     model, train, test = _classifier_model(spark, data_dir, kind)
@@ -226,7 +216,7 @@ def fit_classifier(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fi
     majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     wrong = lambda guess: F.avg((F.col("label") != guess).cast("double"))
     error, base = predictions.agg(wrong(F.col("predicted_label")), wrong(F.lit(majority))).first()
-    return Fit(model, predictions, mo.report(f"libsvm_{kind}_classifier", test_error=error, majority_error=base,
+    return mo.Fit(model, predictions, mo.report(f"libsvm_{kind}_classifier", test_error=error, majority_error=base,
                                              model_text=model.stages[2].toDebugString))
 
 
@@ -271,7 +261,7 @@ _REGRESSORS = {
 }
 
 
-def fit_regressor(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fit:
+def fit_regressor(spark: SparkSession, data_dir: str, kind: str = "tree") -> mo.Fit:
     """Fit a tree, forest or boosted regressor; report its test RMSE next to
     that of predicting the training mean, and the model as readable text."""
     rows, train, test = _split(spark, data_dir)
@@ -283,7 +273,7 @@ def fit_regressor(spark: SparkSession, data_dir: str, kind: str = "tree") -> Fit
     mean, low, high = train.agg(F.avg("label"), F.min("label"), F.max("label")).first()
     distance = lambda guess: F.sqrt(F.avg((F.col("label") - guess) ** 2))
     rmse, base = predictions.agg(distance(F.col("prediction")), distance(F.lit(mean))).first()
-    return Fit(model, predictions, mo.report(f"libsvm_{kind}_regressor", test_rmse=rmse, mean_rmse=base,
+    return mo.Fit(model, predictions, mo.report(f"libsvm_{kind}_regressor", test_rmse=rmse, mean_rmse=base,
                                              label_range=(low, high), model_text=model.stages[-1].toDebugString))
 
 
@@ -308,7 +298,7 @@ def _logistic_model(spark, data_dir):
                               standardization=True).fit(train), test
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> Fit:
+def fit_logistic(spark: SparkSession, data_dir: str) -> mo.Fit:
     """Fit elastic-net logistic regression; report intercept, the coefficients
     that are not 0 by position, and the exact held-out AUC."""
     model, test = _logistic_model(spark, data_dir)
@@ -317,7 +307,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> Fit:
     weights = model.coefficients.toArray()
     figures = mo.report("libsvm_logistic_elastic_net", intercept=model.intercept, test_auc=auc and auc["auc"],
                         coefficients={int(k): float(weights[k]) for k in weights.nonzero()[0]})
-    return Fit(model, scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")), figures)
+    return mo.Fit(model, scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")), figures)
 
 
 def libsvm_logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +411,7 @@ FROM cells GROUP BY feature
 
 # ------------------------------------------------------------ persisted runs
 
-def _write_fit(spark: SparkSession, fit: Fit, folder: str) -> dict:
+def _write_fit(spark: SparkSession, fit: mo.Fit, folder: str) -> dict:
     """Save the fitted stages, the learned model as text and the held-out predictions of one fit."""
     fit.model.write().save(os.path.join(folder, "pipeline"))
     spark.createDataFrame([(fit.figures["model_text"],)], "model string").coalesce(1).write.text(

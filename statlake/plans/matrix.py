@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.sources import read_table
+from statlake.operators.components import Components, project_rows, sparse_components
+from statlake.session import materialize
+from statlake.sources import read_table, write_table
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +50,27 @@ def matrix_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("value") != 0, 1)).alias("nonzeros"))
 
 
+def _components(spark: SparkSession, data_dir: str, k: int) -> tuple[DataFrame, Components]:
+    rows = materialize(matrix_entries_to_rows(spark, data_dir))
+    first = rows.select("size").first()
+    return rows, sparse_components(rows, first["size"] if first else 0, k)
+
+
+def matrix_component_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every matrix row reduced to its ``k`` principal component features."""
+    rows, components = _components(spark, data_dir, k)
+    return project_rows(rows, components, ["row_index"])
+
+
+def matrix_component_features_job(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10) -> dict:
+    """Write the features, and the components with one row of loadings per matrix column."""
+    rows, components = _components(spark, data_dir, k)
+    loadings = spark.createDataFrame([(j, row.tolist()) for j, row in enumerate(components.loadings)],
+                                     "col_index int, loadings array<double>")
+    return {"features": write_table(project_rows(rows, components, ["row_index"]), os.path.join(out_dir, "matrix_features")),
+            "components": write_table(loadings, os.path.join(out_dir, "matrix_components"))}
+
+
 MATRIX_ENTRIES_TO_ROWS_SQL = """
 WITH e AS (SELECT row_index, col_index, sum(value) AS value FROM matrix_entries GROUP BY 1, 2),
 s AS (SELECT max(col_index) + 1 AS size FROM matrix_entries)

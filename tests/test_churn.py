@@ -127,9 +127,9 @@ def test_penalty_selection_reports_one_choice(spark, sf001):
 
 
 def test_models(spark, sf001):
-    report = c.churn_logistic_report(spark, sf001)
+    report = c.fit_churn_logistic(spark, sf001).figures
     assert report["test_auc"] > 0.6
-    tree = c.churn_tree_report(spark, sf001)
+    tree = c.fit_churn_tree(c._tree_rows(spark, sf001)).figures
     assert tree["test_accuracy"] > tree["majority_accuracy"]
     over = c.churn_logistic_param_override(spark, sf001).toPandas()
     assert len(over) == 8

@@ -87,5 +87,5 @@ def test_correlation_of_a_column_that_varies_little(spark):
 def test_churn_tree_with_many_nationalities(spark):
     rows = [(k, f"N{k % 40}", float(k % 2), 1.0 + k % 2, 2.0, 3.0) for k in range(400)]
     frame = spark.createDataFrame(rows, "customer_id long, nationality string, label double, sessions double, revenue double, recency double")
-    model, _, test = churn.fit_churn_tree(frame)
-    assert model.transform(test).where("prediction != label").count() == 0
+    fit = churn.fit_churn_tree(frame)
+    assert fit.predictions.where("predicted_label != label").count() == 0 and fit.figures["test_accuracy"] == 1
