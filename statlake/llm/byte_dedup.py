@@ -27,11 +27,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.rows import home_of, homes
 from statlake.llm.wordhash import ByteHashes, mix, text_chunks
 from statlake.sources.tables import read_table
 
@@ -79,13 +79,6 @@ def _unpack(table: pa.Table, kind: int) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel() if parts else np.empty(0, dtype)
 
 
-def _homes(docs: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each document, as ``xxhash64`` deals them in Spark."""
-    known, place = np.unique(docs, return_inverse=True)
-    signed = [(xxhash.xxh64_intdigest(d.tobytes(), 42) + (1 << 63)) % (1 << 64) - (1 << 63) for d in known]
-    return np.array([h % buckets for h in signed], np.int64)[place] if len(known) else np.empty(0, np.int64)
-
-
 def _repeats(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort ranks by the strings behind them: those that an earlier document holds too, and the earliest of each."""
     ranks = ranks[np.lexsort((ranks["doc"], ranks["whole"], ranks["rank"]))]
@@ -98,7 +91,7 @@ def _repeats(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _send_marks(kind: int, ranks: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Tell documents what became of their strings."""
-    return _pack(kind, _mark(ranks["whole"], ranks["doc"]).view(_MARK), _homes(ranks["doc"], buckets))
+    return _pack(kind, _mark(ranks["whole"], ranks["doc"]).view(_MARK), homes(ranks["doc"], buckets))
 
 
 def _send(ranks: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -261,9 +254,8 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         return texts.groupBy("home").cogroup(marks.groupBy("bucket")).applyInArrow(plain, schema)
 
     result = pa.schema([*((c, pa.int64()) for c in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())])
-    key = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
     marks = _rerank(texts.mapInArrow(first_round, _PACKED), buckets)
-    texts = texts.withColumn("home", F.pmod(key, F.lit(buckets)).cast("int"))
+    texts = texts.withColumn("home", home_of("id", "text", buckets))
     marks = _rerank(with_texts(marks, last_round, _PACKED), buckets)
     return (with_texts(marks, remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))

@@ -10,7 +10,7 @@ that are left is computed in full.
 
 Texts are parsed once.  Each word set goes to the home of its sketch, its
 join keys go out without the words, and only sets with a possible partner
-travel on to be compared.  Words are 32-bit codes, ordered by rarity.
+travel on to be compared.  Words are compared by 64-bit hashes, ordered by rarity.
 
 Short lines hold few rare words, so up to ``SHORT`` words two shared words
 are asked for; that is as exact and keeps groups small.  Equal lines are
@@ -29,9 +29,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.rows import number_copies
 from statlake.llm.wordhash import WHITE_SPACE, byte_set, find_words, mix, text_chunks
 from statlake.session import materialize
 from statlake.sources.tables import read_table
@@ -82,14 +83,14 @@ def _starts(counts: np.ndarray) -> np.ndarray:
 
 def _sketches(words: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Parity of the words per bit; ``words`` holds the sets one after the other."""
-    bits = np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)
+    bits = np.uint64(1) << (words & np.uint64(63))
     return np.bitwise_xor.reduceat(bits, _starts(n)) if len(n) else np.empty(0, np.uint64)
 
 
 def _halves(words: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The share of every second word in the sketch of long sets, 0 for others; with
     the rest of the sketch it makes one of twice the width."""
-    bits = (np.uint64(1) << (words & np.uint32(63)).astype(np.uint64)) * (words >> np.uint32(6) & np.uint32(1))
+    bits = (np.uint64(1) << (words & np.uint64(63))) * (words >> np.uint64(6) & np.uint64(1))
     return np.where(n >= WIDE, np.bitwise_xor.reduceat(bits, _starts(n)), 0) if len(n) else np.empty(0, np.uint64)
 
 
@@ -119,11 +120,18 @@ class Lines:
         place = breaks[words.start]
         first = np.flatnonzero(_first_of(words.row, place)) if len(place) else np.empty(0, np.int64)
         count = np.diff(np.append(first, len(place)))
-        code = ranks[words.hashes >> np.uint64(64 - RANK_BITS)] | words.hashes & np.uint64((1 << (32 - RANK_BITS)) - 1)
-        code = np.sort(np.repeat(np.arange(len(count), dtype=np.uint64) << np.uint64(32), count) | code)
-        code = code[_first_of(code)]
+        code = ranks[words.hashes >> np.uint64(64 - RANK_BITS)] | words.hashes & np.uint64((1 << (64 - RANK_BITS)) - 1)
+        line = np.repeat(np.arange(len(count), dtype=np.uint64), count)
+        upper = line << np.uint64(32) | code >> np.uint64(32)  # sorts nearly all words of a line
+        order = np.argsort(upper)
+        upper, code = upper[order], code[order]
+        if ((upper[1:] == upper[:-1]) & (code[1:] != code[:-1])).any():
+            order = np.lexsort((code, upper))
+            upper, code = upper[order], code[order]
+        fresh = _first_of(upper, code)
+        line = (upper[fresh] >> np.uint64(32)).astype(np.int64)
         row = words.row[first]
-        return cls(code.astype(np.uint32), np.bincount((code >> np.uint64(32)).astype(np.int64), minlength=len(count)),
+        return cls(code[fresh], np.bincount(line, minlength=len(count)),
                    ids[row], (copies[row] << 32) + place[first] - breaks[offsets[row]])
 
     @classmethod
@@ -135,14 +143,14 @@ class Lines:
                      self.line[which])
 
     def signatures(self) -> np.ndarray:
-        mixed = mix(self.words + np.uint64(0x5BD1E99500000000))
+        mixed = mix(self.words + np.uint64(0x5BD1E99500000000))  # sums of mixed hashes tell sets apart
         return mix(np.add.reduceat(mixed, _starts(self.n))) if len(self.n) else np.empty(0, np.uint64)
 
     def keys(self, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Join keys of lines that unequal ones may match: line index, key and the place of its (first) word."""
-        start, words, varied = _starts(self.n), self.words.astype(np.uint64), _varied(self.n, threshold)
+        start, words, varied = _starts(self.n), self.words, _varied(self.n, threshold)
         overlap = np.ceil(threshold * self.n - 1e-9).astype(np.int64)
-        both = lambda left, right: mix(words[left] << np.uint64(32) | words[right])
+        both = lambda left, right: mix(mix(words[left]) + words[right])
         which = np.flatnonzero(varied & (self.n >= np.ceil(threshold * (SHORT + 1) - 1e-9)))
         count = (self.n - overlap + 1)[which]
         at = _spans(np.zeros(len(which), np.int64), count)
@@ -157,7 +165,7 @@ class Lines:
 
 def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
     """The place of each hashed word bucket when all are ordered by how common their words are
-    over all texts, as the upper bits of a 32-bit word code."""
+    over all texts, as the upper bits of a word's code; its other bits are those of the word's hash."""
     parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +187,7 @@ def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
     empty = np.zeros((1 << RANK_BITS) // parts, np.int64)
     ranks = np.empty(1 << RANK_BITS, np.uint64)
     ranks[np.argsort(np.concatenate([held.get(p, empty) for p in range(parts)]), kind="stable")] = np.arange(len(ranks))
-    return docs.sparkSession.sparkContext.broadcast(ranks << np.uint64(32 - RANK_BITS))
+    return docs.sparkSession.sparkContext.broadcast(ranks << np.uint64(64 - RANK_BITS))
 
 
 def _squeeze(records: np.ndarray) -> bytes:
@@ -197,6 +205,10 @@ def _place(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
+def _spread_docs(docs: np.ndarray, buckets: int) -> np.ndarray:
+    return mix(docs.astype(np.uint64)) % np.uint64(buckets)
+
+
 def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | None = None) -> pa.RecordBatch:
     """Records as one row per bucket; ``words`` belong to the records in turn, ``n`` to each."""
     order = np.argsort(place, kind="stable")
@@ -220,7 +232,7 @@ def _unpack(table: pa.Table, kind: int) -> np.ndarray:
 
 def _unpack_words(table: pa.Table, kind: int) -> np.ndarray:
     rows = table["words"].filter(pc.equal(table["kind"], kind)).to_pylist()
-    return np.concatenate([np.empty(0, np.uint32), *(_spread(row, np.dtype(np.uint32)) for row in rows)])
+    return np.concatenate([np.empty(0, np.uint64), *(_spread(row, np.dtype(np.uint64)) for row in rows)])
 
 
 def _copies(sig: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -298,6 +310,7 @@ def _meetings(sketch: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.nda
 def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarray:
     """Lines that are similar enough to an earlier line in the same room."""
     sketch, starts = _sketches(words, lines["n"]), _starts(lines["n"])
+    words = np.unique(words, return_inverse=True)[1].astype(np.uint64)  # small numbers, equal for equal words only
     order = np.lexsort((lines["line"], lines["doc"], lines["room"]))
     lines, starts, sketch = lines[order], starts[order], sketch[order]
     source = np.full(len(lines), -1)
@@ -311,7 +324,7 @@ def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarr
         near = near[np.minimum(lines["n"][earlier[near]], lines["n"][later[near]]) >= least[near]]
         for some in np.array_split(near, len(near) // 4096 + 1):
             both = np.concatenate([earlier[some], later[some]])
-            held = words[_spans(starts[both], lines["n"][both].astype(np.int64))].astype(np.uint64)
+            held = words[_spans(starts[both], lines["n"][both].astype(np.int64))]
             pair = np.repeat(np.tile(np.arange(len(some), dtype=np.uint64), 2), lines["n"][both])
             held = np.sort(pair << np.uint64(32) | held)
             twice = held[1:][held[1:] == held[:-1]] >> np.uint64(32)
@@ -330,23 +343,6 @@ def _similar(lines: np.ndarray, words: np.ndarray, threshold: float) -> np.ndarr
     return _record(GONE, doc=lines["doc"][gone], line=lines["line"][gone], by_doc=by["doc"], by_line=by["line"])
 
 
-def _number_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_copy``, the place of a row among those that share its id.
-
-    Rows are ordered by their texts, so every reading of ``docs`` gives a text the
-    same places.  Only rows with a repeated id are shuffled.
-    """
-    repeated = (docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_repeated"))
-                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_repeated"))
-    single = F.lit(0).cast("long")
-    if repeated.isEmpty():
-        return docs.withColumn("_copy", single)
-    place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col)) - 1
-    same = F.col(id_col) == F.col("_repeated")
-    return (docs.join(repeated, same, "left_anti").withColumn("_copy", single)
-            .unionByName(docs.join(repeated, same, "left_semi").withColumn("_copy", place.cast("long"))))
-
-
 def _number(line: str) -> Column:
     return F.col(line).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
@@ -365,7 +361,7 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     word sets and keys are divided; one bucket must fit into a task's memory
     (default: one per shuffle partition).
     """
-    found = _find(_number_copies(docs, id_col, text_col), id_col, text_col, **options)
+    found = _find(number_copies(docs, id_col, text_col), id_col, text_col, **options)
     return (found.select("doc", _number("line").alias("line"), "by_doc", _number("by_line").alias("by_line"))
             .where("doc != by_doc or line != by_line")
             .groupBy(F.col("doc").alias(id_col), "line").agg(F.min(F.struct("by_doc", "by_line")).alias("by"))
@@ -386,7 +382,7 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
         first, gone = _copies(sig, lines.doc, lines.line)
         lines, sig = lines.take(first), sig[first]
         sketch = _sketches(lines.words, lines.n)
-        yield _pack(GONE, gone, gone["doc"] % buckets)
+        yield _pack(GONE, gone, _spread_docs(gone["doc"], buckets))
         home = np.where(_varied(lines.n, threshold), mix(sketch), sig)
         yield _pack(SET, _record(SET, sig=sig, doc=lines.doc, line=lines.line, n=lines.n), _place(home, buckets),
                     lines.words)
@@ -424,7 +420,7 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
         of, room = _meetings(_sketches(lines.words, lines.n), _distinct(_unpack(marked, MARK)))
         lines = lines.take(of)
         line = _record(LINE, room=room, doc=lines.doc, line=lines.line, n=lines.n)
-        return pa.Table.from_batches([_pack(GONE, gone, gone["doc"] % buckets),
+        return pa.Table.from_batches([_pack(GONE, gone, _spread_docs(gone["doc"], buckets)),
                                       _pack(LINE, line, _place(room, buckets), lines.words)])
 
     def verified(table: pa.Table) -> pa.Table:
@@ -444,7 +440,7 @@ def remove_similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
 
     A text of which no line is left is empty.
     """
-    numbered = _number_copies(docs, id_col, text_col)
+    numbered = number_copies(docs, id_col, text_col)
     found = materialize(_find(numbered, id_col, text_col, **options).select("doc", "line").distinct())
     gone = (found.groupBy(F.col("doc").alias("_id"), F.shiftright("line", 32).alias("_row"))
             .agg(F.collect_set(_number("line")).alias("_gone")))

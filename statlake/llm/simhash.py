@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statlake.llm.components import connected_components
+from statlake.llm.rows import number_copies
 from statlake.session import materialize
 from statlake.sources.tables import read_table
 
@@ -237,17 +238,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with only the smallest id of each group of near-duplicates.
 
-    Of rows that share an id one stays.  Rows without an id cannot be told
-    apart and all stay.
+    Rows that share an id are documents of their own, ordered by a hash of their
+    texts.  Rows without an id cannot be told apart and all stay.
     """
-    found = materialize(near_duplicates(docs, id_col=id_col, **options))
-    later = found.where(F.col(id_col) > F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(later, id_col, "left_anti")
-    repeated = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    return (kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-            .unionByName(kept.where(F.col(id_col).isNull())).select(docs.columns))
+    numbered = number_copies(docs, id_col, options.get("text_col", "text"))
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.col("_copy").alias("copy")))
+    numbered = numbered.withColumn("_key", key).drop("_copy")
+    found = near_duplicates(numbered, id_col="_key", **options)
+    later = found.where(F.col("_key") > F.col("component_id")).select(F.col("_key").alias("_later"))
+    return numbered.join(later, F.col("_key") == F.col("_later"), "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

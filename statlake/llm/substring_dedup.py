@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.llm.rows import home_of, homes
 from statlake.llm.wordhash import WHITE_SPACE, Words, byte_set, find_words, mix, text_chunks
 from statlake.sources.tables import read_table
 
@@ -92,7 +93,7 @@ def _settle(packed: DataFrame, later: bool, buckets: int) -> DataFrame:
         shared, _ = compare(*_unpack(table, False), later)
         known = _unpack(table, True)
         pairs = np.concatenate([shared[0], known[0]]), np.concatenate([shared[1], known[1]])
-        return pa.Table.from_batches([_pack(pairs, pairs[1] % buckets, True)])
+        return pa.Table.from_batches([_pack(pairs, homes(pairs[1], buckets), True)])
 
     return packed.groupBy("bucket").applyInArrow(settle, _PACKED)
 
@@ -197,11 +198,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                          "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
     def with_texts(packed: DataFrame, function, schema: str) -> DataFrame:
-        by_home = texts.withColumn("home", home_of).groupBy("home")
+        by_home = texts.withColumn("home", home_of("id", "text", buckets)).groupBy("home")
         plain = lambda left, right: function(left.select(["id", "text"]), right)
         return by_home.cogroup(packed.groupBy("bucket")).applyInArrow(plain, schema)
 
-    home_of = F.coalesce(F.pmod("id", F.lit(buckets)), F.lit(0)).cast("int")
     shared = _settle(texts.mapInArrow(anchors, _PACKED), False, buckets)
     repeated = _settle(with_texts(shared, extend, _PACKED), True, buckets)
     return (with_texts(repeated, remove, "id long, n_words long, n_removed long, kept string")
