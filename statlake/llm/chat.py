@@ -50,13 +50,14 @@ class PartVisitor:
     audio_rate: float = 25.0
     page_tokens: int = 512
     pieces: list[str] = field(default_factory=list)
+    said: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['type']}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         across, down = (math.ceil((part[side] or 0) / self.patch) for side in ("width", "height"))
@@ -71,7 +72,13 @@ class PartVisitor:
     def visit_unknown(self, part: dict) -> None:
         raise ValueError(f"unknown content part type: {part['type']!r}")
 
+    def end_text(self) -> None:
+        """Escape neighbouring texts as one, so that no mark can be spread over several."""
+        self.pieces.append(escape("".join(self.said)))
+        self.said.clear()
+
     def attach(self, part: dict, tokens: int) -> None:
+        self.end_text()
         self.pieces.append(PLACEHOLDERS[part["type"]])
         self.attachments.append({"type": part["type"], "ref": part["ref"], "tokens": tokens})
 
@@ -99,7 +106,8 @@ def format_turns(messages: DataFrame, *, role_col: str = "role", parts_col: str
     ``parts_col`` is an array of structs with ``type`` (text, image, audio or
     document) and any of ``text``, ``ref``, ``width``, ``height``, ``seconds``
     and ``pages``.  A null list, part or text is empty, a null role is an empty
-    role; an unknown type is an error.  All other columns stay.
+    role; an unknown type is an error.  Repeated rows are formatted alike.  All other
+    columns stay, but for those that are called like an added one, which it replaces.
     """
     @F.pandas_udf(FORMATTED)
     def build(role, parts):
@@ -110,6 +118,7 @@ def format_turns(messages: DataFrame, *, role_col: str = "role", parts_col: str
                 if part is not None:
                     visitor.visit({"text": None, "ref": None, "width": None, "height": None, "seconds": None,
                                    "pages": None, **part})
+            visitor.end_text()
             head, body = f"{OPEN}{escape(who or '')}{BODY}", "".join(visitor.pieces)
             learn = len(body) if who in learn_from else 0
             rows.append((f"{head}{body}{CLOSE}", len(head), len(head) + learn, visitor.attachments,
@@ -117,7 +126,8 @@ def format_turns(messages: DataFrame, *, role_col: str = "role", parts_col: str
         return pd.DataFrame(rows, columns=FORMATTED.names)
 
     added = build(F.col(role_col), F.col(parts_col))
-    return messages.withColumn("_turn", added).select(*messages.columns, "_turn.*")
+    return messages.withColumn("_turn", added).select(
+        *[c for c in messages.columns if c not in FORMATTED.names], "_turn.*")
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from statlake.llm.wordhash import PUNCTUATION, WHITE_SPACE, byte_set, find_words, lower_ascii, text_chunks, windows
 from statlake.sources.tables import read_table
@@ -140,6 +141,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
         T.StructField(id_col, id_type), T.StructField(item_id_col, item_type),
         T.StructField("item_words", T.LongType()), T.StructField("covered_words", T.LongType()),
         T.StructField("coverage", T.DoubleType())])
+    item_arrow = to_arrow_type(item_type)
     source = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     found = None
     for ids, texts in _blocks(benchmark, item_id_col, item_text_col, block_bytes):
@@ -160,7 +162,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text
                 if rows:
                     at, item_ids, sizes, covered = zip(*rows)
                     yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(at)), pa.array(item_ids), pa.array(sizes, pa.int64()),
+                        batch.column(0).take(pa.array(at)), pa.array(item_ids, item_arrow), pa.array(sizes, pa.int64()),
                         pa.array(covered, pa.int64()), pa.array(np.divide(covered, sizes))],
                         [f.name for f in schema])
 

@@ -24,7 +24,7 @@ from statlake.session import materialize
 from statlake.sources.tables import read_table
 
 HASHED_WORDS = 1 << 12
-FIGURES = ["symbol_share", "shouted_share", "distinct_share", "word_length", "line_length", "length", "bias"]
+FIGURES = ["_symbol_share", "_shouted_share", "_distinct_share", "_word_length", "_line_length", "_length", "_bias"]
 
 
 def with_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -75,7 +75,11 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
 
 
 def score(docs: DataFrame, model: PipelineModel | None, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the chance (0 to 1) that a document has label 1; 0.5 without a model."""
+    """Add ``score``, the chance (0 to 1) that a document has label 1; 0.5 without a model.
+
+    Repeated rows score alike.  All columns stay but one already called ``score``, which is
+    replaced; names with a leading underscore are used inside."""
+    docs = docs.drop("score")
     if model is None:
         return docs.withColumn("score", F.lit(0.5))
     scored = model.transform(with_features(docs, text_col))

@@ -132,11 +132,13 @@ def bucket_weights(docs: DataFrame, trusted: Column, *, text_col: str = "text",
 
 
 def judge(docs: DataFrame, weights: Column, *, text_col: str = "text", buckets: int = BUCKETS,
-          threshold: float = THRESHOLD) -> DataFrame:
-    """All rows and columns of ``docs`` plus a struct ``quality`` with the base
+          threshold: float = THRESHOLD, out_col: str = "quality") -> DataFrame:
+    """All rows and columns of ``docs`` plus a struct ``out_col`` with the base
     figures, ``base_failed``, ``score`` and ``kept``.
 
-    A null or empty text has no words and fails the base rules.
+    A null or empty text has no words and fails the base rules.  Each row is
+    judged by its text alone, repeated rows alike.  A column that is already
+    called ``out_col`` is replaced; name another one to keep it.
     """
     def score(numbers: Column) -> Column:
         total = F.aggregate(numbers, F.lit(0.0), lambda s, b: s + F.get(weights, b))
@@ -152,24 +154,24 @@ def judge(docs: DataFrame, weights: Column, *, text_col: str = "text", buckets:
         return F.struct(*[q[n].alias(n) for n in names], failed.alias("base_failed"), q["score"].alias("score"),
                         (~failed & (q["score"] >= threshold)).alias("kept"))
 
-    return docs.withColumn("quality", let(let(words_of(F.col(text_col)), figures), verdict))
+    return docs.withColumn(out_col, let(let(words_of(F.col(text_col)), figures), verdict))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, *, block_ids: int = 1_000_000) -> DataFrame:
-    """``judge`` with weights counted from ``docs``.
+def judge_documents(docs: DataFrame, labels: DataFrame, *, broadcast_ids: int = 1_000_000,
+                    out_col: str = "quality") -> DataFrame:
+    """``judge`` with weights counted from ``docs`` (``doc_id``, ``text``).
 
-    Trusted are all documents labelled as good and not toxic.  Their ids are
-    sent to the executors in blocks of about ``block_ids``, one after the other,
-    so that texts are counted where they are read; each block reads ``docs`` once.
+    Trusted are all documents labelled as good and not toxic.  Up to
+    ``broadcast_ids`` of their ids are sent to the executors, so that texts are
+    counted where they are read; more are joined with the texts.  Either way
+    ``docs`` is read three times.
     """
     good = (labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
             .select(F.col("doc_id").alias("_good")).distinct())
-    blocks, trusted = math.ceil(good.count() / block_ids), [0] * BUCKETS
-    for block in range(blocks):
-        ids = F.broadcast(good.where(F.pmod(F.xxhash64("_good"), F.lit(blocks)) == block))
-        found = bucket_counts(docs.join(ids, F.col("doc_id") == F.col("_good"), "left_semi"))
-        trusted = [a + b for a, b in zip(trusted, found)]
-    return judge(docs, log_ratios(bucket_counts(docs), trusted))
+    if good.count() <= broadcast_ids:
+        good = F.broadcast(good)
+    trusted = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good"), "left_semi")
+    return judge(docs, log_ratios(bucket_counts(docs), bucket_counts(trusted)), out_col=out_col)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def test_quality_figures_match_brute_force(docs, rows):
 def test_every_trusted_document_counts(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    for options in ({}, {"block_ids": 25_000}):  # all texts are trusted, so no word tells them apart from the rest
+    for options in ({}, {"broadcast_ids": 25_000}):  # all texts are trusted, so no word tells them apart from the rest
         assert quality_rules.judge_documents(docs, labels, **options).where("quality.score != 0").count() == 0
 
 
@@ -182,7 +182,7 @@ def test_reordered_benchmark_passages_are_found(spark):
     noise = lambda n: [f"n{rng.randrange(10 ** 6)}" for _ in range(n)]
     texts = [noise(50) + item + noise(9), noise(9) + item[15:] + noise(5) + item[:15], noise(60), noise(20) + item[:10], None, []]
     frame = spark.createDataFrame([(i, t and " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, " ".join(item).upper() + "."), (8, None), (9, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item).upper() + "."), (8, None), (9, "")], "item_id int, text string")
     found = {r.doc_id: r for r in decontaminate.leaks(frame, benchmark).collect()}
     assert set(found) == {0, 1} and found[1].covered_words == 30 and found[0].item_id == 7
     assert {r.doc_id for r in decontaminate.remove_leaks(frame, benchmark).collect()} == {2, 3, 4, 5}
