@@ -23,8 +23,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    judged = judge_documents(docs, read_table(spark, data_dir, "labels"))
-    return judged.where("quality.kept").select(docs.columns)
+    judged = judge_documents(docs, read_table(spark, data_dir, "labels"), out_col="_judged")
+    return judged.where("_judged.kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
