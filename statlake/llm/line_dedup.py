@@ -46,7 +46,7 @@ WIDE = 48
 
 _SPACE = byte_set(WHITE_SPACE)
 _FLUSH = 1 << 21
-_PACKED = "bucket int, kind int, data binary, words binary"
+_PACKED = "bucket int, kind int, data binary, known binary, words binary"
 SET, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
     SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i8"), ("n", "<i4")]),
@@ -218,11 +218,15 @@ def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | No
     cuts = np.flatnonzero(_first_of(place)) if len(place) else np.empty(0, np.int64)
     ends = np.append(cuts[1:], len(place)) if len(place) else cuts
     lengths = np.concatenate([[0], np.cumsum(data["n"], dtype=np.int64)]) if words is not None else None
-    own = [_squeeze(words[lengths[a]:lengths[b]]) if words is not None else None for a, b in zip(cuts, ends)]
+    known, own = [None] * len(cuts), [None] * len(cuts)
+    for k, (a, b) in enumerate(zip(cuts, ends) if words is not None else ()):  # each distinct word is written once
+        distinct, places = np.unique(words[lengths[a]:lengths[b]], return_inverse=True)
+        known[k] = _squeeze(np.diff(distinct, prepend=np.uint64(0)))
+        own[k] = _squeeze(places.astype(np.uint32))
     return pa.RecordBatch.from_arrays(
         [pa.array(place[cuts].astype(np.int32)), pa.array(np.full(len(cuts), kind, np.int32)),
-         pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(own, pa.binary())],
-        ["bucket", "kind", "data", "words"])
+         pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(known, pa.binary()),
+         pa.array(own, pa.binary())], ["bucket", "kind", "data", "known", "words"])
 
 
 def _unpack(table: pa.Table, kind: int) -> np.ndarray:
@@ -231,8 +235,10 @@ def _unpack(table: pa.Table, kind: int) -> np.ndarray:
 
 
 def _unpack_words(table: pa.Table, kind: int) -> np.ndarray:
-    rows = table["words"].filter(pc.equal(table["kind"], kind)).to_pylist()
-    return np.concatenate([np.empty(0, np.uint64), *(_spread(row, np.dtype(np.uint64)) for row in rows)])
+    rows = table.select(["known", "words"]).filter(pc.equal(table["kind"], kind))
+    return np.concatenate([np.empty(0, np.uint64), *(
+        np.cumsum(_spread(known, np.dtype(np.uint64)), dtype=np.uint64)[_spread(places, np.dtype(np.uint32))]
+        for known, places in zip(rows["known"].to_pylist(), rows["words"].to_pylist()))])
 
 
 def _copies(sig: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
