@@ -44,6 +44,8 @@ DAY_SCHEMA = T.StructType([
 #: Latest version per deal, latest on-time version per deal, rows loaded late, and totals.
 TABLES = {"deals": FEED_SCHEMA, "on_time_deals": FEED_SCHEMA, "late_rows": FEED_SCHEMA,
           "rep_year_totals": REP_SCHEMA, "day_totals": DAY_SCHEMA}
+ALL_TABLES = tuple(TABLES)
+DEALS, REP_TOTALS, DAY_TOTALS = ("deals",), ("deals", "rep_year_totals"), ("on_time_deals", "late_rows", "day_totals")
 LATE_DAYS = 7
 
 
@@ -111,57 +113,60 @@ def _by_day(deals: DataFrame) -> DataFrame:
         F.count("commission").alias("priced"))
 
 
-def _last_fold(spark: SparkSession, root: str) -> int | None:
-    """The newest batch for which every table is written."""
-    complete = set.intersection(*(set(state.committed_batches(spark, root, name)) for name in TABLES))
+def _last_fold(spark: SparkSession, root: str, tables: tuple[str, ...]) -> int | None:
+    """The newest batch for which every one of ``tables`` is written."""
+    complete = set.intersection(*(set(state.committed_batches(spark, root, name)) for name in tables))
     return max(complete, default=None)
 
 
-def fold(spark: SparkSession, root: str) -> None:
-    """Bring all tables up to date with the batches appended since the last fold."""
-    last, batches = _last_fold(spark, root), state.committed_batches(spark, root, "log")
+def fold(spark: SparkSession, root: str, tables: tuple[str, ...] = ALL_TABLES) -> None:
+    """Bring ``tables`` up to date with the batches appended since their last fold.
+
+    Fold and read a state folder with the same ``tables``: all, or one of the
+    groups that belong together (``DEALS``, ``REP_TOTALS``, ``DAY_TOTALS``)."""
+    last, batches = _last_fold(spark, root, tables), state.committed_batches(spark, root, "log")
     if not batches or batches[-1] == last:
         return
-    newest = batches[-1]
-    old = {name: state.read_as_of(spark, root, name, schema, last) for name, schema in TABLES.items()}
+    newest, new = batches[-1], {}
+    old = {name: state.read_as_of(spark, root, name, TABLES[name], last) for name in tables}
     fresh = state.read_log(spark, root, "log", LOG_SCHEMA).where(
         (F.col(state.BATCH_COL) > (-1 if last is None else last)) & (F.col(state.BATCH_COL) <= newest))
     on_time, late = (fresh.where(F.col("late") == flag).select(*FEED_COLUMNS) for flag in (False, True))
-    fresh = fresh.select(*FEED_COLUMNS)
-    changed = materialize(_changes(old["deals"], fresh)[0])  # read by the table and by both sides of the totals
-    replaced = old["deals"].join(changed.select("deal_id"), "deal_id", "left_semi")
-    changed_on_time, replaced_on_time = _changes(old["on_time_deals"], on_time)
-    new = {
-        "deals": old["deals"].join(changed.select("deal_id"), "deal_id", "left_anti").unionByName(changed),
-        "on_time_deals": _latest(old["on_time_deals"].unionByName(on_time)),
-        "late_rows": old["late_rows"].unionByName(late).dropDuplicates(["deal_id", "loaded_at"]),
-        "rep_year_totals": _add_up(old["rep_year_totals"], _signed(changed, replaced, shares_by_rep),
-                                   ["sales_rep", "year"]),
-        "day_totals": _add_up(old["day_totals"], _signed(changed_on_time, replaced_on_time, _by_day), ["day"]),
-    }
+    if "deals" in tables:
+        changed = _changes(old["deals"], fresh.select(*FEED_COLUMNS))[0]
+        changed = materialize(changed)  # read by the table and by both sides of the totals
+        new["deals"] = old["deals"].join(changed.select("deal_id"), "deal_id", "left_anti").unionByName(changed)
+    if "rep_year_totals" in tables:
+        replaced = old["deals"].join(changed.select("deal_id"), "deal_id", "left_semi")
+        new["rep_year_totals"] = _add_up(old["rep_year_totals"], _signed(changed, replaced, shares_by_rep),
+                                         ["sales_rep", "year"])
+    if "day_totals" in tables:
+        new["on_time_deals"] = _latest(old["on_time_deals"].unionByName(on_time))
+        new["late_rows"] = old["late_rows"].unionByName(late).dropDuplicates(["deal_id", "loaded_at"])
+        new["day_totals"] = _add_up(old["day_totals"], _signed(*_changes(old["on_time_deals"], on_time), _by_day), ["day"])
     for name, table in new.items():
         state.write_batch(table.select(TABLES[name].names), root, name, newest)
 
 
-def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return state.read_as_of(spark, root, name, TABLES[name], _last_fold(spark, root))
+def _table(spark: SparkSession, root: str, name: str, tables: tuple[str, ...]) -> DataFrame:
+    return state.read_as_of(spark, root, name, TABLES[name], _last_fold(spark, root, tables))
 
 
-def deals_table(spark: SparkSession, root: str) -> DataFrame:
+def deals_table(spark: SparkSession, root: str, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     """The latest version of every deal, as of the last fold."""
-    return _table(spark, root, "deals")
+    return _table(spark, root, "deals", tables)
 
 
-def rep_year_totals(spark: SparkSession, root: str) -> DataFrame:
+def rep_year_totals(spark: SparkSession, root: str, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     """Total share and contributing deals per rep and year, as of the last fold."""
-    return _table(spark, root, "rep_year_totals")
+    return _table(spark, root, "rep_year_totals", tables)
 
 
-def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+def daily_totals(spark: SparkSession, root: str, tables: tuple[str, ...] = ALL_TABLES) -> DataFrame:
     """Deals and commission per booking day, with that day's late rows, as of the last fold."""
-    late = _table(spark, root, "late_rows").groupBy(F.to_date("booked_at").alias("day")).agg(
+    late = _table(spark, root, "late_rows", tables).groupBy(F.to_date("booked_at").alias("day")).agg(
         F.count(F.lit(1)).alias("late_rows"))
-    return _table(spark, root, "day_totals").join(late, on="day", how="left").select(
+    return _table(spark, root, "day_totals", tables).join(late, on="day", how="left").select(
         "day", "deals", F.when(F.col("priced") > 0, F.col("commission")).alias("commission"),
         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
 

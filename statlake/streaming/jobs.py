@@ -28,29 +28,29 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> dict:
     return {"source_dir": data_dir, "file_glob": f"{name}.parquet"}
 
 
-def _run_deals(spark: SparkSession, data_dir: str) -> str:
+def _run_deals(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
     work = new_work_dir(spark, "deal-stream")
     root = os.path.join(work, "state")
     query = deals.start(spark, root=root, checkpoint=os.path.join(work, "checkpoint"),
                         **_source(spark, data_dir, "commission_deals"))
     query.awaitTermination()
-    deals.fold(spark, root)
+    deals.fold(spark, root, tables)
     return root
 
 
 def deal_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest loaded version of every deal, maintained from the feed stream."""
-    return deals.deals_table(spark, _run_deals(spark, data_dir))
+    return deals.deals_table(spark, _run_deals(spark, data_dir, deals.DEALS), deals.DEALS)
 
 
 def deal_stream_rep_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission share per rep and year, corrections retracted, from the stream."""
-    return deals.rep_year_totals(spark, _run_deals(spark, data_dir))
+    return deals.rep_year_totals(spark, _run_deals(spark, data_dir, deals.REP_TOTALS), deals.REP_TOTALS)
 
 
 def deal_daily_commission_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily on-time deals and commission, with late rows set aside."""
-    return deals.daily_totals(spark, _run_deals(spark, data_dir))
+    return deals.daily_totals(spark, _run_deals(spark, data_dir, deals.DAY_TOTALS), deals.DAY_TOTALS)
 
 
 def community_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
