@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statlake.plans import churn, community, deals, libsvm, matrix, scores, texts
+from statlake.plans import activity, churn, community, deals, libsvm, matrix, scores, texts
 from statlake.session import build_session
 from statlake.streaming import jobs as stream_jobs
 
-MODULES = [scores, churn, community, deals, libsvm, matrix, texts, stream_jobs]
+MODULES = [activity, scores, churn, community, deals, libsvm, matrix, texts, stream_jobs]
 
 
 def available_jobs() -> dict:

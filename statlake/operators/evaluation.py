@@ -9,6 +9,8 @@ aggregation over the scored rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -192,6 +194,36 @@ def best_threshold(metrics: DataFrame, group_cols: list[str]) -> DataFrame:
     return best.select(*group_cols, "b.threshold", "b.f1", "b.precision", "b.recall")
 
 
+def cheapest_threshold(df: DataFrame, group_cols: list[str], label_col: str = "label", score_col: str = "score",
+                       missed_cost: float = 5.0, needless_cost: float = 1.0) -> DataFrame:
+    """Per group, the threshold with the lowest total cost of wrong decisions.
+
+    Rows with a score of at least the threshold get an offer.  ``missed_cost`` is
+    paid per positive without one, ``needless_cost`` per negative with one.
+    Making no offer at all competes as a null threshold; equal costs go to the
+    choice with fewer offers.
+
+    Costs are compared as whole multiples of a common unit, so that rounding
+    neither breaks nor makes a tie.
+    """
+    if missed_cost <= 0 or needless_cost <= 0:
+        raise ValueError("costs must be above 0")
+    ratio = Fraction(str(missed_cost)) / Fraction(str(needless_cost))
+
+    def choice(threshold, tp, fp):
+        return F.struct(threshold.cast("double").alias("threshold"), (tp + fp).alias("offers"),
+                        (F.col("positives") - tp).alias("missed"), fp.alias("needless"))
+
+    counts = threshold_counts(df, group_cols, label_col, score_col)
+    own, none = choice(F.col("threshold"), F.col("tp"), F.col("fp")), choice(F.lit(None), F.lit(0), F.lit(0))
+    choices = counts.select(*group_cols, F.explode(
+        F.when(F.col("highest"), F.array(own, none)).otherwise(F.array(own))).alias("c"))
+    units = (F.col("c.missed") * F.lit(Decimal(ratio.numerator)) + F.col("c.needless") * F.lit(Decimal(ratio.denominator)))
+    best = choices.groupBy(*group_cols).agg(F.min_by("c", F.struct(units, F.col("c.offers"))).alias("c"))
+    cost = F.col("c.missed") * F.lit(float(missed_cost)) + F.col("c.needless") * F.lit(float(needless_cost))
+    return best.select(*group_cols, "c.threshold", cost.alias("total_cost"), "c.offers", "c.missed", "c.needless")
+
+
 def multiclass_metrics(df: DataFrame, group_cols: list[str], label_col: str,
                        prediction_col: str) -> DataFrame:
     """Accuracy, test error and weighted precision, recall and F1 over the

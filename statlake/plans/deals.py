@@ -127,6 +127,29 @@ def deal_rep_year_describe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("share").alias("max"))
 
 
+def commission_monthly_payout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every rep is paid per month: shares of newly loaded deals, less what corrections take back.
+
+    A deal's version of a month is its last load in that month.  Its shares are
+    earned then, and taken back in the month of the deal's next version.
+    """
+    month = F.trunc(F.col("loaded_at").cast("date"), "month").alias("month")
+    versions = _feed(spark, data_dir).groupBy("deal_id", month).agg(
+        F.max_by(F.struct("commission", "sales_reps"), "loaded_at").alias("v"))
+    # At most one row per deal and month is left for this window.
+    following = F.lead("month").over(Window.partitionBy("deal_id").orderBy("month"))
+    shares = versions.withColumn("next_month", following).select(
+        "month", "next_month", F.try_divide(F.col("v.commission").cast("double"), F.size("v.sales_reps")).alias("share"),
+        F.explode("v.sales_reps").alias("entry")).where(F.col("share").isNotNull())
+    none = F.lit(0.0)
+    booked = shares.select(normalize_name("entry").alias("sales_rep"), F.inline(F.array(
+        F.struct("month", F.col("share").alias("earned"), none.alias("taken_back")),
+        F.struct(F.col("next_month").alias("month"), none.alias("earned"), F.col("share").alias("taken_back")))))
+    totals = booked.where("sales_rep != '' and month is not null").groupBy("sales_rep", "month").agg(
+        F.sum("earned").alias("earned"), F.sum("taken_back").alias("taken_back"))
+    return totals.withColumn("payout", F.col("earned") - F.col("taken_back"))
+
+
 def top_accounts_by_commission(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k accounts (trimmed, lower-cased) with the highest total current
     commission; a top-k, planned as ``TakeOrderedAndProject``."""
@@ -262,6 +285,21 @@ FROM shares WHERE sales_rep IS NOT NULL AND sales_rep <> ''
 GROUP BY year
 """
 
+COMMISSION_MONTHLY_PAYOUT_SQL = """
+WITH v AS (SELECT deal_id, date_trunc('month', loaded_at)::DATE AS month, commission, sales_reps FROM commission_deals
+           QUALIFY row_number() OVER (PARTITION BY deal_id, date_trunc('month', loaded_at) ORDER BY loaded_at DESC) = 1),
+p AS (SELECT now.month, old.commission, old.sales_reps
+      FROM v AS now ASOF JOIN v AS old ON now.deal_id = old.deal_id AND now.month > old.month),
+s AS (SELECT month, commission / len(sales_reps) AS earned, 0 AS taken_back, unnest(sales_reps) AS entry FROM v
+      WHERE commission IS NOT NULL AND len(sales_reps) > 0
+      UNION ALL
+      SELECT month, 0, commission / len(sales_reps), unnest(sales_reps) FROM p
+      WHERE commission IS NOT NULL AND len(sales_reps) > 0)
+SELECT lower(regexp_replace(entry, '^\\s+|\\s+$', '', 'g')) AS sales_rep, month, sum(earned) AS earned,
+       sum(taken_back) AS taken_back, sum(earned) - sum(taken_back) AS payout
+FROM s GROUP BY 1, 2 HAVING sales_rep <> ''
+"""
+
 TOP_ACCOUNTS_BY_COMMISSION_SQL = _LATEST + """,
 t AS (SELECT lower(regexp_replace(account, '^\\s+|\\s+$', '', 'g')) AS account,
              sum(commission)::BIGINT AS total, count(*)::BIGINT AS deals

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statlake.functions import random as rnd
 from statlake.functions.distributions import chi2_sf_udf
+from statlake.functions.text import present
 from statlake.operators import evaluation as ev
 from statlake.session import materialize
 from statlake.sources import read_table
@@ -78,6 +79,31 @@ def churn_score_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "month", "scored", "labelled", "auc", "accuracy")
 
 
+def churn_score_threshold_cost(spark: SparkSession, data_dir: str, missed_cost: float = 5.0,
+                               needless_cost: float = 1.0) -> DataFrame:
+    """Each model's cheapest decision threshold, given what a missed and what a needless offer cost."""
+    return ev.cheapest_threshold(_scores(spark, data_dir), GROUP, missed_cost=missed_cost, needless_cost=needless_cost)
+
+
+def churn_retention_offers(spark: SparkSession, data_dir: str, missed_cost: float = 5.0,
+                           needless_cost: float = 1.0) -> DataFrame:
+    """Customers who should get a retention offer now.
+
+    The model with the highest AUC decides, at its cheapest threshold and by its
+    newest score of each customer.  Customers who have already left get none.
+    """
+    scores = _scores(spark, data_dir)
+    best = (ev.area_under_roc(scores, GROUP).where(F.col("auc").isNotNull())
+            .orderBy(F.col("auc").desc(), "model_name").first())
+    own = scores.where(F.col("model_name") == F.lit(best and best.model_name))  # reaches the scan as a filter
+    choice = ev.cheapest_threshold(own, GROUP, missed_cost=missed_cost, needless_cost=needless_cost).first()
+    current = own.where(present("score")).groupBy("customer_id").agg(
+        F.max_by(F.struct("model_name", "score", "scored_at"), F.struct("scored_at", "score_id")).alias("s"))
+    left = read_table(spark, data_dir, "churn_customers").where("churn = 1").select("customer_id")
+    return (current.select("customer_id", "s.*").where(F.col("score") >= F.lit(choice and choice.threshold).cast("double"))
+            .join(left, "customer_id", "left_anti"))
+
+
 # Brute-force restatement: compare every positive with every negative.
 MODEL_AUC_BY_MODEL_SQL = """
 WITH c AS (
@@ -153,6 +179,27 @@ r AS (SELECT *, row_number() OVER (PARTITION BY model_name
 SELECT model_name, threshold, f1, precision, recall FROM r WHERE rn = 1
 """
 
+CHURN_SCORE_THRESHOLD_COST_SQL = _THRESHOLD_COUNTS_SQL + """,
+o AS (SELECT k.model_name, threshold, tp + fp AS offers, positives - tp AS missed, fp AS needless
+      FROM k JOIN tot USING (model_name)
+      UNION ALL SELECT model_name, NULL, 0, positives, 0 FROM tot)
+SELECT model_name, threshold, (5 * missed + needless)::DOUBLE AS total_cost, offers::BIGINT AS offers,
+       missed::BIGINT AS missed, needless::BIGINT AS needless
+FROM o QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY 5 * missed + needless, offers) = 1
+"""
+
+CHURN_RETENTION_OFFERS_SQL = """
+WITH a AS (""" + MODEL_AUC_BY_MODEL_SQL + """),
+t AS (""" + CHURN_SCORE_THRESHOLD_COST_SQL + """),
+best AS (SELECT model_name, threshold FROM a JOIN t USING (model_name)
+         WHERE auc IS NOT NULL ORDER BY auc DESC, model_name LIMIT 1),
+s AS (SELECT customer_id, model_name, score, scored_at, threshold FROM model_scores JOIN best USING (model_name)
+      WHERE score::VARCHAR NOT IN ('nan', '-nan')
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY scored_at DESC, score_id DESC) = 1)
+SELECT customer_id, model_name, score, scored_at FROM s
+WHERE score >= threshold AND customer_id NOT IN (SELECT customer_id FROM churn_customers WHERE churn = 1)
+"""
+
 MODEL_MULTICLASS_METRICS_SQL = """
 WITH c AS (SELECT model_name, true_class AS t, predicted_class AS p
            FROM model_scores WHERE true_class IS NOT NULL),
