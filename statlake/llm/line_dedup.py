@@ -41,6 +41,8 @@ SHORT = 16
 RANK_BITS = 18
 #: Groups of candidates from this size go on without a look at their pairs.
 LARGE_GROUP = 512
+#: Lines that one task compares with each other; larger groups are cut into blocks that meet two by two.
+ROOM = 4096
 #: Lines from this number of words send a sketch of 128 bits; 64 bits tell such long lines apart badly.
 WIDE = 48
 
@@ -265,12 +267,25 @@ def _distinct(marks: np.ndarray) -> np.ndarray:
     return marks[_first_of(marks["sketch"], marks["room"])] if len(marks) else marks
 
 
-def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
+def _shared_rooms(entries: np.ndarray, size: np.ndarray, room_size: int) -> np.ndarray:
+    """Marks for groups of ``size`` entries under one key: half of ``room_size`` makes a
+    block, and every two blocks have a room of their own, so all pairs meet."""
+    blocks = np.maximum(-(-2 * size // room_size), 2)
+    own = (mix(entries["sketch"]) % blocks.astype(np.uint64)).astype(np.int64)
+    which = np.repeat(np.arange(len(entries)), blocks - 1)
+    other = _spans(np.zeros(len(entries), np.int64), blocks - 1)
+    other += other >= own[which]
+    pair = np.minimum(own[which], other) * blocks[which] + np.maximum(own[which], other)
+    return _record(MARK, sketch=entries["sketch"][which], room=mix(mix(entries["key"][which]) + pair.astype(np.uint64)))
+
+
+def _promising(entries: np.ndarray, threshold: float, room_size: int = ROOM) -> np.ndarray:
     """Marks for the sketches of all sets with a possible partner, with the rooms to meet it in.
 
     A room is named after the first entry that its members may match, so lines
     that meet over several keys are sent to one room, not to one per key.
-    Pairs that no such room brings together meet in the room of their key.
+    Pairs that no such room brings together meet in the room of their key, and
+    members of large groups in rooms for two blocks of the group.
     """
     order = np.argsort(entries["key"])
     first = np.append(_first_of(entries["key"][order]), True) if len(order) else np.ones(1, bool)
@@ -281,7 +296,8 @@ def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
     entries = entries[np.lexsort((entries["sketch"], entries["doc"], entries["key"]))]
     first = np.flatnonzero(_first_of(entries["key"])) if len(entries) else np.empty(0, np.int64)
     size = np.diff(np.append(first, len(entries)))
-    large = entries[np.repeat(size >= LARGE_GROUP, size)]
+    large = np.repeat(size >= LARGE_GROUP, size)
+    crowds = _shared_rooms(entries[large], np.repeat(size, size)[large], room_size)
     small = entries[np.repeat((size > 1) & (size < LARGE_GROUP), size)]
     pairs = [np.empty((0, 2), np.int64)]
     for shift in range(1, LARGE_GROUP):
@@ -296,8 +312,9 @@ def _promising(entries: np.ndarray, threshold: float) -> np.ndarray:
     apart = (lead[b] != a) & (lead[a] != lead[b])
     follows = np.flatnonzero(lead != np.arange(len(small)))
     member, host = np.concatenate([follows, lead[follows]]), small[np.tile(lead[follows], 2)]
-    others = np.concatenate([large, small[np.unique(np.concatenate([a[apart], b[apart]]))]])
+    others = small[np.unique(np.concatenate([a[apart], b[apart]]))]
     return _distinct(np.concatenate([
+        crowds,
         _record(MARK, sketch=small["sketch"][member], room=mix(host["sketch"] ^ mix(host["n"].astype(np.uint64)))),
         _record(MARK, sketch=others["sketch"], room=mix(others["key"]))]))
 
@@ -365,7 +382,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     Options: ``threshold`` (0.8) must be over 0.5; ``buckets`` sets how finely
     word sets and keys are divided; one bucket must fit into a task's memory
-    (default: one per shuffle partition).
+    (default: one per shuffle partition); ``room_size`` is about how many lines one
+    task compares with each other.
     """
     found = _find(number_copies(docs, id_col, text_col), id_col, text_col, **options)
     return (found.select("doc", _number("line").alias("line"), "by_doc", _number("by_line").alias("by_line"))
@@ -374,7 +392,8 @@ def similar_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
             .select(id_col, "line", "by.*"))
 
 
-def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, buckets: int | None = None) -> DataFrame:
+def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, buckets: int | None = None,
+          room_size: int = ROOM) -> DataFrame:
     """``doc``, ``line``, ``by_doc`` and ``by_line`` of similar lines, with lines as in ``Lines``; some come repeatedly."""
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -414,7 +433,7 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
             yield from send(held)
 
     def filtered(table: pa.Table) -> pa.Table:
-        marks = _promising(_unpack(table, ENTRY), threshold)
+        marks = _promising(_unpack(table, ENTRY), threshold, room_size)
         return pa.Table.from_batches([_pack(MARK, marks, _place(mix(marks["sketch"]), buckets))])
 
     def with_words(table: pa.Table, marked: pa.Table) -> pa.Table:

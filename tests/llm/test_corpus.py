@@ -103,6 +103,23 @@ def test_rows_that_share_an_id_keep_the_first_of_their_lines(spark):
     assert {(r.doc_id, r.line) for r in line_dedup.similar_lines(frame).collect()} == {(2, 0), (3, 0)}
 
 
+def test_lines_of_a_large_group_all_meet(spark):
+    # Lines of 20 words that share the rarest one; every second line changes two words of the line before.
+    draw, common = random.Random(5), [f"w{i}" for i in range(40)]
+    lines = []
+    for _ in range(400):
+        words = draw.sample(common, 21)
+        lines += [["hub", *words[:19]], ["hub", *words[2:]]]
+    draw.shuffle(lines)
+    texts = [" ".join(common * 1000), *map(" ".join, lines)]
+    sets = [set(t.split()) for t in texts]
+    want = {i for i, own in enumerate(sets) if any(5 * len(own & other) >= 4 * len(own | other) for other in sets[:i])}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for room_size in (100, 1 << 20):
+        assert {r.doc_id for r in line_dedup.similar_lines(frame, room_size=room_size).collect()} == want
+    assert len(want) >= 400
+
+
 def test_long_lines_with_equal_sketches_keep_their_own_partners():
     far = (1 << 10) - 1  # ten bits, the most in which two similar sets of 50 words can differ
     entries = line_dedup._record(line_dedup.ENTRY, key=[7] * 3, sketch=[0, 0, far], half=[1 << 40, 0, 0], doc=[0, 1, 2],
