@@ -299,13 +299,19 @@ def _promising(entries: np.ndarray, threshold: float, room_size: int = ROOM) ->
     large = np.repeat(size >= LARGE_GROUP, size)
     crowds = _shared_rooms(entries[large], np.repeat(size, size)[large], room_size)
     small = entries[np.repeat((size > 1) & (size < LARGE_GROUP), size)]
+    sizes = size[(size > 1) & (size < LARGE_GROUP)]
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    a, sketch, n = np.arange(len(small)), small["sketch"].copy(), small["n"].copy()
     pairs = [np.empty((0, 2), np.int64)]
     for shift in range(1, LARGE_GROUP):
-        a = np.flatnonzero(small["key"][shift:] == small["key"][:-shift])
+        a = a[a + shift < ends[a]]
         if not len(a):
             break
-        a = a[_may_match(small[a], small[a + shift], threshold)]
-        pairs.append(np.stack([a, a + shift], 1))
+        total = n[a] + n[a + shift]  # the sketches alone rule out most pairs
+        apart = np.bitwise_count(sketch[a] ^ sketch[a + shift])
+        near = a[apart <= total - 2 * np.ceil(threshold / (1 + threshold) * total - 1e-9)]
+        near = near[_may_match(small[near], small[near + shift], threshold)]
+        pairs.append(np.stack([near, near + shift], 1))
     a, b = np.concatenate(pairs).T
     lead = np.arange(len(small))
     np.minimum.at(lead, b, a)
