@@ -39,8 +39,9 @@ from statlake.sources.tables import read_table
 
 SHORT = 16
 RANK_BITS = 18
-#: Groups of candidates from this size go on without a look at their pairs.
+#: In groups of candidates from this size, an entry lists at most ``LISTED`` partners by name.
 LARGE_GROUP = 512
+LISTED = 64
 #: Lines that one task compares with each other; larger groups are cut into blocks that meet two by two.
 ROOM = 4096
 #: Lines from this number of words send a sketch of 128 bits; 64 bits tell such long lines apart badly.
@@ -279,13 +280,50 @@ def _shared_rooms(entries: np.ndarray, size: np.ndarray, room_size: int) -> np.n
     return _record(MARK, sketch=entries["sketch"][which], room=mix(mix(entries["key"][which]) + pair.astype(np.uint64)))
 
 
+def _near_pairs(entries: np.ndarray, size: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of entries under one key that may match, as two arrays of indexes, lower ones first.
+
+    ``size`` holds the sizes of the groups with one key.  The last array tells which entries
+    of large groups have partners beyond those listed; all such partners are marked with them.
+    """
+    order = np.lexsort((entries["n"], entries["key"]))  # sets of much different sizes need no look
+    held, n, sketch = entries[order], entries["n"][order].astype(np.int64), entries["sketch"][order]
+    group, first = np.repeat(np.arange(len(size)), size), _starts(size)
+    longest = np.floor(n / threshold + 1e-6).astype(np.int64)
+    last = np.searchsorted(group << 32 | n, group << 32 | longest, "right")
+    most = (n + longest) * (1 - threshold) / (1 + threshold) + 1e-6  # bits that similar sets differ in
+    most = np.minimum(most, 64).astype(np.uint8)
+    large, listed, crowd = (size >= LARGE_GROUP)[group], np.zeros(len(n), np.int32), np.zeros(len(n), bool)
+    a, low, high = np.arange(len(n)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for shift in range(1, int(size.max(initial=1))):
+        a = a[a + shift < last[a]]
+        if shift % LARGE_GROUP == 0:
+            a = a[~np.logical_and.reduceat(crowd, first)[group[a]]]
+        if not len(a):
+            break
+        near = a[np.bitwise_count(sketch[a] ^ sketch[a + shift]) <= most[a]]  # rules out most pairs
+        near = near[~(crowd[near] & crowd[near + shift])]
+        near = near[_may_match(held[near], held[near + shift], threshold)]
+        more = large[near] & (listed[near] >= LISTED)
+        listed[near] += 1
+        crowd[near[more]] = crowd[near[more] + shift] = True
+        near = near[~more]
+        low.append(np.minimum(order[near], order[near + shift]))
+        high.append(np.maximum(order[near], order[near + shift]))
+    marked = np.zeros(len(n), bool)
+    marked[order[crowd]] = True
+    low, high = np.concatenate(low), np.concatenate(high)
+    listed = ~(marked[low] & marked[high])
+    return low[listed], high[listed], marked
+
+
 def _promising(entries: np.ndarray, threshold: float, room_size: int = ROOM) -> np.ndarray:
     """Marks for the sketches of all sets with a possible partner, with the rooms to meet it in.
 
     A room is named after the first entry that its members may match, so lines
     that meet over several keys are sent to one room, not to one per key.
-    Pairs that no such room brings together meet in the room of their key, and
-    members of large groups in rooms for two blocks of the group.
+    Pairs that no such room brings together meet in the room of their key, or, in
+    large groups, in rooms for two blocks of those that are left.
     """
     order = np.argsort(entries["key"])
     first = np.append(_first_of(entries["key"][order]), True) if len(order) else np.ones(1, bool)
@@ -296,32 +334,20 @@ def _promising(entries: np.ndarray, threshold: float, room_size: int = ROOM) ->
     entries = entries[np.lexsort((entries["sketch"], entries["doc"], entries["key"]))]
     first = np.flatnonzero(_first_of(entries["key"])) if len(entries) else np.empty(0, np.int64)
     size = np.diff(np.append(first, len(entries)))
-    large = np.repeat(size >= LARGE_GROUP, size)
-    crowds = _shared_rooms(entries[large], np.repeat(size, size)[large], room_size)
-    small = entries[np.repeat((size > 1) & (size < LARGE_GROUP), size)]
-    sizes = size[(size > 1) & (size < LARGE_GROUP)]
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    a, sketch, n = np.arange(len(small)), small["sketch"].copy(), small["n"].copy()
-    pairs = [np.empty((0, 2), np.int64)]
-    for shift in range(1, LARGE_GROUP):
-        a = a[a + shift < ends[a]]
-        if not len(a):
-            break
-        total = n[a] + n[a + shift]  # the sketches alone rule out most pairs
-        apart = np.bitwise_count(sketch[a] ^ sketch[a + shift])
-        near = a[apart <= total - 2 * np.ceil(threshold / (1 + threshold) * total - 1e-9)]
-        near = near[_may_match(small[near], small[near + shift], threshold)]
-        pairs.append(np.stack([near, near + shift], 1))
-    a, b = np.concatenate(pairs).T
-    lead = np.arange(len(small))
+    a, b, crowd = _near_pairs(entries, size, threshold)
+    lead = np.arange(len(entries))
     np.minimum.at(lead, b, a)
     apart = (lead[b] != a) & (lead[a] != lead[b])
-    follows = np.flatnonzero(lead != np.arange(len(small)))
-    member, host = np.concatenate([follows, lead[follows]]), small[np.tile(lead[follows], 2)]
-    others = small[np.unique(np.concatenate([a[apart], b[apart]]))]
+    follows = np.flatnonzero(lead != np.arange(len(entries)))
+    member, host = np.concatenate([follows, lead[follows]]), entries[np.tile(lead[follows], 2)]
+    left = np.zeros(len(entries), bool)
+    left[a[apart]] = left[b[apart]] = True
+    large = np.repeat(size >= LARGE_GROUP, size)
+    others, crowd = entries[left & ~large], crowd | left & large
+    group = np.repeat(np.arange(len(size)), size)[crowd]
     return _distinct(np.concatenate([
-        crowds,
-        _record(MARK, sketch=small["sketch"][member], room=mix(host["sketch"] ^ mix(host["n"].astype(np.uint64)))),
+        _shared_rooms(entries[crowd], np.bincount(group, minlength=len(size))[group], room_size),
+        _record(MARK, sketch=entries["sketch"][member], room=mix(host["sketch"] ^ mix(host["n"].astype(np.uint64)))),
         _record(MARK, sketch=others["sketch"], room=mix(others["key"]))]))
 
 

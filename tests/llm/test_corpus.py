@@ -120,6 +120,15 @@ def test_lines_of_a_large_group_all_meet(spark):
     assert len(want) >= 400
 
 
+def test_unlike_lines_of_a_large_group_stay_at_home():
+    sketch = np.random.default_rng(3).integers(1 << 63, size=2000, dtype=np.uint64)
+    sketch[1999] = sketch[5] ^ np.uint64(3)  # the only pair that may be similar
+    entries = line_dedup._record(line_dedup.ENTRY, key=[7] * 2000, sketch=sketch, half=[0] * 2000, doc=range(2000),
+                                 n=[20] * 2000, at=[0] * 2000)
+    marks = line_dedup._promising(entries, .8)
+    assert sorted(marks["sketch"].tolist()) == sorted(sketch[[5, 1999]].tolist()) and len(set(marks["room"].tolist())) == 1
+
+
 def test_long_lines_with_equal_sketches_keep_their_own_partners():
     far = (1 << 10) - 1  # ten bits, the most in which two similar sets of 50 words can differ
     entries = line_dedup._record(line_dedup.ENTRY, key=[7] * 3, sketch=[0, 0, far], half=[1 << 40, 0, 0], doc=[0, 1, 2],
