@@ -109,6 +109,20 @@ def _poisson_cdf(lam: float, limit: int) -> list[float]:
 CASE_LIMIT = 30.0
 
 
+def poisson_of(u: Column, lam: float) -> Column:
+    """Poisson count of a uniform draw, for means up to ``CASE_LIMIT``.
+
+    ``u`` is written once per step of the CDF; with many draws a row let it be a
+    column of its own, so that it is computed once.
+    """
+    cdf = _poisson_cdf(lam, int(math.ceil(lam + 14.0 * math.sqrt(lam) + 40.0)))
+    k = F.when(u <= F.lit(cdf[0]), F.lit(0))
+    for i in range(1, len(cdf)):
+        if cdf[i] > cdf[i - 1]:  # no draw lies between equal values
+            k = k.when(u <= F.lit(cdf[i]), F.lit(i))
+    return k.otherwise(F.lit(len(cdf) - 1))
+
+
 def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
     """Poisson count (as double) with the given mean, by the inverse CDF:
     the smallest k with P(X <= k) >= u.
@@ -132,11 +146,7 @@ def poisson(seed: int, keys, mean: float, stream: int = 0) -> Column:
     for p in range(parts):
         u = uniform(seed, keys, stream * 1000 + p)
         if lam <= CASE_LIMIT:
-            k = None
-            for i, c in enumerate(_poisson_cdf(lam, limit)):
-                cond = u <= F.lit(c)
-                k = F.when(cond, F.lit(i)) if k is None else k.when(cond, F.lit(i))
-            k = k.otherwise(F.lit(limit))
+            k = poisson_of(u, lam)
         else:
             start = F.struct(F.lit(0).alias("k"), F.lit(math.exp(-lam)).alias("p"),
                              F.lit(math.exp(-lam)).alias("cdf"))

@@ -184,15 +184,17 @@ def deal_commission_bootstrap(spark: SparkSession, data_dir: str, replicates: in
     Replicate b weights every deal with a seeded Poisson(1) count keyed by
     (deal, b), which is resampling with replacement without materialising
     the copies; replicate -1 has weight 1 and gives the plain estimate.
+    The deals are small but each takes ``replicates`` draws, so they are dealt
+    over all shuffle partitions, which a given number keeps from being merged.
     Each task reduces its rows to one partial sum per replicate before the
     shuffle, so the exchange carries replicates x tasks rows.
     """
     deals = latest_deals(spark, data_dir, ["commission"]).where(F.col("commission").isNotNull())
+    deals = deals.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "deal_id")
     expanded = deals.select("deal_id", F.col("commission").cast("double").alias("x"),
                             F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1)))
-                            .alias("replicate"))
-    weight = F.when(F.col("replicate") < 0, F.lit(1.0)).otherwise(
-        rnd.poisson(seed, ["deal_id", "replicate"], 1.0))
+                            .alias("replicate")).withColumn("u", rnd.uniform(seed, ["deal_id", "replicate"]))
+    weight = F.when(F.col("replicate") < 0, F.lit(1.0)).otherwise(rnd.poisson_of(F.col("u"), 1.0).cast("double"))
     per = expanded.select("replicate", "x", weight.alias("w")).groupBy("replicate").agg(
         F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum("w").alias("sw"))
     per = per.select("replicate", "sw", F.try_divide("sx", "sw").alias("m"))

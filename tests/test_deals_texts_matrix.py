@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statlake.functions import random as rnd
 from statlake.plans import deals as d
 from statlake.plans import matrix as mx
 from statlake.plans import scores as sc
@@ -123,3 +124,15 @@ def test_bootstrap_interval(spark, sf001):
     assert got.n == plain.n and math.isclose(got.mean, plain.m, rel_tol=1e-12)
     assert got.replicates == 200 and got.ci_low < got.mean < got.ci_high
     assert abs(got.std_error - plain.s / math.sqrt(plain.n)) < 0.25 * plain.s / math.sqrt(plain.n)
+
+
+def test_bootstrap_draws_are_dealt_over_all_shuffle_partitions(spark, sf001, capsys):
+    d.deal_commission_bootstrap(spark, sf001).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_poisson_steps_that_no_draw_reaches_are_left_out(spark):
+    row = spark.range(1).select(*[rnd.poisson_of(F.lit(u), 1.0).alias(f"c{i}")
+                                  for i, u in enumerate((0.1, 0.5, 0.9, 0.99))]).first()
+    assert tuple(row) == (0, 1, 2, 4)
+    assert str(rnd.poisson(1, ["id"], 1.0)).count("WHEN") < 25
