@@ -35,6 +35,8 @@ NUM_FEATURES = 400
 MAX_CATEGORIES = 4
 SPLIT_SEED = 1803
 MODEL_SEED = 1807
+#: Rows per training task, on average; boosted trees hold some 5 KB of each while they learn.
+ROWS_PER_TASK = 50_000
 KEYS = ["file_name", "line_no"]
 KEY_SCHEMA = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 
@@ -170,10 +172,18 @@ def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
+def spread_rows(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, about ``n`` of them, in enough partitions for learners that hold them unpacked.
+
+    Sparse rows are small on disk, so one file split may hold far too many."""
+    parts = -(-n // ROWS_PER_TASK)
+    return rows.repartition(parts, *KEYS) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def _split(spark, data_dir):
     rows = training_rows(spark, data_dir)
     lab = sa.split_labels(rows, {"train": 0.7, "test": 0.3}, SPLIT_SEED, KEYS)
-    return (rows, lab.where(F.col("split") == "train").drop("split"),
+    return (rows, spread_rows(lab.where(F.col("split") == "train").drop("split"), rows.count()),
             lab.where(F.col("split") == "test").drop("split"))
 
 
