@@ -138,3 +138,11 @@ def test_renamed_labels_select_the_same_features(spark, sf001, scratch_dir):
     renamed = lines.selectExpr("file_name", "line_no", r"regexp_replace(regexp_replace(line, '^\\s*0(\\.0)?(?=\\s)', '7'), '^\\s*1(\\.0)?(?=\\s)', '0') as line")
     renamed.write.parquet(f"{scratch_dir}/libsvm_lines.parquet")
     assert lb.selected_positions(spark, scratch_dir) == lb.selected_positions(spark, sf001)
+
+
+def test_training_rows_are_spread_by_their_number(spark, sf001, monkeypatch):
+    files = lb.training_rows(spark, sf001).rdd.getNumPartitions()
+    n = lb.training_rows(spark, sf001).count()
+    monkeypatch.setattr(lb, "ROWS_PER_TASK", n // (files + 3))
+    rows, train, _ = lb._split(spark, sf001)
+    assert train.rdd.getNumPartitions() >= files + 3 > rows.rdd.getNumPartitions()
