@@ -49,7 +49,8 @@ WIDE = 48
 
 _SPACE = byte_set(WHITE_SPACE)
 _FLUSH = 1 << 21
-_PACKED = "bucket int, kind int, data binary, known binary, words binary"
+_REST = np.uint64((1 << (64 - RANK_BITS)) - 1)  # the bits of a word's code below its rank
+_PACKED = "bucket int, kind int, data binary, words binary, rest binary"
 SET, ENTRY, MARK, GONE, LINE = range(5)
 _KINDS = {
     SET: np.dtype([("sig", "<u8"), ("doc", "<i8"), ("line", "<i8"), ("n", "<i4")]),
@@ -123,7 +124,7 @@ class Lines:
         place = breaks[words.start]
         first = np.flatnonzero(_first_of(words.row, place)) if len(place) else np.empty(0, np.int64)
         count = np.diff(np.append(first, len(place)))
-        code = ranks[words.hashes >> np.uint64(64 - RANK_BITS)] | words.hashes & np.uint64((1 << (64 - RANK_BITS)) - 1)
+        code = ranks[words.hashes >> np.uint64(64 - RANK_BITS)] | words.hashes & _REST
         line = np.repeat(np.arange(len(count), dtype=np.uint64), count)
         upper = line << np.uint64(32) | code >> np.uint64(32)  # sorts nearly all words of a line
         order = np.argsort(upper)
@@ -168,34 +169,42 @@ class Lines:
 
 def word_ranks(docs: DataFrame, text_col: str = "text") -> Broadcast:
     """The place of each hashed word bucket when all are ordered by how common their words are
-    over all texts, as the upper bits of a word's code; its other bits are those of the word's hash."""
+    over all texts, as the upper bits of a word's code; its other bits are those of the word's hash.
+    A second row holds the code of a usual word of each place, nearly always the most common one."""
     parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RANK_BITS, np.int64)
+        total, usual = np.zeros((2, 1 << RANK_BITS), np.int64)
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0)):
                 hashes = find_words(data, offsets, _SPACE).hashes
                 total += np.bincount(hashes >> np.uint64(64 - RANK_BITS), minlength=len(total))
+                usual[hashes >> np.uint64(64 - RANK_BITS)] = hashes & _REST  # common words are met most often
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(parts), pa.int32()), pa.array([p.tobytes() for p in np.split(total, parts)])], ["part", "n"])
+            [pa.array(range(parts), pa.int32()), *(pa.array([p.tobytes() for p in np.split(x, parts)])
+                                                   for x in (total, usual))], ["part", "n", "usual"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.sum([np.frombuffer(n, np.int64) for n in table["n"].to_pylist()], axis=0)
-        return pa.table({"part": table["part"][:1], "n": [total.tobytes()]})
+        usual = np.sort([np.frombuffer(word, np.int64) for word in table["usual"].to_pylist()], axis=0)
+        usual = usual[len(usual) // 2]  # the word that most tasks name, if there is one
+        return pa.table({"part": table["part"][:1], "n": [total.tobytes()], "usual": [usual.tobytes()]})
 
-    schema = "part int, n binary"
+    schema = "part int, n binary, usual binary"
     rows = docs.select(text_col).mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    held = {r.part: np.frombuffer(r.n, np.int64) for r in rows}  # two megabytes, whatever the corpus
-    empty = np.zeros((1 << RANK_BITS) // parts, np.int64)
-    ranks = np.empty(1 << RANK_BITS, np.uint64)
-    ranks[np.argsort(np.concatenate([held.get(p, empty) for p in range(parts)]), kind="stable")] = np.arange(len(ranks))
-    return docs.sparkSession.sparkContext.broadcast(ranks << np.uint64(64 - RANK_BITS))
+    held = {r.part: np.stack([np.frombuffer(x, np.int64) for x in (r.n, r.usual)]) for r in rows}
+    empty = np.zeros((2, (1 << RANK_BITS) // parts), np.int64)  # four megabytes in all, whatever the corpus
+    total, usual = np.concatenate([held.get(p, empty) for p in range(parts)], axis=1)
+    order = np.argsort(total, kind="stable")
+    places = np.arange(len(total), dtype=np.uint64) << np.uint64(64 - RANK_BITS)
+    ranks = np.empty((2, len(total)), np.uint64)
+    ranks[0, order], ranks[1] = places, places | usual[order].astype(np.uint64)
+    return docs.sparkSession.sparkContext.broadcast(ranks)
 
 
 def _squeeze(records: np.ndarray) -> bytes:
     """Records byte plane by byte plane, compressed: bytes that hardly change cost little."""
-    return zstandard.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), 1)
+    return zstandard.compress(records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes(), 1)
 
 
 def _spread(data: bytes, kind: np.dtype) -> np.ndarray:
@@ -212,7 +221,23 @@ def _spread_docs(docs: np.ndarray, buckets: int) -> np.ndarray:
     return mix(docs.astype(np.uint64)) % np.uint64(buckets)
 
 
-def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | None = None) -> pa.RecordBatch:
+def _pack_words(words: np.ndarray, usual: np.ndarray) -> tuple[bytes, bytes]:
+    """The steps from rank to rank, and the other bits of words that are not the usual one of their rank."""
+    rank = words >> np.uint64(64 - RANK_BITS)
+    rare = words != usual[rank]
+    code = rank.astype(np.uint32) << np.uint32(1) | rare
+    return _squeeze(np.diff(code, prepend=np.uint32(0))), _squeeze(words[rare] & _REST)
+
+
+def _read_words(codes: bytes, rest: bytes, usual: np.ndarray) -> np.ndarray:
+    code = np.cumsum(_spread(codes, np.dtype(np.uint32)), dtype=np.uint32)
+    words, rare = usual[code >> np.uint32(1)], (code & np.uint32(1)).astype(bool)
+    words[rare] = words[rare] & ~_REST | _spread(rest, np.dtype(np.uint64))
+    return words
+
+
+def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | None = None,
+          usual: np.ndarray | None = None) -> pa.RecordBatch:
     """Records as one row per bucket; ``words`` belong to the records in turn, ``n`` to each."""
     order = np.argsort(place, kind="stable")
     if words is not None:
@@ -221,15 +246,13 @@ def _pack(kind: int, data: np.ndarray, place: np.ndarray, words: np.ndarray | No
     cuts = np.flatnonzero(_first_of(place)) if len(place) else np.empty(0, np.int64)
     ends = np.append(cuts[1:], len(place)) if len(place) else cuts
     lengths = np.concatenate([[0], np.cumsum(data["n"], dtype=np.int64)]) if words is not None else None
-    known, own = [None] * len(cuts), [None] * len(cuts)
-    for k, (a, b) in enumerate(zip(cuts, ends) if words is not None else ()):  # each distinct word is written once
-        distinct, places = np.unique(words[lengths[a]:lengths[b]], return_inverse=True)
-        known[k] = _squeeze(np.diff(distinct, prepend=np.uint64(0)))
-        own[k] = _squeeze(places.astype(np.uint32))
+    codes, rest = [None] * len(cuts), [None] * len(cuts)
+    for k, (a, b) in enumerate(zip(cuts, ends) if words is not None else ()):
+        codes[k], rest[k] = _pack_words(words[lengths[a]:lengths[b]], usual)
     return pa.RecordBatch.from_arrays(
         [pa.array(place[cuts].astype(np.int32)), pa.array(np.full(len(cuts), kind, np.int32)),
-         pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(known, pa.binary()),
-         pa.array(own, pa.binary())], ["bucket", "kind", "data", "known", "words"])
+         pa.array([_squeeze(data[a:b]) for a, b in zip(cuts, ends)], pa.binary()), pa.array(codes, pa.binary()),
+         pa.array(rest, pa.binary())], ["bucket", "kind", "data", "words", "rest"])
 
 
 def _unpack(table: pa.Table, kind: int) -> np.ndarray:
@@ -237,11 +260,10 @@ def _unpack(table: pa.Table, kind: int) -> np.ndarray:
     return np.concatenate([np.empty(0, _KINDS[kind]), *(_spread(row, _KINDS[kind]) for row in rows)])
 
 
-def _unpack_words(table: pa.Table, kind: int) -> np.ndarray:
-    rows = table.select(["known", "words"]).filter(pc.equal(table["kind"], kind))
+def _unpack_words(table: pa.Table, kind: int, usual: np.ndarray) -> np.ndarray:
+    rows = table.select(["words", "rest"]).filter(pc.equal(table["kind"], kind))
     return np.concatenate([np.empty(0, np.uint64), *(
-        np.cumsum(_spread(known, np.dtype(np.uint64)), dtype=np.uint64)[_spread(places, np.dtype(np.uint32))]
-        for known, places in zip(rows["known"].to_pylist(), rows["words"].to_pylist()))])
+        _read_words(codes, rest, usual) for codes, rest in zip(rows["words"].to_pylist(), rows["rest"].to_pylist()))])
 
 
 def _copies(sig: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -442,7 +464,7 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
         yield _pack(GONE, gone, _spread_docs(gone["doc"], buckets))
         home = np.where(_varied(lines.n, threshold), mix(sketch), sig)
         yield _pack(SET, _record(SET, sig=sig, doc=lines.doc, line=lines.line, n=lines.n), _place(home, buckets),
-                    lines.words)
+                    lines.words, ranks.value[1])
         of, key, at = lines.keys(threshold)
         order = np.argsort(key)
         of, key, at = of[order], key[order], at[order]
@@ -456,7 +478,7 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
             ids, copies = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for base, data, offsets in text_chunks(batch.column(1)):
                 rows = slice(base, base + len(offsets) - 1)
-                held.append(Lines.of_texts(data, offsets, ids[rows], copies[rows], ranks.value))
+                held.append(Lines.of_texts(data, offsets, ids[rows], copies[rows], ranks.value[0]))
                 size += len(held[-1].words)
                 if size > _FLUSH:
                     yield from send(held)
@@ -472,16 +494,16 @@ def _find(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8, b
         sets = _unpack(table, SET)
         first, copies = _copies(sets["sig"], sets["doc"], sets["line"])
         gone = np.concatenate([copies, _unpack(table, GONE)])
-        lines = Lines(_unpack_words(table, SET), sets["n"].astype(np.int64), sets["doc"], sets["line"])
+        lines = Lines(_unpack_words(table, SET, ranks.value[1]), sets["n"].astype(np.int64), sets["doc"], sets["line"])
         lines = lines.take(first[_varied(lines.n[first], threshold)])
         of, room = _meetings(_sketches(lines.words, lines.n), _distinct(_unpack(marked, MARK)))
         lines = lines.take(of)
         line = _record(LINE, room=room, doc=lines.doc, line=lines.line, n=lines.n)
         return pa.Table.from_batches([_pack(GONE, gone, _spread_docs(gone["doc"], buckets)),
-                                      _pack(LINE, line, _place(room, buckets), lines.words)])
+                                      _pack(LINE, line, _place(room, buckets), lines.words, ranks.value[1])])
 
     def verified(table: pa.Table) -> pa.Table:
-        near = _similar(_unpack(table, LINE), _unpack_words(table, LINE), threshold)
+        near = _similar(_unpack(table, LINE), _unpack_words(table, LINE, ranks.value[1]), threshold)
         gone = np.concatenate([near, _unpack(table, GONE)])
         return pa.table({name: np.ascontiguousarray(gone[name]) for name in gone.dtype.names})
 

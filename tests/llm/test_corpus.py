@@ -120,6 +120,17 @@ def test_lines_of_a_large_group_all_meet(spark):
     assert len(want) >= 400
 
 
+def test_common_words_travel_by_rank():
+    codes = np.random.default_rng(4).integers(1 << 46, size=1 << 18, dtype=np.uint64)
+    usual = codes | np.arange(1 << 18, dtype=np.uint64) << np.uint64(46)
+    words = usual[np.random.default_rng(5).integers(1 << 18, size=3000)]
+    words[::10] ^= np.uint64(1)  # another word of the same rank
+    common = line_dedup._pack_words(words[1:2], usual)
+    assert np.array_equal(line_dedup._read_words(*common, usual), words[1:2])
+    sent = line_dedup._pack_words(words, usual)
+    assert np.array_equal(line_dedup._read_words(*sent, usual), words) and sum(map(len, sent)) < 5 * len(words)
+
+
 def test_unlike_lines_of_a_large_group_stay_at_home():
     sketch = np.random.default_rng(3).integers(1 << 63, size=2000, dtype=np.uint64)
     sketch[1999] = sketch[5] ^ np.uint64(3)  # the only pair that may be similar
