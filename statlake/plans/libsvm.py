@@ -35,8 +35,9 @@ NUM_FEATURES = 400
 MAX_CATEGORIES = 4
 SPLIT_SEED = 1803
 MODEL_SEED = 1807
-#: Rows per training task, on average; boosted trees hold some 5 KB of each while they learn.
-ROWS_PER_TASK = 50_000
+#: Rows per training task, on average.  Boosted trees read some 5 KB of each while they learn, and
+#: merge one set of split statistics per task, so far smaller tasks would cost more than they save.
+ROWS_PER_TASK = 25_000
 KEYS = ["file_name", "line_no"]
 KEY_SCHEMA = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 
@@ -175,9 +176,12 @@ def libsvm_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_rows(rows: DataFrame, n: int) -> DataFrame:
     """``rows``, about ``n`` of them, in enough partitions for learners that hold them unpacked.
 
-    Sparse rows are small on disk, so one file split may hold far too many."""
-    parts = -(-n // ROWS_PER_TASK)
-    return rows.repartition(parts, *KEYS) if parts > rows.rdd.getNumPartitions() else rows
+    Sparse rows are small on disk, so one file split may hold far too many, and others none: the
+    number of splits does not tell.  Rows are sorted, so that seeded learners see the same order."""
+    if n <= ROWS_PER_TASK:
+        return rows
+    parts = max(-(-n // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *KEYS).sortWithinPartitions(*KEYS)
 
 
 def _split(spark, data_dir):

@@ -146,3 +146,20 @@ def test_training_rows_are_spread_by_their_number(spark, sf001, monkeypatch):
     monkeypatch.setattr(lb, "ROWS_PER_TASK", n // (files + 3))
     rows, train, _ = lb._split(spark, sf001)
     assert train.rdd.getNumPartitions() >= files + 3 > rows.rdd.getNumPartitions()
+
+
+def test_training_rows_are_spread_when_most_file_splits_are_empty(spark, scratch_dir, monkeypatch):
+    # Made-up lines in one file, whose rows all lie in one of its many splits.
+    lines = [("f", k, f"{k % 2} 3:{k} 9:{k * 7 % 1000}") for k in range(2000)]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").coalesce(1) \
+        .write.parquet(f"{scratch_dir}/libsvm_lines.parquet")
+    monkeypatch.setattr(lb, "ROWS_PER_TASK", 100)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows, train, _ = lb._split(spark, scratch_dir)
+        assert rows.rdd.getNumPartitions() > 20
+        held = [len(part) for part in train.select("line_no").rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert 1300 < sum(held) < 1500 and max(held) <= 120
