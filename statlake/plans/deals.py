commission_monthly_payout: send the feed through one shuffle, not two

Symptom: The job wrote 269 MB of shuffle data for 2 million loads (65 MB of Parquet): the whole feed twice, with all names of reps.
Evidence: The first shuffle went by deal and month (126 MB), the second by deal alone (107 MB), because the window over a deal's months needs them in one task.
Fix: Months are grouped as sessions, whose rows Spark sends by deal. The window then needs no shuffle of its own, and loads are still reduced per month before they are sent. Names are cleaned before each row is booked twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 388 s, shuffle 2.44 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1466 -> 1524 s, shuffle 15.01 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 364 -> 409 s, shuffle 2.44 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -133,16 +133,20 @@ def commission_monthly_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     A deal's version of a month is its last load in that month.  Its shares are
     earned then, and taken back in the month of the deal's next version.
     """
-    month = F.trunc(F.col("loaded_at").cast("date"), "month").alias("month")
-    versions = _feed(spark, data_dir).groupBy("deal_id", month).agg(
+    # A month is grouped as a session that lasts an instant.  Spark sends rows to tasks by the keys
+    # beside a session, so all months of a deal meet in one task, and the window needs no second shuffle.
+    month = F.trunc(F.col("loaded_at").cast("date"), "month").cast("timestamp_ntz")
+    versions = _feed(spark, data_dir).groupBy("deal_id", F.session_window(month, "1 microsecond").alias("load")).agg(
         F.max_by(F.struct("commission", "sales_reps"), "loaded_at").alias("v"))
     # At most one row per deal and month is left for this window.
-    following = F.lead("month").over(Window.partitionBy("deal_id").orderBy("month"))
-    shares = versions.withColumn("next_month", following).select(
-        "month", "next_month", F.try_divide(F.col("v.commission").cast("double"), F.size("v.sales_reps")).alias("share"),
+    following = F.lead("load.start").over(Window.partitionBy("deal_id").orderBy("load"))
+    shares = versions.withColumn("next_load", following).select(
+        F.col("load.start").cast("date").alias("month"), F.col("next_load").cast("date").alias("next_month"),
+        F.try_divide(F.col("v.commission").cast("double"), F.size("v.sales_reps")).alias("share"),
         F.explode("v.sales_reps").alias("entry")).where(F.col("share").isNotNull())
+    named = shares.select(normalize_name("entry").alias("sales_rep"), "month", "next_month", "share")
     none = F.lit(0.0)
-    booked = shares.select(normalize_name("entry").alias("sales_rep"), F.inline(F.array(
+    booked = named.select("sales_rep", F.inline(F.array(
         F.struct("month", F.col("share").alias("earned"), none.alias("taken_back")),
         F.struct(F.col("next_month").alias("month"), none.alias("earned"), F.col("share").alias("taken_back")))))
     totals = booked.where("sales_rep != '' and month is not null").groupBy("sales_rep", "month").agg(

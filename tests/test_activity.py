@@ -64,3 +64,20 @@ def test_payouts_add_up_to_the_latest_versions(spark, sf001):
     owed = deals.rep_shares(latest).groupBy("sales_rep").agg(F.sum("share").alias("owed"))
     apart = paid.join(owed, "sales_rep", "full").where("paid is null or abs(paid - coalesce(owed, 0)) > 1e-6")
     assert apart.isEmpty()
+
+
+def test_payouts_of_corrected_deals_take_one_shuffle_of_the_feed(spark, scratch_dir):
+    # Made-up loads: deal 1 has copies, a correction within March and others in May and June; odd rows follow.
+    at = lambda month, day=1: datetime(2015, month, day, 12)
+    rows = [(1, 100, ["A", "b "], at(3)), (1, 100, ["A", "b "], at(3)), (1, 60, ["a", "B"], at(3, 31)), (1, 90, ["a", None, " "], at(5)),
+            (1, None, ["a"], at(6)), (None, 7, ["c"], at(3)), (None, 8, ["c"], at(4)), (2, 5, [], at(3)), (3, 5, None, at(3)),
+            (4, 5, ["d"], None), (4, 6, ["d"], at(4))]
+    spark.createDataFrame(rows, "deal_id long, commission int, sales_reps array<string>, loaded_at timestamp_ntz").repartition(
+        3).write.parquet(f"{scratch_dir}/commission_deals.parquet")
+    paid = deals.commission_monthly_payout(spark, scratch_dir)
+    assert {(r.sales_rep, r.month.month, r.earned, r.taken_back, r.payout) for r in paid.collect()} == {
+        ("a", 3, 30, 0, 30), ("b", 3, 30, 0, 30), ("a", 5, 30, 30, 0), ("b", 5, 0, 30, -30), ("a", 6, 0, 30, -30),
+        ("c", 3, 7, 0, 7), ("c", 4, 8, 7, 1), ("d", 4, 6, 0, 6)}
+    plan = paid._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(") == 2  # the feed by deal, then the sums by rep and month
+    assert "partial_max_by" in plan  # so a deal with very many loads is reduced before it is sent
