@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 def latest_version(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version_col``.
-    Rows equal in key and version are assumed to be identical re-sends."""
-    cols = df.columns
-    packed = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version_col)).alias("__row"))
-    return packed.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+    Rows equal in key and version are assumed to be identical re-sends.
+    A key that has no version gives a row of nulls.
+
+    Key and version are sent once, beside the other columns, and a caller
+    that drops the version does not send it again as a result."""
+    rest = [c for c in df.columns if c not in (key, version_col)]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(version_col)).alias("__rest"),
+                                 F.max(version_col).alias("__version"))
+    found = {key: F.when(F.col("__rest").isNotNull(), F.col(key)), version_col: F.col("__version")}
+    return latest.select(*[found.get(c, F.col(f"__rest.{c}")).alias(c) for c in df.columns])
 
 
 def earliest_version(df: DataFrame, key: str, version_col: str) -> DataFrame:

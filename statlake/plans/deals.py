@@ -93,7 +93,7 @@ def commission_rep_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rep's summed commission share per booking year, one column per
     year (``y`` + year), ordered by rep.  The current deals feed both the
     year discovery and the pivot, so they are materialised once."""
-    deals = materialize(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]))
+    deals = materialize(latest_deals(spark, data_dir, ["year", "commission", "sales_reps"]).drop("loaded_at"))
     shares = rep_shares(deals)
     years = sorted(r[0] for r in deals.where(
         F.col("commission").isNotNull() & F.col("year").isNotNull()

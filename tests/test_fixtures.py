@@ -148,6 +148,17 @@ def test_latest_version_and_first_per_value(spark):
     assert firsts == {1, 2}
 
 
+def test_latest_version_of_odd_rows(spark):
+    rows = [("a", None, 1), ("x", 5, 2), ("x", 5, 2), ("y", None, 2), (None, 3, None), ("z", 4, None), ("b", None, 3)]
+    df = spark.createDataFrame(rows, "t string, v long, k long")
+    latest = rel.latest_version(df, "k", "v")
+    assert latest.columns == ["t", "v", "k"]
+    # keys 1 and 3 have no version at all
+    assert sorted(map(tuple, latest.collect()), key=str) == [("x", 5, 2), ("z", 4, None), (None,) * 3, (None,) * 3]
+    assert sorted(map(tuple, rel.latest_version(df.select("k", "v"), "k", "v").collect()), key=str) == [
+        (2, 5), (None, 4), (None, None), (None, None)]
+
+
 def test_auc_ties_and_single_class(spark):
     rows = [("m", 1, 0.5), ("m", 0, 0.5), ("m", 1, 0.9), ("m", 0, 0.1), ("z", 1, 0.3)]
     df = spark.createDataFrame(rows, "g string, label int, score double")

@@ -52,6 +52,11 @@ def test_latest_version_is_partially_aggregated(spark, sf001):
     assert "partial_max_by" in plan
 
 
+def test_latest_version_sends_each_column_once(spark, sf001):
+    plan = _plan(deals.latest_deals(spark, sf001, ["commission"]).drop("loaded_at"))
+    assert re.search(r"partial_max_by\(struct\(commission, commission#\d+\), loaded_at#\d+\)\]", plan)
+
+
 def test_rows_of_equal_score_are_ranked_by_several_tasks(spark):
     rows = spark.range(20_000, numPartitions=6).select(F.pmod(F.col("id") * 7919, F.lit(20_000)).alias("key"),
                                                        F.when(F.col("id") % 50 == 0, F.col("id") % 3 - 1.0).otherwise(0.5).alias("score"))
