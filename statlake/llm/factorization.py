op7_quality_scores: learn in as many tasks as the labelled rows need

Symptom: Over 0.51 GB of texts the job wrote 614 MB of shuffle data, though it learns from at most 4,000 rows and scores each text in place.
Evidence: These rows lay in as many partitions as the corpus (32). In each of 100 iterations every partition sent a gradient of all weights, 164 KB, through a shuffle.
Fix: The labelled rows are counted once written and joined into one partition per 4,000 rows, so the number of tasks no longer grows with the corpus.
Effect: at 0.6 GB of input CPU 517 -> 412 s, shuffle 0.27 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.60 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2902 -> 2502 s, shuffle 0.88 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 13.46 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 359 -> 262 s, shuffle 0.25 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.99 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -12,6 +12,8 @@ Everything from splitting to scoring runs as Spark expressions and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
@@ -24,6 +26,8 @@ from statlake.session import materialize
 from statlake.sources.tables import read_table
 
 HASHED_WORDS = 1 << 12
+#: Labelled rows that one task learns from.
+ROWS_PER_TASK = 4_000
 FIGURES = ["_symbol_share", "_shouted_share", "_distinct_share", "_word_length", "_line_length", "_length", "_bias"]
 
 
@@ -62,8 +66,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     # at most max_rows ids and labels are sent to the executors
     train = docs.select(id_col, text_col).join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
     train = materialize(with_features(train.select("_label", text_col), text_col).drop(text_col))
-    if train.isEmpty():
+    rows = train.count()
+    if not rows:
         return None
+    # Every task sends a gradient of all weights in each iteration, so the number of tasks follows the rows to learn
+    # from, not the size of the corpus.
+    train = train.coalesce(math.ceil(rows / ROWS_PER_TASK))
     return Pipeline(stages=[
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=HASHED_WORDS),
         Normalizer(inputCol="_counts", outputCol="_shares", p=2.0),

@@ -307,6 +307,19 @@ def test_classifier_ranks_held_out_documents(spark, sf001):
     assert ((labelled.predicted == 1) == (labelled.score >= 0.7)).all()
 
 
+def test_tasks_that_learn_follow_the_labelled_rows(spark, monkeypatch):
+    docs = spark.range(2_500).selectExpr("id as doc_id", "concat('word ', id) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    dealt = []
+    monkeypatch.setattr(factorization, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(factorization.Pipeline, "fit", lambda self, train: dealt.append((train.rdd.getNumPartitions(), train.count())))
+    factorization.fit(docs.repartition(40), labels)
+    factorization.fit(docs.repartition(40), labels, max_rows=700)
+    factorization.fit(docs.union(docs).repartition(40), labels)  # rows that share an id are all learned from
+    assert dealt == [(3, 2_500), (1, 700), (5, 5_000)]
+    assert factorization.fit(docs, labels, max_rows=0) is None
+
+
 def test_empty_tables(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
